@@ -1,0 +1,40 @@
+"""A count-min sketch built and probed with DataFrame operations.
+
+Each key is hashed into one cell of each of ``depth`` rows of ``width``
+counters; a cell's counter is the sum of the counts of the keys hashing to it.
+A key's estimate is the smallest of its ``depth`` counters, never below its
+true count and, with probability at least 1 - delta, at most epsilon times the
+total above it. The sketch has depth x width cells whatever the data size, so
+it is broadcast to the probe without a size risk.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def sketch_shape(epsilon: float, delta: float) -> tuple[int, int]:
+    """(depth, width) for overcount at most epsilon x total with probability 1 - delta."""
+    return max(1, math.ceil(math.log(1.0 / delta))), max(1, math.ceil(math.e / epsilon))
+
+
+def _cells(df: DataFrame, keys: Sequence[str], depth: int, width: int) -> DataFrame:
+    rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
+    return df.select("*", rows).withColumn(
+        "cell", F.pmod(F.xxhash64(F.col("row"), *[F.col(k) for k in keys]), F.lit(width))
+    )
+
+
+def count_min_estimates(
+    counts: DataFrame, keys: Sequence[str], count_col: str, epsilon: float, delta: float
+) -> DataFrame:
+    """``*keys, estimate`` for every key of ``counts``, from a count-min sketch of the counts."""
+    depth, width = sketch_shape(epsilon, delta)
+    cells = _cells(counts.select(*keys, count_col), keys, depth, width)
+    sketch = cells.groupBy("row", "cell").agg(F.sum(count_col).alias("_c"))
+    probed = cells.join(F.broadcast(sketch), ["row", "cell"])
+    return probed.groupBy(*keys).agg(F.min("_c").cast("bigint").alias("estimate"))
