@@ -190,3 +190,28 @@ def pair_report_from_files(spark: SparkSession, paths: list[str], out_path: str)
     ranked = materialize(p.rank_pairs(counts))
     write_pair_report(ranked, out_path)
     return ranked.select("word1", "word2", "n", "pos")
+
+
+def pair_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, component, size``: connected components of the written-rule pair graph."""
+    from linetally.operators.graph import connected_components
+    from linetally.operators.words import corpus_word_counts
+
+    lines = _lines(spark, tables_dir)
+    nodes = corpus_word_counts(lines, "spec").select(F.col("word").alias("node"))
+    edges = spec_pair_counts(lines).select(F.col("word1").alias("src"), F.col("word2").alias("dst"))
+    comps = connected_components(nodes, edges)
+    return comps.select(F.col("node").alias("word"), "component", "size")
+
+
+def pair_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, rank``: weighted PageRank (damping 0.85) on the written-rule pair graph."""
+    from linetally.operators.graph import weighted_pagerank
+
+    counts = spec_pair_counts(_lines(spark, tables_dir))
+    forward = counts.select(F.col("word1").alias("src"), F.col("word2").alias("dst"), F.col("n").alias("w"))
+    backward = counts.where(F.col("word1") != F.col("word2")).select(
+        F.col("word2").alias("src"), F.col("word1").alias("dst"), F.col("n").alias("w")
+    )
+    ranks = weighted_pagerank(forward.unionByName(backward))
+    return ranks.select(F.col("node").alias("word"), "rank")
