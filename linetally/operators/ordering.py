@@ -72,7 +72,7 @@ def previous_in_order(
     value: Column,
     prev_col: str = "prev",
     bucket_index: int = 0,
-    bucket_width: int = DEFAULT_BUCKET,
+    bucket_width: int | None = None,
 ) -> DataFrame:
     """Add ``prev_col``: ``value`` of the row just before each row in ``order_cols`` within its group.
 
@@ -82,6 +82,7 @@ def previous_in_order(
     gets null.
     """
     lead = order_cols[bucket_index]
+    bucket_width = bucket_width or DEFAULT_BUCKET
     keyed = df.withColumns({"_nb": F.floor(F.col(lead) / F.lit(bucket_width)), "_nv": value})
     outer = list(order_cols[:bucket_index]) + ["_nb"]
     parts = list(group_cols) + outer

@@ -29,7 +29,6 @@ from linetally.functions.text import normalize_word, space_split, whitespace_spl
 from linetally.operators.ordering import add_position, previous_in_order
 
 LINE_ORDER = ("line_no", "line_id")
-EMPTY_STRINGS = F.array().cast("array<string>")
 
 
 def _neighbours(arr: Column, with_pos: bool = False) -> Column:
