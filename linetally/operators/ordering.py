@@ -87,12 +87,19 @@ def previous_in_order(
     outer = list(order_cols[:bucket_index]) + ["_nb"]
     parts = list(group_cols) + outer
     in_bucket = Window.partitionBy(*parts).orderBy(*order_cols)
-    with_lag = keyed.withColumn("_np", F.lag("_nv").over(in_bucket))
-    order_struct = F.struct(*[F.col(c) for c in order_cols])
-    ends = keyed.groupBy(*parts).agg(F.max_by("_nv", order_struct).alias("_nl"))
+    # One window gives each row its predecessor and marks the last row of its
+    # bucket; the bucket ends are read off the same windowed rows, so the input
+    # is scanned and shuffled once.
+    with_lag = keyed.withColumns(
+        {
+            "_np": F.lag("_nv").over(in_bucket),
+            "_nz": F.lead(F.lit(1)).over(in_bucket).isNull(),
+        }
+    )
+    ends = with_lag.where(F.col("_nz")).select(*parts, F.col("_nv").alias("_nl"))
     across = Window.partitionBy(*group_cols).orderBy(*outer) if group_cols else Window.orderBy(*outer)
     carried = ends.select(*parts, F.lag("_nl").over(across).alias("_nc"))
     joined = with_lag.join(carried, parts, "left")
     return joined.withColumn(
         prev_col, F.when(F.col("_np").isNull(), F.col("_nc")).otherwise(F.col("_np"))
-    ).drop("_nb", "_nv", "_np", "_nc")
+    ).drop("_nb", "_nv", "_np", "_nc", "_nz")
