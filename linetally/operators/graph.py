@@ -63,15 +63,20 @@ def weighted_pagerank(
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
+    # Edges are hash-partitioned by source and ranks by node, with the same
+    # partition count, and checkpointing keeps that partitioning: each step's
+    # joins then need no shuffle, and only the summed flow into each node moves.
     probs = (
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
+        .repartition(parts, "src")
         .checkpoint(eager=True)
     )
     total_w = out_w.agg(F.sum("_out")).first()[0]
     ranks = out_w.select(F.col("src").alias("node"), (F.col("_out") / F.lit(float(total_w))).alias("rank"))
-    ranks = ranks.checkpoint(eager=True)
+    ranks = ranks.repartition(parts, "node").checkpoint(eager=True)
     n = ranks.count()
     done = 0
     while done < max_iter:
