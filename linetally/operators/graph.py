@@ -12,37 +12,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.storage import ensure_checkpoint_dir
+from linetally.storage import ensure_checkpoint_dir, store
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
-    """``node, component, size``: component = the smallest node reachable from each node.
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """``node, root``: the smallest node reachable from each node of ``edges`` (``src, dst``), itself left out.
 
-    Labels start as the node itself and each iteration takes the smallest label
-    among a node and its neighbours, until no label changes.
+    Every round hangs the neighbours of each node on its smallest neighbour,
+    first the larger ones, then the smaller ones (large-star and small-star).
+    A round never adds edges, and long chains shorten by half. It ends when no
+    edge changes: all that is left then are stars around the smallest nodes.
+    A node with many neighbours is a skewed join key, which Spark splits, not a group.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        offered = both.join(labels, both["b"] == labels["node"]).select(
-            F.col("a").alias("node"), F.col("label").alias("offer")
+
+    def checked(links: DataFrame) -> tuple:
+        return links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
+
+    links = store(
+        edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root"))
+        .where("node > root")
+        .distinct(),
+        "links",
+    )
+    before, now = None, checked(links)
+    while now != before:
+        both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
+        large = store(
+            links.select(F.col("root").alias("node"), F.col("node").alias("larger"))
+            .join(least, "node")
+            .select(F.col("larger").alias("node"), F.col("least").alias("root"))
+            .distinct(),
+            "links",
         )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "node", "left").select(
-            "node",
-            F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer"))
-            .otherwise(F.col("label"))
-            .alias("label"),
-            (F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))).alias("changed"),
-        ).checkpoint(eager=True)
-        labels = nxt.select("node", "label")
-        if nxt.where("changed").isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+        least = large.groupBy("node").agg(F.min("root").alias("least"))
+        links = store(
+            large.join(least, "node")
+            .select(F.col("root").alias("node"), F.col("least").alias("root"))
+            .where("node > root")
+            .unionByName(least.select("node", F.col("least").alias("root")))
+            .distinct(),
+            "links",
+        )
+        before, now = now, checked(links)
+    return links
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, component, size``: component = the smallest node reachable from each node."""
+    roots = smallest_reachable(edges)
+    labels = nodes.select("node").join(roots, "node", "left")
+    labels = labels.select("node", F.coalesce("root", "node").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
 
 
 def weighted_pagerank(

@@ -1,11 +1,8 @@
 """Order-dependent operators that stay parallel under skew.
 
 ``add_position`` numbers rows 1..N in a total order without moving every row
-into one task: rows are grouped into buckets that follow the order (the leading
-sort keys, with the first string key cut to a short prefix), bucket sizes give
-each bucket its starting offset, and a row number within the bucket does the
-rest. Only the table of bucket sizes, which is far smaller than the input, is
-ordered in one task.
+into one task: rows are range-partitioned and sorted on the whole key, and the
+sizes of the ranges before it give each range its starting offset.
 
 ``previous_in_order`` is ``lag`` over a group in order, computed the same way:
 a lag inside fixed-width buckets of the order key, and a lag over the much
@@ -19,12 +16,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from linetally.storage import store
 
 # Order keys: (column name, ascending).
 OrderKey = tuple[str, bool]
 
-DEFAULT_PREFIX = 3
 DEFAULT_BUCKET = 1 << 16
 
 
@@ -32,37 +29,43 @@ def _sort_expr(col: Column, ascending: bool) -> Column:
     return col.asc_nulls_first() if ascending else col.desc_nulls_last()
 
 
-def add_position(
-    df: DataFrame,
-    order: Sequence[OrderKey],
-    pos_col: str = "pos",
-    prefix_len: int = DEFAULT_PREFIX,
-) -> DataFrame:
+def in_order(df: DataFrame, order: Sequence[OrderKey], label: str) -> DataFrame:
+    """``df`` stored in ``order``: ``_part`` numbers its ranges, ``_row`` the rows within one, from 0.
+
+    Ranges follow the whole key and are cut at sampled quantiles, so however many
+    rows share their first keys, no range grows with them.
+    """
+    keys = [_sort_expr(F.col(name), ascending) for name, ascending in order]
+    return store(
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumns(
+            {
+                "_part": F.spark_partition_id(),
+                "_row": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)),
+            }
+        ),
+        label,
+    )
+
+
+def add_position(df: DataFrame, order: Sequence[OrderKey], pos_col: str = "pos") -> DataFrame:
     """Add ``pos``, the 1-based place of each row in ``order``, without a single-task sort.
 
     Strings compare by UTF-8 bytes, Spark's default. The order should be total
     (unique keys); rows equal in every key get distinct positions in an
-    unspecified order.
+    unspecified order. Only the sizes of the ranges, one row for each task of
+    the sort, are added up in one place.
     """
-    bucket: list[tuple[str, Column, bool]] = []
-    for i, (name, asc) in enumerate(order):
-        if isinstance(df.schema[name].dataType, T.StringType):
-            bucket.append((f"_pb{i}", F.substring(F.col(name), 1, prefix_len), asc))
-            break
-        bucket.append((f"_pb{i}", F.col(name), asc))
-    bcols = [b for b, _, _ in bucket]
-    tagged = df.withColumns({b: e for b, e, _ in bucket})
-    sizes = tagged.groupBy(*bcols).agg(F.count(F.lit(1)).alias("_pn"))
-    ahead = Window.orderBy(*[_sort_expr(F.col(b), asc) for b, _, asc in bucket]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.select(*bcols, F.coalesce(F.sum("_pn").over(ahead), F.lit(0)).alias("_po"))
-    cond = [tagged[b].eqNullSafe(offsets[b]) for b in bcols]
-    joined = tagged.join(offsets, cond).select(tagged["*"], offsets["_po"])
-    within = Window.partitionBy(*bcols).orderBy(*[_sort_expr(F.col(n), a) for n, a in order])
-    return joined.withColumn(pos_col, (F.col("_po") + F.row_number().over(within)).cast("bigint")).drop(
-        *bcols, "_po"
+    rows = in_order(df, order, "ordered")
+    ahead = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        rows.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .select("_part", F.coalesce(F.sum("_size").over(ahead), F.lit(0)).alias("_offset"))
     )
+    placed = rows.join(F.broadcast(offsets), "_part")
+    return placed.select(*df.columns, (F.col("_offset") + F.col("_row") + 1).alias(pos_col))
 
 
 def previous_in_order(

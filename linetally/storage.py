@@ -48,3 +48,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a table under the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, the plan above runs once, and the copy stays columnar,
+    so later steps read only the columns they need.
+    """
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
