@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.llm.tables import to_all_if_small
 from linetally.operators.ordering import add_position
 from linetally.storage import store
 
@@ -25,12 +26,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: The line has LEVELS * LEVEL_BITS bits; each refinement looks at LEVEL_BITS of them.
 LEVEL_BITS = 12
 LEVELS = 5
-#: Sources up to which their table goes to every task; beyond, it is joined by a shuffle.
-SMALL_TABLE = 200_000
-
-
-def _to_all(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= SMALL_TABLE else table
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: int) -> DataFrame:
@@ -98,7 +93,7 @@ def mix(
     line = Window.partitionBy("source").orderBy("bucket")
     for level in range(1, LEVELS + 1):
         below = bits - level * LEVEL_BITS
-        cuts = _to_all(cuts).alias("c")
+        cuts = to_all_if_small(cuts).alias("c")
         rows = sized.alias("s").join(
             cuts,
             F.col("s.source").eqNullSafe(F.col("c.source"))
@@ -127,7 +122,7 @@ def mix(
     plan = store(plan.select("t.*", F.coalesce("end", F.lit(0)).alias("end")), "mix-plan")
     return (
         sized.alias("s")
-        .join(_to_all(plan).alias("p"), F.col("s.source").eqNullSafe(F.col("p.source")))
+        .join(to_all_if_small(plan).alias("p"), F.col("s.source").eqNullSafe(F.col("p.source")))
         .select(
             "doc_id",
             "s.source",
