@@ -85,3 +85,18 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Ite
     for low, high in zip(cuts, cuts[1:]):
         if high > low:
             yield batch.slice(low, high - low)
+
+
+_PUNCTUATION = np.isin(np.arange(256), [b for b in range(33, 127) if not chr(b).isalnum()])
+
+
+def plain(texts: pa.Array) -> pa.Array:
+    """A string column in lower case and without ASCII punctuation; null counts as empty."""
+    texts = pa.compute.utf8_lower(texts.cast(pa.large_string()).fill_null(""))
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if not len(texts) or offsets[-1] == offsets[0]:
+        return texts
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    kept = ~_PUNCTUATION[data]
+    moved = np.concatenate([[0], np.cumsum(kept)])[offsets - offsets[0]]
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(data[kept]))
