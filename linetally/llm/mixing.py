@@ -60,25 +60,21 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: int) -> Dat
     )
 
 
-def mix(
-    documents: DataFrame,
-    weights: Sequence[float] = (1, 2, 3),
-    most: int = 3,
-    text: str = "text",
-    source: str = "source",
-    doc_id: str = "doc_id",
-) -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, taken``, ``taken`` counting repeats."""
-    bits = LEVELS * LEVEL_BITS
-    sized = store(
-        documents.select(
-            F.col(doc_id).alias("doc_id"),
-            F.col(source).alias("source"),
-            F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.col(text)), 64 - bits).alias("place"),
-        ),
-        "sized",
+def _with_place(documents: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """Add ``_size``, the words of a document, and ``_place``, its place on the line."""
+    return documents.withColumns(
+        {
+            "_size": F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long"),
+            "_place": F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.col(text)), 64 - LEVELS * LEVEL_BITS),
+        }
     )
+
+
+def mix_plan(sized: DataFrame, weights: Sequence[float], most: int) -> DataFrame:
+    """``source, source_size, target, copies, end`` from ``source, size, place``.
+
+    A document is taken ``copies`` times, and once more when its place is before ``end``.
+    """
     targets = store(
         source_targets(sized, weights, most).withColumns(
             {
@@ -92,20 +88,19 @@ def mix(
     cuts = targets.select("source", "wanted", F.lit(0).cast("long").alias("cut"))
     line = Window.partitionBy("source").orderBy("bucket")
     for level in range(1, LEVELS + 1):
-        below = bits - level * LEVEL_BITS
-        cuts = to_all_if_small(cuts).alias("c")
+        below = (LEVELS - level) * LEVEL_BITS
         rows = sized.alias("s").join(
-            cuts,
+            to_all_if_small(cuts).alias("c"),
             F.col("s.source").eqNullSafe(F.col("c.source"))
             & (F.shiftright("place", below + LEVEL_BITS) == F.col("cut")),
         )
         sums = rows.groupBy("s.source", F.shiftright("place", below).alias("bucket")).agg(
             F.sum("size").alias("tokens"), F.first("wanted").alias("wanted")
         )
-        upto = sums.withColumn("upto", F.sum("tokens").over(line))
         # The threshold lies in the first bucket that reaches what is wanted.
         cuts = store(
-            upto.where("upto >= wanted")
+            sums.withColumn("upto", F.sum("tokens").over(line))
+            .where("upto >= wanted")
             .groupBy("source")
             .agg(F.min_by(F.struct("bucket", "upto", "tokens", "wanted"), "bucket").alias("b"))
             .select(
@@ -117,18 +112,56 @@ def mix(
             "cuts",
         )
     # The last bucket is one document; it is taken when that brings the sum nearer.
-    ends = cuts.select("source", (F.col("cut") + (F.col("wanted") * 2 >= F.col("tokens")).cast("long")).alias("end"))
+    takes = (F.col("wanted") > 0) & (F.col("wanted") * 2 >= F.col("tokens"))
+    ends = cuts.select("source", (F.col("cut") + takes.cast("long")).alias("end"))
     plan = targets.alias("t").join(ends.alias("e"), F.col("t.source").eqNullSafe(F.col("e.source")), "left")
-    plan = store(plan.select("t.*", F.coalesce("end", F.lit(0)).alias("end")), "mix-plan")
+    return store(
+        plan.select("t.source", "source_size", "target", "copies", F.coalesce("end", F.lit(0)).alias("end")), "mix-plan"
+    )
+
+
+#: How often a document is taken.
+_TAKEN = "copies + cast(_place < end as long)"
+
+
+def mix(
+    documents: DataFrame,
+    weights: Sequence[float] = (1, 2, 3),
+    most: int = 3,
+    text: str = "text",
+    source: str = "source",
+    doc_id: str = "doc_id",
+) -> DataFrame:
+    """One row per document: ``doc_id, source, size, source_size, target, taken``, ``taken`` counting repeats."""
+    sized = store(
+        _with_place(documents, text, doc_id).select(
+            F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), "_size", "_place"
+        ),
+        "sized",
+    )
+    plan = mix_plan(sized.withColumnsRenamed({"_size": "size", "_place": "place"}), weights, most)
     return (
         sized.alias("s")
         .join(to_all_if_small(plan).alias("p"), F.col("s.source").eqNullSafe(F.col("p.source")))
         .select(
-            "doc_id",
-            "s.source",
-            "size",
-            "source_size",
-            "target",
-            (F.col("size") * (F.col("copies") + (F.col("place") < F.col("end")).cast("long"))).alias("taken"),
+            "doc_id", "s.source", F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.expr(_TAKEN)).alias("taken")
         )
     )
+
+
+def mixed_documents(
+    documents: DataFrame,
+    weights: Sequence[float] = (1, 2, 3),
+    most: int = 3,
+    text: str = "text",
+    source: str = "source",
+    doc_id: str = "doc_id",
+) -> DataFrame:
+    """The documents that the mix takes, with ``times_taken``. Only the plan, one row per source, is joined to them."""
+    placed = _with_place(documents, text, doc_id)
+    sized = store(
+        placed.select(F.col(source).alias("source"), F.col("_size").alias("size"), F.col("_place").alias("place")), "sized"
+    )
+    plan = to_all_if_small(mix_plan(sized, weights, most)).alias("p")
+    taken = placed.alias("d").join(plan, F.col(f"d.{source}").eqNullSafe(F.col("p.source")))
+    return taken.select(*[F.col(f"d.{c}") for c in documents.columns], F.expr(_TAKEN).alias("times_taken")).where("times_taken > 0")

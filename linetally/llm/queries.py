@@ -2,21 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linetally.llm import exactdedup, mixing, secrets
+from linetally.llm import decontamination, exactdedup, mixing, secrets, simhash, toxicity
+
+
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are copies of which, blanks aside."""
-    return exactdedup.copy_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return exactdedup.copy_groups(_table(spark, tables_dir, "documents"))
 
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document."""
-    return secrets.secret_report(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return secrets.secret_report(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the place and the similarity of each."""
+    return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words to take from every document so that sources come to their target shares."""
-    return mixing.mix(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return mixing.mix(_table(spark, tables_dir, "documents"))
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """A third of all ids, never learned from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from the labelled documents that are not held out."""
+    return toxicity.fit(docs, _table(spark, tables_dir, "labels").where(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, and whether its label was held out from training."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = toxicity.score_documents(docs, toxicity_model(spark, docs, tables_dir))
+    return scored.select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    groups = simhash.near_copy_groups(_table(spark, tables_dir, "documents"), shingle=4, radius=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

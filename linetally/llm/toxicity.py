@@ -6,8 +6,8 @@ to two other characters in between, each gap halving the count. ``idiot``,
 are lower-cased and freed of punctuation, so ``i.d.i.o.t`` is ``idiot``.
 
 Labels belong to documents, but an insult is one word. Training therefore guesses
-the most telling word of each toxic document, learns to tell these from the words
-of clean documents, guesses again with what it has learned, and ends with a curve
+the telling words of toxic documents, learns to tell these from the words of
+clean documents, guesses again with what it has learned, and ends with a curve
 that turns a document's highest word into a probability. Nyström landmarks stand
 for the kernel: a word is described by its similarity to each of them. As each
 similarity is a sum over subsequences, so is the learned score, and scoring a
@@ -36,6 +36,8 @@ LONGEST_SAMPLE = 20_000
 LANDMARKS = 256
 WORDS_IN_TRAINING = 20_000
 ROUNDS = 3
+#: Share of the clean documents whose highest word a telling word must pass.
+USUAL = 0.98
 THRESHOLD = 0.7
 
 _BITS = 20
@@ -169,9 +171,11 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         top = np.full(len(texts), -1)
         order = np.argsort(score, kind="stable")
         top[text_of[order]] = order  # the last one, and so the highest, stays
-        telling = top[(toxic == 1) & (top >= 0)]
-        clean = np.flatnonzero(~bad)
-        hard = clean[np.argsort(-score[clean], kind="stable")[: WORDS_IN_TRAINING // 4]]
+        telling, hard = top[(toxic == 1) & (top >= 0)], top[(toxic == 0) & (top >= 0)]
+        # Some labels are wrong: a word tells only what hardly any clean document has.
+        usual = np.quantile(score[hard], USUAL)
+        above = np.flatnonzero(bad & (score > usual))
+        telling, clean = above if len(above) else telling, np.flatnonzero(~bad)
         chosen = np.concatenate([telling, hard, rng.choice(clean, min(len(clean), WORDS_IN_TRAINING))])
         spelled = [letters.stream[letters.begin[i] + 1 : ends[i]].tobytes().decode("utf-8", "replace") for i in chosen]
         labelled = [(w, k < len(telling)) for k, w in enumerate(spelled) if w]
@@ -200,7 +204,7 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         values, vectors = np.linalg.eigh(kernel[marks] + 1e-6 * np.eye(len(marks)))
         live = values > 1e-4
         root = vectors[:, live] / np.sqrt(values[live])
-        cost = np.where(y > 0, times / times[y > 0].sum(), 1 / len(negative)) * len(words) / 4
+        cost = times / np.where(y > 0, times[positive].sum(), times[negative].sum()) * len(words) / 4
         learned = _svm(kernel @ root, y, cost)
         weights = np.zeros(1 << _BITS, np.float32)
         for share, (used, amount) in zip(root @ learned[:-1], tables):
