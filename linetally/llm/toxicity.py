@@ -75,6 +75,12 @@ class Letters:
             yield span, np.where(left[:n] >= span, (name >> np.uint32(32 - _BITS)) | np.uint32(1), np.uint32(0))
 
 
+    def word(self, i: int) -> str:
+        """Word ``i``, spelled out."""
+        end = self.begin[i + 1] if i + 1 < len(self.begin) else len(self.stream) - 1
+        return self.stream[self.begin[i] + 1 : end].tobytes().decode("utf-8", "replace")
+
+
 def letters_of(texts: pa.Array) -> Letters:
     """The words of a string column, ready for the kernel."""
     words = words_of(plain(texts))
@@ -140,33 +146,45 @@ def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     return w
 
 
+def _surplus(parts: list[Letters], toxic: np.ndarray) -> np.ndarray:
+    """A first guess for every word: how much more often than by chance its runs of four letters are in toxic texts."""
+    size = 1 << _BITS
+    seen, of_toxic, before, runs = np.zeros(size), np.zeros(size), 0, []
+    for part in parts:
+        _, names = next(part.subsequences())
+        lengths = np.diff(np.append(part.begin, len(part.stream) - 1))
+        text = before + np.repeat(np.repeat(np.arange(len(part.first) - 1), np.diff(part.first)), lengths)[: len(names)]
+        pairs = np.unique((text << _BITS) | names)
+        seen += np.bincount(pairs & (size - 1), minlength=size)
+        of_toxic += np.bincount(pairs & (size - 1), toxic[pairs >> _BITS], size)
+        before += len(part.first) - 1
+        runs.append(names)
+    expected = seen * toxic.mean()
+    surplus = (of_toxic - expected) / np.sqrt(expected + 1)
+    surplus[0] = 0
+    scores = []
+    for part, names in zip(parts, runs):
+        evidence = np.zeros(max(0, len(part.stream) - 1))
+        evidence[: len(names)] = surplus[names]
+        if len(part.begin):
+            scores.append(np.add.reduceat(evidence, part.begin) / np.maximum(np.diff(np.append(part.begin, len(evidence))), 4))
+    return np.concatenate(scores)
+
+
 def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     """Learn from texts and their labels, 1 for toxic."""
     nothing = ToxicityModel(np.zeros(1 << _BITS, np.float32), 0.0, 0.0)
     if not (0 < toxic.sum() < len(toxic)):
         return ToxicityModel(nothing.weights, 1.0, 50.0)
-    letters = letters_of(pa.array(texts, pa.string()))
-    counts = np.diff(letters.first)
-    text_of = np.repeat(np.arange(len(texts)), counts)
+    # Letters of a few texts at a time; what is kept for all texts is a few numbers for each word.
+    parts = [letters_of(p.column(0)) for p in slices(pa.record_batch({"text": pa.array(texts, pa.string())}), "text", 1 << 20)]
+    text_of = np.repeat(np.arange(len(texts)), np.concatenate([np.diff(p.first) for p in parts]))
     bad = toxic[text_of].astype(bool)
     if not bad.any() or bad.all():
         return ToxicityModel(nothing.weights, 1.0, 50.0)
-
-    # First guess: how much more often than by chance each run of four letters is in toxic documents.
-    _, names = next(letters.subsequences())
-    place_text = np.repeat(text_of, np.diff(np.append(letters.begin, len(letters.stream) - 1)))[: len(names)]
-    pairs = np.unique((place_text.astype(np.int64) << _BITS) | names)
-    number, of_toxic = pairs & ((1 << _BITS) - 1), toxic[pairs >> _BITS]
-    seen = np.bincount(number, minlength=1 << _BITS)
-    expected = seen * toxic.mean()
-    surplus = (np.bincount(number, of_toxic, 1 << _BITS) - expected) / np.sqrt(expected + 1)
-    surplus[0] = 0
-    evidence = np.zeros(len(letters.stream) - 1)
-    evidence[: len(names)] = surplus[names]
-    score = np.add.reduceat(evidence, letters.begin) / np.maximum(np.diff(np.append(letters.begin, len(evidence))), 4)
-
+    score = _surplus(parts, toxic)
     model, rng = nothing, np.random.default_rng(11)
-    ends = np.append(letters.begin[1:], len(letters.stream) - 1)
+    ahead = np.cumsum([0, *(len(p.begin) for p in parts)])
     for _ in range(ROUNDS):
         top = np.full(len(texts), -1)
         order = np.argsort(score, kind="stable")
@@ -177,7 +195,8 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         above = np.flatnonzero(bad & (score > usual))
         telling, clean = above if len(above) else telling, np.flatnonzero(~bad)
         chosen = np.concatenate([telling, hard, rng.choice(clean, min(len(clean), WORDS_IN_TRAINING))])
-        spelled = [letters.stream[letters.begin[i] + 1 : ends[i]].tobytes().decode("utf-8", "replace") for i in chosen]
+        part = np.searchsorted(ahead, chosen, "right") - 1
+        spelled = [parts[p].word(i - ahead[p]) for p, i in zip(part.tolist(), chosen.tolist())]
         labelled = [(w, k < len(telling)) for k, w in enumerate(spelled) if w]
         words, times = np.unique(np.array([f"{int(t)}{w}" for w, t in labelled]), return_counts=True)
         y = np.where(np.char.startswith(words, "1"), 1.0, -1.0)
@@ -209,10 +228,10 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         weights = np.zeros(1 << _BITS, np.float32)
         for share, (used, amount) in zip(root @ learned[:-1], tables):
             weights[used] += np.float32(share) * amount
-        score = letters.sums(weights)
+        score = np.concatenate([p.sums(weights) for p in parts])
         model = ToxicityModel(weights, 1.0, 0.0)
 
-    highest = _highest(score, letters.first)
+    highest = _highest(score, np.searchsorted(text_of, np.arange(len(texts) + 1)))
     model.slope, model.middle = _curve(highest, toxic)
     return model
 
