@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm import decontamination, exactdedup, mixing, secrets, simhash, toxicity
+from linetally.llm import decontamination, exactdedup, mixing, pseudonyms, secrets, simhash, toxicity, warc
+from linetally.storage import fresh_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +61,21 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     groups = simhash.near_copy_groups(_table(spark, tables_dir, "documents"), shingle=4, radius=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written as web archives and read back, equal payloads stored once."""
+    folder = fresh_path(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), folder)
+    return warc.page_records(warc.read_archives(spark, folder))
+
+
+def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with personal data replaced by pseudonyms, and where these stand.
+
+    The key comes from the session's ``spark.linetally.pseudonymKey``. Without one a
+    new key is drawn for the run, so that nobody can undo or repeat it.
+    """
+    key = spark.conf.get("spark.linetally.pseudonymKey", None) or token_hex(32)
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize(docs, key.encode()[:64])
