@@ -254,14 +254,18 @@ def _curve(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def fit(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", toxic: str = "toxic") -> ToxicityModel:
     """Learn from a bounded sample of the labelled documents: ``SAMPLE`` of each label, by smallest hash."""
-    known = labels.select(F.col(doc_id).alias("id"), F.col(toxic).alias("toxic")).where("toxic in (0, 1)")
-    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(
-        F.char_length("text") <= LONGEST_SAMPLE
+    known = labels.select(F.col(doc_id).alias("id"), F.col(toxic).alias("toxic"))
+    first = [
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(most) for label, most in SAMPLE.items()
+    ]
+    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    # Only the labels are sorted; the few chosen ids then go to every task that reads texts.
+    sample = (
+        rows.join(F.broadcast(first[0].unionByName(first[1])), "id")
+        .where(F.char_length("text") <= LONGEST_SAMPLE)
+        .orderBy("id", "text")
+        .collect()
     )
-    joined = rows.join(known, "id")
-    sample = []
-    for label, most in SAMPLE.items():
-        sample += joined.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id", "text").limit(most).collect()
     return train([r.text for r in sample], np.array([r.toxic for r in sample], int))
 
 
