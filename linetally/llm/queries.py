@@ -7,7 +7,7 @@ from secrets import token_hex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm import decontamination, exactdedup, mixing, pseudonyms, secrets, simhash, toxicity, warc
+from linetally.llm import decontamination, exactdedup, mixing, pseudonyms, repeats, secrets, simhash, toxicity, warc
 from linetally.storage import fresh_path
 
 
@@ -79,3 +79,9 @@ def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = spark.conf.get("spark.linetally.pseudonymKey", None) or token_hex(32)
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymize(docs, key.encode()[:64])
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in earlier passages of twenty words, and a digest of the rest."""
+    kept = repeats.without_repeats(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
