@@ -1,7 +1,7 @@
 """Passages that already stand somewhere earlier, found with a compressed full-text index.
 
 A window is ``WINDOW`` words in a row. Each window is known by an anchor, the
-smallest hash among its five-word runs, so equal windows share their anchor.
+smallest hash among its eight-word runs, so equal windows share their anchor.
 Anchors that occur once are dropped. The passages around the others go to the
 shard of their anchor, in document order. Every shard indexes its passages as an
 FM-index: the Burrows-Wheeler transform of their words in a wavelet tree, whose
@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from linetally.llm.wordarrays import mixed, slices, words_of
 
 WINDOW = 20
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 8
 #: Words that one index holds, unless the new passages of a single anchor are more.
-PIECE = 1 << 20
+PIECE = 1 << 18
 _LAST_ID = (1 << 63) - 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,17 +49,18 @@ class WaveletTree:
             counts = np.concatenate([[0], np.cumsum(np.bitwise_count(words), dtype=np.int64)])
             self.levels.append((bit, words, counts, len(ones) - int(ones.sum())))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
+        self.origin = self._down(np.arange(size), np.zeros(size, np.int64))
 
     def rank(self, symbol: np.ndarray, upto: np.ndarray) -> np.ndarray:
         """How often each ``symbol`` stands before place ``upto``."""
-        low = np.zeros_like(upto)
+        return self._down(symbol, upto) - self.origin[symbol]
+
+    def _down(self, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Where ``place`` comes to lie among the entries sorted level by level."""
         for bit, words, counts, zeros in self.levels:
-            one = (symbol >> bit & 1).astype(bool)
-            low, upto = (
-                np.where(one, zeros + before, place - before)
-                for place, before in ((p, self._ones(words, counts, p)) for p in (low, upto))
-            )
-        return upto - low
+            before = self._ones(words, counts, place)
+            place = np.where(symbol >> bit & 1, zeros + before, place - before)
+        return place
 
     @staticmethod
     def _ones(words: np.ndarray, counts: np.ndarray, place: np.ndarray) -> np.ndarray:

@@ -77,7 +77,7 @@ def words_of(texts: pa.Array) -> Words:
     return Words(data, start, end, np.searchsorted(start, offsets))
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in runs whose texts hold about ``most_bytes``, a longer text being a run of its own."""
     lengths = np.array([n or 0 for n in pa.compute.binary_length(batch.column(column)).to_pylist()], np.int64)
     group = np.cumsum(lengths) // most_bytes
