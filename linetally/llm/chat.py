@@ -1,6 +1,7 @@
 r"""Training texts from the event log of a chat service.
 
-A log has one row per event: ``conv_id, turn, seq, role, event, text``. A message
+A log has one row per event: ``conv_id, turn, part, role, seq, event, text``; ``part``
+tells messages of one turn apart. A message
 grows by ``delta`` events, an ``edit`` replaces all of it, and a ``regenerate``
 discards it, to be streamed anew. Messages are put together first, each from its
 own events, so a long conversation is spread over tasks until its finished

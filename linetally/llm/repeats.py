@@ -231,6 +231,9 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         held = rows if held is None else pa.concat_tables([held, rows])
+        # A row that came twice is one document.
+        key = np.stack([held.column(c).to_numpy() for c in ("anchor", "doc", "start")])
+        held = held.filter(pa.array(np.append(True, (key[:, 1:] != key[:, :-1]).any(axis=0))))
         if held.column("body").nbytes > PIECE * 7:
             out, new = search(held, old)
             yield out

@@ -1,7 +1,7 @@
 """Toxic documents by a support vector machine on a string kernel that tolerates gaps.
 
 The kernel of two words counts the four-letter subsequences they share, with up
-to two other characters in between, each gap halving the count. ``idiot``,
+to two other characters in between, each taking a fifth off the count. ``idiot``,
 ``idxiot`` and ``idiots`` are therefore close. Word ends count as letters. Words
 are lower-cased and freed of punctuation, so ``i.d.i.o.t`` is ``idiot``.
 
@@ -43,7 +43,7 @@ THRESHOLD = 0.7
 _BITS = 20
 #: Places of the four letters of a subsequence, and its weight by the span it covers.
 _PATTERNS = [(0, a, b, span) for span in (3, 4, 5) for a, b in combinations(range(1, span), 2)]
-_WEIGHT = {3: 1.0, 4: 0.5, 5: 0.25}
+_WEIGHT = {3: 1.0, 4: 0.8, 5: 0.64}
 #: A fixed random number for each byte at each of the four places; their sum names a subsequence.
 _CODES = np.random.default_rng(7).integers(0, 1 << 32, (4, 256), dtype=np.uint32)
 
