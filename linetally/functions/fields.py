@@ -15,10 +15,10 @@ POLL_HEADER = "Code for district"
 TAX_HEADER = "STATE"
 
 # A signed integer: optional minus, then ASCII digits.
-INTEGER = r"^-?[0-9]+$"
+INTEGER = r"^-?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction or a fraction
 # alone, and an optional exponent such as E+03.
-DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 HEADER, OK, BAD = "header", "ok", "bad"
 

@@ -38,29 +38,10 @@ COMPAT_LEAD = r"""(?s)^(?:(['("_].*).|['("_])\z"""
 # Written rule: the whole run of leading marks goes.
 SPEC_LEAD = r"""^['("_]+"""
 
-# Unicode final sigma: a capital sigma preceded by a cased letter (case-ignorable
-# characters may sit between) and not followed by one lower-cases to 'ς', not 'σ'.
-_CASED = r"\p{Ll}\p{Lu}\p{Lt}"
-_CASE_IGNORABLE = r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:·’"
-FINAL_SIGMA = (
-    rf"(?<=[{_CASED}][{_CASE_IGNORABLE}]{{0,16}})Σ(?![{_CASE_IGNORABLE}]*[{_CASED}])"
-)
-
 SUFFIXES = {"word": WORD_SUFFIX, "pair": PAIR_SUFFIX, "spec": SPEC_SUFFIX}
 MODES = tuple(SUFFIXES)
 
 
-def unicode_lower(col: Column) -> Column:
-    """Lower-case with the Unicode full case mapping, including the final-sigma rule.
-
-    Spark's ``lower`` maps each code point on its own, so a word-final capital
-    sigma would become 'σ'; it is rewritten to 'ς' first, only when present.
-    """
-    return F.lower(
-        F.when(col.contains("Σ"), F.regexp_replace(col, FINAL_SIGMA, "ς")).otherwise(col)
-    )
-
-
 def normalize_word(col: Column | str, mode: str = "word") -> Column:
     """Normalize a token column into a word column under ``mode`` (word, pair or spec).
 
@@ -70,10 +51,10 @@ def normalize_word(col: Column | str, mode: str = "word") -> Column:
         raise ValueError(f"unknown normalization mode {mode!r}; expected one of {MODES}")
     c = F.col(col) if isinstance(col, str) else col
     if mode == "spec":
-        lowered = unicode_lower(c)
+        lowered = F.lower(c)
         return F.regexp_replace(F.regexp_replace(lowered, SPEC_SUFFIX, ""), SPEC_LEAD, "")
     stripped = F.regexp_replace(c, SUFFIXES[mode], "")
-    return unicode_lower(F.regexp_replace(stripped, COMPAT_LEAD, "$1"))
+    return F.lower(F.regexp_replace(stripped, COMPAT_LEAD, "$1"))
 
 
 def whitespace_split(col: Column | str) -> Column:

@@ -56,6 +56,13 @@ def _utc_day(spark: SparkSession) -> F.Column:
     return F.date_format(F.to_utc_timestamp("received_at", tz), "yyyy-MM-dd")
 
 
+def received_on(day: str, cutoff: dt.datetime) -> F.Column:
+    """Rows of one UTC date from ``cutoff`` on, as plain bounds that the scan can use to skip files."""
+    begin = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+    end = begin + dt.timedelta(days=1)
+    return (F.col("received_at") >= F.lit(max(begin, cutoff))) & (F.col("received_at") < F.lit(end))
+
+
 def merge_daily(
     spark: SparkSession,
     lines: DataFrame,
@@ -66,9 +73,8 @@ def merge_daily(
 ) -> DataFrame:
     """Load the rows before ``cutoff``, then merge one batch per later UTC date; return the table."""
     table.commit("initial", lambda cur: merge(cur, totals_of(lines.where(F.col("received_at") < F.lit(cutoff)))))
-    day = _utc_day(spark)
     for d in daily_batches(spark, lines, cutoff):
-        batch = lines.where((F.col("received_at") >= F.lit(cutoff)) & (day == d))
+        batch = lines.where(received_on(d, cutoff))
         table.commit(d, lambda cur, b=batch: merge(cur, totals_of(b)))
     return table.current()
 
@@ -191,8 +197,7 @@ def pair_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     ends_table = StoredTable(spark, f"{root}/ends")
     lines = read_table(spark, tables_dir, "book_lines")
     merge_pairs_into(counts_table, ends_table, "initial", lines.where(F.col("received_at") < F.lit(CUTOFF)))
-    day = _utc_day(spark)
     for d in daily_batches(spark, lines, CUTOFF):
-        batch = lines.where((F.col("received_at") >= F.lit(CUTOFF)) & (day == d))
+        batch = lines.where(received_on(d, CUTOFF))
         merge_pairs_into(counts_table, ends_table, d, batch)
     return counts_table.current()

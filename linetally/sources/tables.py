@@ -80,30 +80,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables of raw text lines, whose rows carry the expensive tokenizing and parsing work.
-LINE_TABLES = ("book_lines", "poll_lines", "tax_lines")
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared schema."""
-    return read_parquet(spark, [table_path(tables_dir, name)], SCHEMAS[name], spread=name in LINE_TABLES)
-
+    return read_parquet(spark, [table_path(tables_dir, name)], SCHEMAS[name])
 
-def read_parquet(
-    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, spread: bool = True
-) -> DataFrame:
-    """Read one or several Parquet paths as one table (a bag: nothing is de-duplicated).
 
-    With ``spread``, an input that the scan splits into fewer partitions than
-    the cluster has cores (a small file written as one row group arrives in a
-    single task) is dealt round-robin over all cores before any per-row work.
-    A large input already scans in many partitions and is left as it is.
-    """
-    if isinstance(paths, str):
-        paths = [paths]
-    df = spark.read.schema(schema).parquet(*paths)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_parquet(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
+    """Read one or several Parquet paths as one table (a bag: nothing is de-duplicated)."""
+    return spark.read.schema(schema).parquet(*([paths] if isinstance(paths, str) else paths))
