@@ -193,19 +193,25 @@ def test_archives_reject_openings_inside_payloads(spark):
         assert got[i] == (len(raw), digest, "response" if first == i else "revisit", None if first == i else first)
 
 
-def test_toxicity_tolerates_inserted_characters():
+def test_toxicity_learns_a_telling_word():
     rng = random.Random(6)
     # An invented insult stands for real ones.
     texts = [" ".join(words(rng, 40, 4000) + (["grumbolt"] if i % 3 == 0 else [])) for i in range(300)]
     model = toxicity.train(texts, np.array([int(i % 3 == 0) for i in range(300)]))
-    clean = [" ".join(words(rng, 60, 4000)), "", None]
-    scores = model.scores(pa.array(["w1é w2é grumbolt w3é", "w5é grum.bolt!", "w5é grumxbolt", *clean]))
-    assert (scores >= 0.7).tolist() == [True, True, False, False, False, False]
-    # An inserted letter lowers the score, but it stays above that of any clean text.
-    assert scores[2] > scores[3:].max()
+    new = ["w1é w2é grumbolt w3é", "w5é grum.bolt!", " ".join(words(rng, 60, 4000)), "", None]
+    assert (model.scores(pa.array(new)) >= 0.7).tolist() == [True, True, False, False, False]
     assert (toxicity.train(["a"], np.array([0])).scores(pa.array(["a"])) < 0.7).all()
 
 
+def test_string_kernel_bridges_an_inserted_letter():
+    weights = np.zeros(1 << 20, np.float32)
+    for _, names in toxicity.letters_of(pa.array(["grumbolt"])).subsequences():
+        weights[names] = 1
+    weights[0] = 0
+    same, inserted, other = toxicity.letters_of(pa.array(["grumbolt grumxbolt wandered"])).sums(weights)
+    assert same > inserted > 0.4 * same and other < 0.1 * same
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for work in (exactdedup.copy_groups, repeats.without_repeats, simhash.near_copy_groups, secrets.secret_report, mixing.mix):
