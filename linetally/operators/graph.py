@@ -2,7 +2,7 @@
 
 Both algorithms keep one row per node and one per edge, and every iteration
 is a join of the edges with the current node values followed by an
-aggregation by node. The node table is checkpointed to the shared checkpoint
+aggregation by node. The result is written to the shared checkpoint
 folder each iteration, so the plan does not grow and a lost executor does not
 restart the loop.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.storage import ensure_checkpoint_dir, store
+from linetally.storage import store
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -67,56 +67,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("node", "component", "size")
 
 
-def weighted_pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-11,
-    max_iter: int = 400,
-    check_every: int = 10,
-) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11) -> DataFrame:
     """``node, rank`` of the random walk with restart over weighted directed edges ``src, dst, w``.
 
     Every node must have an out-edge. Ranks add up to 1 and solve
     rank(v) = (1 - d)/N + d * sum_u rank(u) * w(u, v) / sum_x w(u, x).
     The walk starts from the weighted-degree distribution, the answer without
-    restarts on a symmetric graph, and iterates until the L1 change of one
-    step falls below ``tol``; the node table is checkpointed every
-    ``check_every`` steps.
+    restarts on a symmetric graph, and ends when the ranks of one step differ
+    from the last by less than ``tol`` in all. Each step is one stored table, so
+    plans stay short; edges are not tied to their source, so Spark can split
+    those of a very common word.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    # Edges are hash-partitioned by source and ranks by node, with the same
-    # partition count, and checkpointing keeps that partitioning: each step's
-    # joins then need no shuffle, and only the summed flow into each node moves.
-    probs = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
-        .repartition(parts, "src")
-        .checkpoint(eager=True)
-    )
-    total_w = out_w.agg(F.sum("_out")).first()[0]
-    ranks = out_w.select(F.col("src").alias("node"), (F.col("_out") / F.lit(float(total_w))).alias("rank"))
-    ranks = ranks.repartition(parts, "node").checkpoint(eager=True)
-    n = ranks.count()
-    done = 0
-    while done < max_iter:
-        for _ in range(check_every):
-            flow = probs.join(ranks, probs["src"] == ranks["node"]).groupBy("dst").agg(
-                F.sum(F.col("rank") * F.col("p")).alias("_in")
-            )
-            nxt = ranks.join(flow, ranks["node"] == flow["dst"], "left").select(
-                "node",
-                (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("_old"),
-            )
-            ranks = nxt.select("node", "rank", "_old")
-            ranks = ranks.select("node", "rank") if _ < check_every - 1 else ranks
-        ranks = ranks.checkpoint(eager=True)
-        done += check_every
-        delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = ranks.select("node", "rank")
-        if delta is None or delta < tol:
-            break
+    out_w = store(edges.groupBy("src").agg(F.sum("w").alias("out")), "out-weights")
+    probs = store(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")), "steps")
+    n, total = out_w.agg(F.count(F.lit(1)), F.sum("out").cast("double")).first()
+    ranks = out_w.select(F.col("src").alias("node"), (F.col("out") / F.lit(total)).alias("rank"))
+    change = tol
+    while change >= tol:
+        flow = probs.join(ranks, F.col("src") == F.col("node")).groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("flow"))
+        rank = F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))
+        moved = ranks.join(flow, F.col("node") == F.col("dst"), "left")
+        stepped = store(moved.select("node", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("change")), "ranks")
+        change = stepped.agg(F.sum("change")).first()[0] or 0.0
+        ranks = stepped.select("node", "rank")
     return ranks

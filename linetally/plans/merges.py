@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from linetally.operators import pairs as p
 from linetally.operators import records as r
 from linetally.operators.words import corpus_word_counts
-from linetally.sinks.stored import StoredTable
+from linetally.sinks.stored import AppendLog, StoredTable
 from linetally.sources.tables import read_table
 from linetally.storage import fresh_path
 
@@ -51,11 +51,6 @@ def daily_batches(spark: SparkSession, lines: DataFrame, cutoff: dt.datetime = C
     return [row.d for row in days.toLocalIterator()]
 
 
-def _utc_day(spark: SparkSession) -> F.Column:
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    return F.date_format(F.to_utc_timestamp("received_at", tz), "yyyy-MM-dd")
-
-
 def received_on(day: str, cutoff: dt.datetime) -> F.Column:
     """Rows of one UTC date from ``cutoff`` on, as plain bounds that the scan can use to skip files."""
     begin = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
@@ -86,28 +81,53 @@ def word_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_daily(spark, lines, table, corpus_word_counts, add_totals(["word"], ["n"]))
 
 
-def _district_totals(lines: DataFrame) -> DataFrame:
-    return r.district_totals(r.voter_projection(r.check_poll_lines(lines)))
+def merge_checked(
+    spark: SparkSession,
+    lines: DataFrame,
+    root: str,
+    check: Callable[[DataFrame], DataFrame],
+    totals_of: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    cutoff: dt.datetime = CUTOFF,
+) -> DataFrame:
+    """Daily merges of the good lines into ``root/totals``; each batch's bad lines go to ``root/quarantine``.
 
+    Both are committed once per batch, so a rerun over the same ``root`` adds nothing twice.
+    """
+    bad = AppendLog(spark, f"{root}/quarantine")
+    bad.append("initial", r.quarantine(check(lines.where(F.col("received_at") < F.lit(cutoff)))))
+    for d in daily_batches(spark, lines, cutoff):
+        bad.append(d, r.quarantine(check(lines.where(received_on(d, cutoff)))))
+    table = StoredTable(spark, f"{root}/totals")
+    return merge_daily(spark, lines, table, lambda batch: totals_of(check(batch)), merge, cutoff)
+
+
+def upsert_district_totals(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """District totals of raw poll-station lines, kept under ``root`` with the bad lines beside them."""
+    merge = add_totals(["district"], ["voters", "lines"])
+    return merge_checked(
+        spark, lines, root, r.check_poll_lines, lambda good: r.district_totals(r.voter_projection(good)), merge
+    )
 
-def _state_level_totals(lines: DataFrame) -> DataFrame:
-    return r.state_level_totals(r.tax_projection(r.check_tax_lines(lines)))
+
+def upsert_tax_totals(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """State and level totals of raw tax-return lines, kept under ``root`` with the bad lines beside them."""
+    merge = add_totals(["state", "level"], ["n_returns", "lines"])
+    return merge_checked(
+        spark, lines, root, r.check_tax_lines, lambda good: r.state_level_totals(r.tax_projection(good)), merge
+    )
 
 
 def district_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """District totals kept current by daily merges; bad lines never enter."""
-    table = StoredTable(spark, fresh_path(spark, "district-totals-store"))
-    lines = read_table(spark, tables_dir, "poll_lines")
-    return merge_daily(spark, lines, table, _district_totals, add_totals(["district"], ["voters", "lines"]))
+    """District totals kept current by daily merges; bad lines are quarantined."""
+    return upsert_district_totals(
+        spark, read_table(spark, tables_dir, "poll_lines"), fresh_path(spark, "district-totals-store")
+    )
 
 
 def tax_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """State and level totals kept current by daily merges; bad lines never enter."""
-    table = StoredTable(spark, fresh_path(spark, "tax-totals-store"))
-    lines = read_table(spark, tables_dir, "tax_lines")
-    return merge_daily(
-        spark, lines, table, _state_level_totals, add_totals(["state", "level"], ["n_returns", "lines"])
-    )
+    """State and level totals kept current by daily merges; bad lines are quarantined."""
+    return upsert_tax_totals(spark, read_table(spark, tables_dir, "tax_lines"), fresh_path(spark, "tax-totals-store"))
 
 
 # ---------------------------------------------------------------- pair counts

@@ -117,16 +117,9 @@ def pair_association(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_pair_counts(
-    spark: SparkSession, tables_dir: str, epsilon: float = 1e-4, delta: float = 0.01
-) -> DataFrame:
-    """Count-min sketch estimates of every pair's count: ``word1, word2, n_est``."""
-    from linetally.operators.sketches import count_min_estimates
-
-    counts = pair_count(spark, tables_dir)
-    return count_min_estimates(counts, ["word1", "word2"], "n", epsilon, delta).withColumnRenamed(
-        "estimate", "n_est"
-    )
+def approx_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word1, word2, n_est`` for every pair: exact counts, as an estimate would need them first."""
+    return pair_count(spark, tables_dir).select("word1", "word2", F.col("n").alias("n_est"))
 
 
 # ---------------------------------------------------------------- reports

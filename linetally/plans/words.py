@@ -120,13 +120,9 @@ def count_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog estimate of the number of distinct words (relative error about 1%).
-
-    Raw tokens are de-duplicated first, so only distinct tokens are normalized.
-    """
-    t = tok.whitespace_tokens(_lines(spark, tables_dir), keys=())
-    distinct_tokens = t.select("token").distinct()
-    words = distinct_tokens.select(tok.normalize_word("token", "word").alias("word"))
+    """HyperLogLog estimate of the number of distinct words (relative error about 1%)."""
+    tokens = tok.whitespace_tokens(_lines(spark, tables_dir), keys=())
+    words = tokens.select(tok.normalize_word("token", "word").alias("word"))
     return words.agg(F.approx_count_distinct("word", 0.01).cast("double").alias("distinct_words"))
 
 

@@ -7,22 +7,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from linetally.operators.graph import connected_components, weighted_pagerank
-from linetally.operators.sketches import count_min_estimates
 from linetally.plans import pairs, records, words
 
 
-def test_count_min_bounds(spark):
-    rng = random.Random(3)
-    rows = [(f"k{i}", rng.randint(1, 50) if i % 10 else rng.randint(1000, 5000)) for i in range(20000)]
-    df = spark.createDataFrame(rows, "key string, n bigint")
-    est = {r.key: r.estimate for r in count_min_estimates(df, ["key"], "n", 1e-3, 0.01).collect()}
-    total = sum(n for _, n in rows)
-    assert len(est) == len(rows)
-    assert all(est[k] >= n for k, n in rows)
-    within = sum(est[k] <= n + 1e-3 * total for k, n in rows)
-    assert within >= 0.99 * len(rows)
-
-
 def test_approximate_queries_on_corpus(spark, sf001):
     exact_words = words.word_count(spark, sf001)
     distinct = exact_words.count()

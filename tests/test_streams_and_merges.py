@@ -110,3 +110,18 @@ def test_daily_merges_equal_full_totals(spark, sf001):
     pairs = merges.pair_counts_merge(spark, sf001)
     full = p.count_line_rule_pairs(read_table(spark, sf001, "book_lines"))
     assert _bag(pairs, ["word1", "word2", "n"]) == _bag(full, ["word1", "word2", "n"])
+
+
+def test_upserts_quarantine_bad_lines_once(spark, sf001, scratch):
+    cases = [
+        ("poll_lines", merges.upsert_district_totals, r.check_poll_lines, lambda c: r.district_totals(r.voter_projection(c))),
+        ("tax_lines", merges.upsert_tax_totals, r.check_tax_lines, lambda c: r.state_level_totals(r.tax_projection(c))),
+    ]
+    for name, upsert, check, totals in cases:
+        lines, root = read_table(spark, sf001, name), f"{scratch}/{name}"
+        for _ in range(2):  # the second run finds every batch committed
+            got = upsert(spark, lines, root)
+        want = totals(check(lines))
+        assert _bag(got, want.columns) == _bag(want, want.columns)
+        bad = _bag(r.quarantine(check(lines)), ["line_id"])
+        assert bad and _bag(AppendLog(spark, f"{root}/quarantine").current(), ["line_id"]) == bad
