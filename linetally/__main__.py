@@ -1,9 +1,11 @@
 """Command line: run one report from input paths to an output folder.
 
-    python -m linetally pair|pair-spec|pair-linked|word-spec|voter|voter-median|voter-quarantine|tax|tax-quarantine OUT IN [IN ...]
+    python -m linetally REPORT OUT IN [IN ...]
 
 Inputs are Parquet tables of raw lines (``book_lines``, ``poll_lines`` or
-``tax_lines`` layout). The output folder must not exist.
+``tax_lines`` layout); reports whose name ends in ``-files`` read plain text or CSV
+files instead. The output folder must not exist. The session needs
+``spark.checkpoint.dir``, a folder shared by all executors.
 """
 
 from __future__ import annotations
@@ -13,8 +15,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from linetally.plans import reports
-from linetally.plans.pairs import pair_report_job
+from linetally.plans.pairs import pair_report_from_files, pair_report_job
 from linetally.plans.words import word_report_job
+from linetally.sources.text import read_as_table
 
 JOBS = {
     "word": lambda s, i, o: word_report_job(s, i, o, "word"),
@@ -28,6 +31,10 @@ JOBS = {
     "voter-restartable": reports.voter_report_restartable_job,
     "tax": reports.tax_report_job,
     "tax-quarantine": reports.tax_report_quarantine_job,
+    "word-files": lambda s, i, o: word_report_job(s, i, o, read=read_as_table),
+    "pair-files": pair_report_from_files,
+    "voter-files": lambda s, i, o: reports.voter_report_job(s, i, o, read=read_as_table),
+    "tax-files": lambda s, i, o: reports.tax_report_job(s, i, o, read=read_as_table),
 }
 
 

@@ -3,7 +3,7 @@
 Both algorithms keep one row per node and one per edge, and every iteration
 is a join of the edges with the current node values followed by an
 aggregation by node. The result is written to the shared checkpoint
-folder each iteration, so the plan does not grow and a lost executor does not
+folder every one or few iterations, so the plan does not grow and a lost executor does not
 restart the loop.
 """
 
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from linetally.storage import store
 
+#: Steps of the random walk between two stored tables; each adds one join to the plan.
+STEPS_AT_ONCE = 8
+
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """``node, root``: the smallest node reachable from each node of ``edges`` (``src, dst``), itself left out.
@@ -73,21 +76,30 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     Every node must have an out-edge. Ranks add up to 1 and solve
     rank(v) = (1 - d)/N + d * sum_u rank(u) * w(u, v) / sum_x w(u, x).
     The walk starts from the weighted-degree distribution, the answer without
-    restarts on a symmetric graph, and ends when the ranks of one step differ
-    from the last by less than ``tol`` in all. Each step is one stored table, so
-    plans stay short; edges are not tied to their source, so Spark can split
-    those of a very common word.
+    restarts on a symmetric graph, and ends when the ranks of two stored tables,
+    ``STEPS_AT_ONCE`` steps apart, differ by less than ``tol`` in all. Edges are
+    not tied to their source, so Spark can split those of a very common word.
     """
     out_w = store(edges.groupBy("src").agg(F.sum("w").alias("out")), "out-weights")
-    probs = store(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")), "steps")
     n, total = out_w.agg(F.count(F.lit(1)), F.sum("out").cast("double")).first()
+    # An edge of no weight to itself keeps a node that nothing leads to.
+    probs = store(
+        edges.join(out_w, "src")
+        .select("src", "dst", (F.col("w") / F.col("out")).cast("double").alias("p"))
+        .unionByName(out_w.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("p"))),
+        "steps",
+    )
     ranks = out_w.select(F.col("src").alias("node"), (F.col("out") / F.lit(total)).alias("rank"))
     change = tol
-    while change >= tol:
-        flow = probs.join(ranks, F.col("src") == F.col("node")).groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("flow"))
-        rank = F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))
-        moved = ranks.join(flow, F.col("node") == F.col("dst"), "left")
-        stepped = store(moved.select("node", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("change")), "ranks")
-        change = stepped.agg(F.sum("change")).first()[0] or 0.0
-        ranks = stepped.select("node", "rank")
+    while n and change >= tol:
+        before = ranks.select("node", F.col("rank").alias("old"))
+        for _ in range(STEPS_AT_ONCE):
+            flow = F.sum(F.col("rank") * F.col("p"))
+            ranks = (
+                probs.join(ranks, F.col("src") == F.col("node"))
+                .groupBy(F.col("dst").alias("node"))
+                .agg((F.lit((1.0 - damping) / n) + F.lit(damping) * flow).alias("rank"))
+            )
+        ranks = store(ranks, "ranks")
+        change = ranks.join(before, "node").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
     return ranks

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linetally.operators import tokens as tok
 from linetally.operators import words as w
 from linetally.sinks.text import tab_line, write_single_file, write_table
-from linetally.sources.tables import read_table
+from linetally.sources.tables import Reader, read_parquet, read_table
 from linetally.sources.text import read_lines
 from linetally.storage import fresh_path, materialize
 
@@ -164,14 +164,16 @@ def write_word_report(ranked: DataFrame, out_path: str) -> None:
     write_single_file(ranked.select("pos", tab_line("n", "word").alias("line")), out_path, ["pos"])
 
 
-def word_report_job(spark: SparkSession, in_paths: list[str], out_path: str, mode: str = "word") -> DataFrame:
+def word_report_job(
+    spark: SparkSession, in_paths: list[str], out_path: str, mode: str = "word", read: Reader = read_parquet
+) -> DataFrame:
     """Rank the words of one or more ``book_lines`` inputs and write the one-file report.
 
     Returns the ranked table ``word, n, pos``.
     """
-    from linetally.sources.tables import BOOK_LINES, read_parquet
+    from linetally.sources.tables import BOOK_LINES
 
-    lines = read_parquet(spark, in_paths, BOOK_LINES)
+    lines = read(spark, in_paths, BOOK_LINES)
     ranked = materialize(w.rank_words(w.corpus_word_counts(lines, mode)))
     write_word_report(ranked, out_path)
     return ranked.select("word", "n", "pos")

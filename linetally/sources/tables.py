@@ -6,7 +6,7 @@ and a column the plan does not use is pruned from the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -88,3 +88,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_parquet(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """Read one or several Parquet paths as one table (a bag: nothing is de-duplicated)."""
     return spark.read.schema(schema).parquet(*([paths] if isinstance(paths, str) else paths))
+
+
+#: How a report reads its input paths, given the columns it expects: ``read_parquet`` or ``read_as_table``.
+Reader = Callable[[SparkSession, Sequence[str], T.StructType], DataFrame]

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linetally.functions.text import TOKEN_SPLIT
 
@@ -50,6 +51,14 @@ def read_bag_of_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     return spark.read.text(list(paths)).select(F.col("value").alias("line"))
 
 
+def read_as_table(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Raw files in the layout of a table of lines: ``line`` and ``file_name`` are filled, all else is null."""
+    known = {"line": F.col("value"), "file_name": F.col("_metadata.file_path")}
+    return spark.read.text(list(paths)).select(
+        *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+
+
 def read_key_values(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """A written key-and-count report read back as ``key, value``.
 
