@@ -1,8 +1,8 @@
 """Personal data replaced by pseudonyms of the same format, equal values by equal ones.
 
 Numbers are replaced only when they are valid: payment cards and IBANs by their
-check digits, network addresses by their range, phone and social security numbers
-by their numbering plan, dates by the calendar. A Feistel network keyed with a
+check digits, network addresses by their range, social security numbers by their
+numbering plan, dates by the calendar. Phone numbers are known by their form alone. A Feistel network keyed with a
 secret permutes the values of one format; a result that is not valid goes through
 it again until one is. So the permutation stays inside the format, no two values
 share a pseudonym, and whoever holds the key can undo it. Punctuation and letter
@@ -28,6 +28,15 @@ from linetally.llm.wordarrays import slices
 
 _ROUNDS = 8
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+#: How many digits follow a country code, so that amounts and numbers further on are not taken for phone numbers.
+_PHONE_DIGITS = {
+    "10": "[17]",
+    "7,8": "4[57]|53|65",
+    "7,9": "27|3[12346]|4[018]|5[16]|6[16]|9[34]",
+    "7,10": "20|30|4[46]|5[278]|6[034]|8[124]|9[01258]",
+    "7,11": "39|4[39]|5[45]|62|86",
+    "6,10": r"(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])\d",
+}
 _FOUND = re.compile(
     r"""(?<![\w.+-])(?:
       (?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})
@@ -35,10 +44,14 @@ _FOUND = re.compile(
     | (?P<ssn>\d{3}-\d\d-\d{4})
     | (?P<iban>[A-Z]{2}\d\d(?:\x20?[0-9]{4}){2,7}(?:\x20?[0-9]{1,3})?)
     | (?P<card>\d(?:[\x20-]?\d){12,18})
-    | (?P<phone>(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{3}\)\x20?|\d{3}[\x20.-])\d{3}[\x20.-]\d{4}|\+\d{8,15})
+    | (?P<phone>(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{3}\)\x20?|\d{3}[\x20.-])\d{3}[\x20.-]\d{4}
+        |\+[1-9]\d{7,14}|\+(?:"""
+    + "|".join(rf"(?:{codes})(?:\x20?\(0\))?(?:[\x20./-]?\(?\d\)?){{{size}}}" for size, codes in _PHONE_DIGITS.items())
+    + r"""))
     )(?![\w-]|\.\d)""",
     re.ASCII | re.VERBOSE,
 )
+_COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _MAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _MAIL_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LONGEST_MAIL_NAME = 64
@@ -135,15 +148,17 @@ def _card(text: str, key: bytes, back: bool) -> str | None:
     return _refilled(text, body + str(_luhn(body)))
 
 
-def _phone(text: str, key: bytes, back: bool) -> str | None:
-    digits = re.sub(r"\D", "", text)
-    kept = max(0, len(digits) - 10) if "+" in text and len(digits) > 10 else 0
-    own = digits[kept:]
-
-    def valid(d: str) -> bool:
-        return d[0] not in "01"
-
-    return _refilled(text, digits[:kept] + _walk(own, valid, key, "phone" + digits[:kept], back)) if valid(own) else None
+def _phone(text: str, key: bytes, back: bool) -> str:
+    # A zero in parentheses is dialled only inside the country and is no part of the number.
+    head, zero, tail = text.rpartition("(0)")
+    digits = re.sub(r"\D", "", head + tail)
+    country = _COUNTRY.match(digits)[0] if text[0] == "+" else ""
+    own = digits[len(country) :]
+    # A leading 0 or 1 means something else than other digits in most countries, so it stays one of the two.
+    low = own[0] in "01"
+    new = country + _walk(own, lambda d: (d[0] in "01") == low, key, "phone" + country, back)
+    kept = sum(c.isdigit() for c in head)
+    return _refilled(head, new[:kept]) + zero + _refilled(tail, new[kept:])
 
 
 def _mail_name(text: str, key: bytes, back: bool) -> str:

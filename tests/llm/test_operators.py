@@ -151,6 +151,19 @@ def test_pseudonyms_keep_format_and_can_be_undone():
     assert sorted(pseudonyms.permuted(i, 777, key, "x") for i in range(777)) == list(range(777))
 
 
+def test_phone_numbers_of_every_country_get_pseudonyms():
+    # Made-up numbers.
+    numbers = ["+31612345678", "+41791234567", "+61412345678", "+441632960961", "+1 (017) 555-7713", "(017) 555-7713"]
+    numbers += ["+33 6 12 34 56 78", "+44 (0)20 7946 0958", "+49 30/1234567", "+353 1 234 5678"]
+    for number in numbers:
+        new, found = pseudonyms.pseudonymized(f"call {number}, please", b"made-up key")
+        assert found == [(5, 5 + len(number), "phone")] and number not in new
+        assert new[5:8] == number[:3] or number[0] == "(" or number.startswith("+1")
+        assert pseudonyms.pseudonymized(new, b"made-up key", back=True)[0] == f"call {number}, please"
+    assert pseudonyms.pseudonymized("+33 6 12 34 56 78 24 hours", b"made-up key")[1] == [(0, 17, "phone")]
+    assert pseudonyms.pseudonymized("+10 000 000 and +20 000 000", b"made-up key")[1] == []
+
+
 def test_benchmark_items_are_found_inside_texts(spark):
     rng = random.Random(8)
     items = [words(rng, n) for n in (16, 40, 59)]
