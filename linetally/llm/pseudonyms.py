@@ -5,7 +5,7 @@ check digits, network addresses by their range, social security numbers by their
 numbering plan, dates by the calendar. Phone numbers are known by their form alone. A Feistel network keyed with a
 secret permutes the values of one format; a result that is not valid goes through
 it again until one is. So the permutation stays inside the format, no two values
-share a pseudonym, and whoever holds the key can undo it. Punctuation and letter
+share a pseudonym, and whoever holds the key and the places can undo it. Punctuation and letter
 case stay, and so do country codes and the domains of mail addresses.
 
 Null texts stay null and empty ones empty. The key decides the result alone, not
@@ -15,7 +15,7 @@ the row, so repeated rows stay equal.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
@@ -37,20 +37,28 @@ _PHONE_DIGITS = {
     "7,11": "39|4[39]|5[45]|62|86",
     "6,10": r"(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])\d",
 }
+_PHONE = r"""(?P<phone>(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{3}\)\x20?|\d{3}[\x20.-])\d{3}[\x20.-]\d{4}|\+[1-9]\d{7,14}|\+(?:%s))""" % "|".join(
+    rf"(?:{codes})(?:\x20?\(0\))?(?:[\x20./-]?\(?\d\)?){{{size}}}" for size, codes in _PHONE_DIGITS.items()
+)
+_CARD = r"\d(?:[\x20-]?\d){12,18}"
+_BEFORE, _AFTER = r"(?<![\w.+-])", r"(?![\w-]|\.\d)"
 _FOUND = re.compile(
-    r"""(?<![\w.+-])(?:
+    _BEFORE
+    + r"""(?:(?:
       (?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})
     | (?P<ip>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})
     | (?P<ssn>\d{3}-\d\d-\d{4})
     | (?P<iban>[A-Z]{2}\d\d(?:\x20?[0-9]{4}){2,7}(?:\x20?[0-9]{1,3})?)
-    | (?P<card>\d(?:[\x20-]?\d){12,18})
-    | (?P<phone>(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{3}\)\x20?|\d{3}[\x20.-])\d{3}[\x20.-]\d{4}
-        |\+[1-9]\d{7,14}|\+(?:"""
-    + "|".join(rf"(?:{codes})(?:\x20?\(0\))?(?:[\x20./-]?\(?\d\)?){{{size}}}" for size, codes in _PHONE_DIGITS.items())
-    + r"""))
-    )(?![\w-]|\.\d)""",
+    )"""
+    + rf"{_AFTER} | (?P<card>{_CARD})(?!\w|\.\d) | {_PHONE}{_AFTER})",
     re.ASCII | re.VERBOSE,
 )
+_CARD_ALONE = re.compile(_CARD + _AFTER, re.ASCII)
+_PHONE_ONLY = re.compile(_BEFORE + _PHONE + _AFTER, re.ASCII | re.VERBOSE)
+_GROUPS = re.compile(r"\d+(?:[\x20-]\d+)*(?!\w|\.\d)", re.ASCII)
+_GROUP = re.compile(r"[^\x20-]+[\x20-]?")
+_YEAR = re.compile(r"(?:19|20)\d\d(?!\d)", re.ASCII)
+_LONGEST_CARD = 19
 _COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _MAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _MAIL_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -191,26 +199,83 @@ def _pseudonym(kind: str, text: str, key: bytes, back: bool) -> str | None:
     return _mail_name(text, key, back) if kind == "mail" else _RULES[kind](text, key, back)
 
 
-def pseudonymized(text: str, key: bytes, back: bool = False) -> tuple[str, list[tuple[int, int, str]]]:
-    """``text`` with pseudonyms, and start, end and kind of each in the new text. ``back`` restores the values."""
-    spots, at = [], text.find("@")
+def _card_among(text: str, start: int, end: int, stop: int, key: bytes, back: bool) -> tuple[int, int] | None:
+    """The place of a card in the row of numbers at ``start``, of which those before ``end`` may begin it.
+
+    Next to other numbers, only the last group of a card may have fewer than four digits, and a year begins
+    none; otherwise one in ten rows of small numbers would pass for a card.
+    """
+    # Digits and blanks of one card are fewer than twice its digits.
+    run = _GROUPS.match(text, start, min(stop, end + 2 * _LONGEST_CARD))
+    groups = [(start + g.start(), start + g.end()) for g in re.finditer(r"\d+", run[0])] if run else []
+    # Most cards begin with 2 to 6; a number before them is less likely one.
+    for first in sorted(range(len(groups)), key=lambda i: text[groups[i][0]] not in "23456"):
+        low, size, ends = groups[first][0], 0, []
+        if low >= end or _YEAR.match(text, low):
+            continue
+        for a, b in groups[first:]:
+            size += b - a
+            if size > _LONGEST_CARD:
+                break
+            if size >= 13:
+                ends.append(b)
+            if b - a < 4:
+                break
+        for high in reversed(ends):
+            if _pseudonym("card", text[low:high], key, back):
+                return low, high
+    alone = _CARD_ALONE.match(text, start, stop)
+    return alone.span() if alone and _pseudonym("card", alone[0], key, back) else None
+
+
+def _numbers(text: str, at: int, stop: int, key: bytes, back: bool) -> Iterator[tuple[int, int, str]]:
+    """Start, end and kind of every valid number from ``at`` to ``stop``."""
+    searched = at  # no card begins before
+    while m := _FOUND.search(text, at, stop):
+        (start, end), kind = m.span(), m.lastgroup
+        if kind == "card":
+            place = None
+            if start >= searched:
+                place, searched = _card_among(text, start, end, stop, key, back), end
+            if place:
+                yield from _numbers(text, start, place[0], key, back)
+            elif phone := _PHONE_ONLY.match(text, start, stop):
+                place, kind = phone.span(), "phone"
+        else:
+            place = (start, end) if _pseudonym(kind, text[start:end], key, back) else None
+        if place:
+            yield *place, kind
+            at = place[1]
+        else:
+            # Another number may begin inside, at the next group.
+            at = _GROUP.match(text, start, end).end()
+
+
+def _places(text: str, key: bytes, back: bool) -> Iterator[tuple[int, int, str]]:
+    """Start, end and kind of all personal data in ``text``, in order."""
+    done, at = 0, text.find("@")
     while at >= 0:
         # Any text may come before the sign; a name has a longest length.
-        name = _MAIL_NAME.search(text[max(0, at - _LONGEST_MAIL_NAME) : at])
+        name = _MAIL_NAME.search(text[max(done, at - _LONGEST_MAIL_NAME) : at])
         if name and _MAIL_DOMAIN.match(text, at + 1):
-            spots.append((at - len(name[0]), at, "mail"))
+            yield from _numbers(text, done, at - len(name[0]), key, back)
+            yield at - len(name[0]), at, "mail"
+            done = at
         at = text.find("@", at + 1)
-    mails = list(spots)
-    spots += [
-        (m.start(), m.end(), m.lastgroup)
-        for m in _FOUND.finditer(text)
-        if not mails or not any(a < m.end() and m.start() < b for a, b, _ in mails)
-    ]
+    yield from _numbers(text, done, len(text), key, back)
+
+
+def pseudonymized(
+    text: str, key: bytes, back: bool = False, places: Iterable[tuple[int, int, str]] | None = None
+) -> tuple[str, list[tuple[int, int, str]]]:
+    """``text`` with pseudonyms, and start, end and kind of each in the new text.
+
+    ``back`` restores the values. It needs the ``places`` of the pseudonyms where numbers stand side by side,
+    as another part of these may pass for a number by chance; without them they are searched for.
+    """
     out, found, before, length = [], [], 0, 0
-    for start, end, kind in sorted(spots):
+    for start, end, kind in _places(text, key, back) if places is None else places:
         new = _pseudonym(kind, text[start:end], key, back)
-        if new is None:
-            continue
         out += [text[before:start], new]
         length += start - before
         found.append((length, length + len(new), kind))
@@ -219,18 +284,24 @@ def pseudonymized(text: str, key: bytes, back: bool = False) -> tuple[str, list[
 
 
 def pseudonymize(documents: DataFrame, key: bytes, text: str = "text", back: bool = False) -> DataFrame:
-    """``documents`` with pseudonyms in ``text``, and ``pseudonyms``, an array of ``start, end, kind``."""
+    """``documents`` with pseudonyms in ``text``, and ``pseudonyms``, an array of ``start, end, kind``.
+
+    ``back`` restores the values at the places that ``pseudonyms`` names, if ``documents`` has that column.
+    """
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
-    place = documents.columns.index(text)
+    names = [c for c in documents.columns if c != "pseudonyms"]
+    known = back and "pseudonyms" in documents.columns
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text):
-                done = [pseudonymized(t, key, back) if t else (t, []) for t in part.column(text).to_pylist()]
-                columns = list(part.columns)
-                columns[place] = pa.array([t for t, _ in done], pa.string())
+                texts = part.column(text).to_pylist()
+                places = [p and [tuple(x.values()) for x in p] for p in part.column("pseudonyms").to_pylist()] if known else [None] * len(texts)
+                done = [pseudonymized(t, key, back, p) if t else (t, []) for t, p in zip(texts, places)]
+                new = pa.array([t for t, _ in done], pa.string())
                 found = [[dict(zip(("start", "end", "kind"), s)) for s in f] for _, f in done]
-                yield pa.record_batch([*columns, pa.array(found, spans)], [*part.schema.names, "pseudonyms"])
+                columns = [new if c == text else part.column(c) for c in names]
+                yield pa.record_batch([*columns, pa.array(found, spans)], [*names, "pseudonyms"])
 
     found = F.lit(None).cast("array<struct<start:int,end:int,kind:string>>")
-    return documents.mapInArrow(work, documents.withColumn("pseudonyms", found).schema)
+    return documents.mapInArrow(work, documents.select(*names, found.alias("pseudonyms")).schema)

@@ -164,6 +164,22 @@ def test_phone_numbers_of_every_country_get_pseudonyms():
     assert pseudonyms.pseudonymized("+10 000 000 and +20 000 000", b"made-up key")[1] == []
 
 
+def test_cards_next_to_other_numbers_get_pseudonyms(spark):
+    # The card is a well-known test number, the rest is made up.
+    card, key = "4111 1111 1111 1111", b"made-up key"
+    alone = pseudonyms.pseudonymized(card, key)[0]
+    texts = [f"{card} 12/27", f"{card} 124", f"12 {card}", f"2024 {card}", f"123456 {card}", f"77-{card.replace(' ', '-')}-12"]
+    for text in texts:
+        assert pseudonyms.pseudonymized(text, key)[0].replace("-", " ") == text.replace("-", " ").replace(card, alone)
+    assert len(pseudonyms.pseudonymized(f"988 555 2485 {card} 988-555-2485 1234", key)[1]) == 3
+    series = "1990 1991 1992 1993 1994 1995 1996, 12 34 56 78 90 12 34 56 78 91 12 34"
+    assert pseudonyms.pseudonymized(series, key) == (series, [])
+    rows = spark.createDataFrame([(i, f"{i} {card} {i} a{i}@mail.example") for i in range(200)] + [(None, None)], "n long, text string")
+    hidden = pseudonyms.pseudonymize(rows, key)
+    assert hidden.where("text like '%4111 1111 1111 1111%'").count() == 0
+    assert sorted(map(str, pseudonyms.pseudonymize(hidden, key, back=True).drop("pseudonyms").collect())) == sorted(map(str, rows.collect()))
+
+
 def test_benchmark_items_are_found_inside_texts(spark):
     rng = random.Random(8)
     items = [words(rng, n) for n in (16, 40, 59)]
