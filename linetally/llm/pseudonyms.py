@@ -48,7 +48,7 @@ _FOUND = re.compile(
       (?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})
     | (?P<ip>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})
     | (?P<ssn>\d{3}-\d\d-\d{4})
-    | (?P<iban>[A-Z]{2}\d\d(?:\x20?[0-9]{4}){2,7}(?:\x20?[0-9]{1,3})?)
+    | (?P<iban>[A-Z]{2}\d\d(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)
     )"""
     + rf"{_AFTER} | (?P<card>{_CARD})(?!\w|\.\d) | {_PHONE}{_AFTER})",
     re.ASCII | re.VERBOSE,
@@ -58,7 +58,7 @@ _PHONE_ONLY = re.compile(_BEFORE + _PHONE + _AFTER, re.ASCII | re.VERBOSE)
 _GROUPS = re.compile(r"\d+(?:[\x20-]\d+)*(?!\w|\.\d)", re.ASCII)
 _GROUP = re.compile(r"[^\x20-]+[\x20-]?")
 _YEAR = re.compile(r"(?:19|20)\d\d(?!\d)", re.ASCII)
-_LONGEST_CARD = 19
+_LONGEST_CARD, _SHORTEST_IBAN = 19, 15
 _COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _MAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _MAIL_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -144,8 +144,10 @@ def _iban(text: str, key: bytes, back: bool) -> str | None:
     country, check, account = plain[:2], plain[2:4], plain[4:]
     if check != _iban_check(country, account):
         return None
-    new = _walk(account, lambda d: True, key, "iban" + country, back)
-    return country + _refilled(text[2:], _iban_check(country, new) + new)
+    kind = "iban" + country
+    new = _walk(account, lambda d: True, key, kind, back) if account.isdigit() else _name(account, key, kind, back)
+    left = iter(_iban_check(country, new) + new)
+    return country + "".join(c if c == " " else next(left) for c in text[2:])
 
 
 def _card(text: str, key: bytes, back: bool) -> str | None:
@@ -169,7 +171,7 @@ def _phone(text: str, key: bytes, back: bool) -> str:
     return _refilled(head, new[:kept]) + zero + _refilled(tail, new[kept:])
 
 
-def _mail_name(text: str, key: bytes, back: bool) -> str:
+def _name(text: str, key: bytes, kind: str, back: bool) -> str:
     """Letters become letters and digits digits, each sort permuted as one number."""
     letters, digits = re.sub("[^A-Za-z]", "", text).lower(), re.sub("[^0-9]", "", text)
     number = 0
@@ -178,7 +180,7 @@ def _mail_name(text: str, key: bytes, back: bool) -> str:
     # Both sorts are one number, so that short names have many pseudonyms.
     size = 26 ** len(letters) * 10 ** len(digits)
     shape = re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", text)))
-    number = permuted(number * 10 ** len(digits) + int(digits or 0), size, key, "mail" + shape, back) if size > 1 else 0
+    number = permuted(number * 10 ** len(digits) + int(digits or 0), size, key, kind + shape, back) if size > 1 else 0
     number, rest = divmod(number, 10 ** len(digits))
     new_digits, new_letters = iter(str(rest).zfill(len(digits))), []
     for _ in letters:
@@ -196,7 +198,7 @@ _RULES = {"date": _date, "ip": _ip, "ssn": _ssn, "iban": _iban, "card": _card, "
 
 @lru_cache(1 << 16)
 def _pseudonym(kind: str, text: str, key: bytes, back: bool) -> str | None:
-    return _mail_name(text, key, back) if kind == "mail" else _RULES[kind](text, key, back)
+    return _name(text, key, kind, back) if kind == "mail" else _RULES[kind](text, key, back)
 
 
 def _card_among(text: str, start: int, end: int, stop: int, key: bytes, back: bool) -> tuple[int, int] | None:
@@ -242,7 +244,10 @@ def _numbers(text: str, at: int, stop: int, key: bytes, back: bool) -> Iterator[
             elif phone := _PHONE_ONLY.match(text, start, stop):
                 place, kind = phone.span(), "phone"
         else:
-            place = (start, end) if _pseudonym(kind, text[start:end], key, back) else None
+            # Words in capitals or numbers may follow an account.
+            ends = [end, *(start + i for i in range(end - start - 1, _SHORTEST_IBAN - 1, -1) if text[start + i] == " ")]
+            ends = ends if kind == "iban" else [end]
+            place = next(((start, e) for e in ends if _pseudonym(kind, text[start:e], key, back)), None)
         if place:
             yield *place, kind
             at = place[1]

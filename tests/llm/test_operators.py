@@ -180,6 +180,18 @@ def test_cards_next_to_other_numbers_get_pseudonyms(spark):
     assert sorted(map(str, pseudonyms.pseudonymize(hidden, key, back=True).drop("pseudonyms").collect())) == sorted(map(str, rows.collect()))
 
 
+def test_accounts_with_letters_get_pseudonyms():
+    # Published sample accounts, not real ones.
+    accounts = ["GB82 WEST 1234 5698 7654 32", "NL91ABNA0417164300", "IE29 AIBK 9311 5212 3456 78", "BE68 5390 0754 7034"]
+    accounts += ["IT60 X054 2811 1010 0000 0123 456", "FR14 2004 1010 0505 0001 3M02 606"]
+    for account in accounts:
+        text = f"pay {account} TODAY"
+        new, found = pseudonyms.pseudonymized(text, b"made-up key")
+        assert found == [(4, 4 + len(account), "iban")] and account not in new and new[4:6] == account[:2]
+        shapes = [re.sub("[A-Z]", "A", re.sub("[0-9]", "0", t)) for t in (text, new)]
+        assert shapes[0] == shapes[1] and pseudonyms.pseudonymized(new, b"made-up key", back=True)[0] == text
+
+
 def test_benchmark_items_are_found_inside_texts(spark):
     rng = random.Random(8)
     items = [words(rng, n) for n in (16, 40, 59)]
