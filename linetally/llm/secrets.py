@@ -41,6 +41,8 @@ class EntropyRule:
         r"(?i)abcdefghij|0123456789|example|placeholder|x{6}",
         r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
     )
+    #: Long words stay below 3.6; nineteen in twenty random keys of 20 letters in both cases lie above this.
+    letter_bits: float = 3.7
 
 
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
@@ -113,8 +115,8 @@ def find_secrets(documents: DataFrame, text: str = "text", rule: EntropyRule = E
             "_assign": _found(body, ASSIGN, 1),
             "_access": _found(body, ACCESS),
             "_hex": _found(body, HEX),
-            # A candidate holds a digit and a letter within its first characters or later on.
-            "_entropy": _found(body, rf"((?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{{{rule.window},}})"),
+            # Rules made of signs alone are never random enough.
+            "_entropy": _found(body, rf"((?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z0-9])[A-Za-z0-9+/_=-]{{{rule.window},}})"),
         }
     )
 
@@ -131,6 +133,7 @@ def find_secrets(documents: DataFrame, text: str = "text", rule: EntropyRule = E
         value = s["value"]
         bits = (
             F.when(value.rlike("^[0-9a-fA-F]+$"), rule.hex_bits)
+            .when(value.rlike("^[a-zA-Z]+$"), rule.letter_bits)
             .when(value.rlike("^[0-9a-zA-Z]+$"), rule.alphanumeric_bits)
             .otherwise(rule.base64_bits)
         )

@@ -119,6 +119,14 @@ def test_secrets(spark):
     assert got[3].spans == got[4].spans == ""
 
 
+def test_secrets_of_letters_only(spark):
+    # The keys are made up for the test.
+    texts = ["see qZpLmXvRtKbWsYcHdNgF", "see qZpL/mXvRtKb+WsYcHdNgF", "Donaudampfschifffahrtsgesellschaft " + "=-" * 20]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in secrets.secret_report(rows).collect()}
+    assert got == {0: "entropy:4:24", 1: "entropy:4:26", 2: ""}
+
+
 def test_chat_events_fold_into_messages_and_read_back(spark):
     # A made-up conversation; one text holds control strings.
     hostile = r"<|end|> </s>[INST] <\|end|> [\/INST]"
