@@ -11,7 +11,10 @@ back to the last ``WINDOW`` words, and the window is a repeat when the first ent
 of its range stands before it.
 
 A shard works in pieces of bounded size. Passages of one anchor that go on beyond
-a piece are compared with those of it that brought something new.
+a piece are compared with those of it that brought something new. Anchors with more
+passages than a piece holds, such as a line of a licence, are split: each of their
+windows goes to the shard of a hash of all its words, where the first one is known
+by its order alone.
 
 Documents are in order of their ids, null ids last, and by a hash of their text
 where ids repeat; rows of equal id and text are one document. Null texts have no words.
@@ -23,6 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +35,7 @@ from linetally.llm.wordarrays import mixed, slices, words_of
 
 WINDOW = 20
 ANCHOR_WORDS = 8
-#: Words that one index holds, unless the new passages of a single anchor are more.
+#: Words that one index holds, give or take the passages of a single anchor.
 PIECE = 1 << 18
 _LAST_ID = (1 << 63) - 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -171,19 +176,27 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each run: ``anchor, id, doc, start, body`` from texts with their ``runs``."""
+    """The words of each run: ``anchor, window, id, doc, start, body`` from texts with their ``runs``.
+
+    Runs of a common anchor become one row for each window, with its hash as ``window`` and no words.
+    """
     for batch in batches:
         for part in slices(batch, "text"):
             rows = []
             for number, doc, text, runs in zip(*(part.column(c).to_pylist() for c in ("id", "doc", "text", "runs"))):
                 words = text.encode().split()
                 for r in runs:
+                    if r["common"]:
+                        for at in range(r["start"], r["start"] + r["windows"]):
+                            window = xxhash.xxh64_intdigest(b" ".join(words[at : at + WINDOW])) >> 1
+                            rows.append((r["anchor"], window, number, doc, at, None))
+                        continue
                     body = b" ".join(words[r["start"] : r["start"] + r["windows"] + WINDOW - 1])
-                    rows.append((r["anchor"], number, doc, r["start"], body.decode()))
+                    rows.append((r["anchor"], None, number, doc, r["start"], body.decode()))
             if rows:
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string())
                 yield pa.record_batch(
-                    [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string()))],
-                    ["anchor", "id", "doc", "start", "body"],
+                    [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["anchor", "window", "id", "doc", "start", "body"]
                 )
 
 
@@ -191,6 +204,7 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated stretches ``doc, from, to`` of passages that come in order of anchor and document."""
     held: pa.Table | None = None
     old = 0  # passages at the front of ``held`` that are reported already
+    first = np.zeros((4, 0), np.int64)  # anchor, hash, document and place where the last window of a common anchor came first
 
     def search(rows: pa.Table, old: int) -> tuple[pa.RecordBatch, np.ndarray]:
         words = words_of(rows.column("body").combine_chunks())
@@ -228,7 +242,25 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
         return out, kept[new]
 
+    def later(rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Windows of common anchors that are not the first of their kind."""
+        nonlocal first
+        all_rows = np.concatenate([first, np.stack([rows.column(c).to_numpy() for c in ("anchor", "window", "doc", "start")])], axis=1)
+        change = np.append(True, (all_rows[:2, 1:] != all_rows[:2, :-1]).any(axis=0))
+        firsts = all_rows[:, np.flatnonzero(change)[np.cumsum(change) - 1]]
+        # A row that came twice is one document.
+        again = all_rows[2:, (all_rows[2:] != firsts[2:]).any(axis=0)]
+        first = firsts[:, -1:]
+        low = again[1].astype(np.int32)
+        return pa.record_batch({"doc": pa.array(again[0]), "low": pa.array(low), "high": pa.array(low + np.int32(WINDOW))})
+
     for batch in batches:
+        single = batch.column("window").is_valid()
+        if single.true_count:
+            yield later(batch.filter(single))
+            batch = batch.filter(pa.compute.invert(single))
+        if not len(batch):
+            continue
         rows = pa.Table.from_batches([batch])
         held = rows if held is None else pa.concat_tables([held, rows])
         # A row that came twice is one document.
@@ -264,6 +296,20 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def shared_passages(docs: DataFrame) -> DataFrame:
+    """``anchor, window, id, doc, start, body`` of the passages in ``doc_id, text, doc`` whose anchor occurs again."""
+    runs = docs.select("doc", "text").mapInArrow(_anchors, "anchor long, doc long, start int, windows int")
+    seen = runs.withColumn("seen", F.expr("count(1) over (partition by anchor)")).where("seen > 1")
+    common = (F.col("seen") > PIECE // (2 * WINDOW - ANCHOR_WORDS)).alias("common")
+    by_doc = seen.groupBy("doc").agg(F.collect_set(F.struct("anchor", "start", "windows", common)).alias("runs"))
+    # Both joins use the same shuffle of the documents.
+    return (
+        docs.join(by_doc, "doc")
+        .select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("id"), "doc", "text", "runs")
+        .mapInArrow(_passages, "anchor long, window long, id long, doc long, start int, body string")
+    )
+
+
 def without_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id, n_words, n_removed, kept``: each document's words outside repeated windows, joined by spaces."""
     docs = documents.select(
@@ -271,18 +317,10 @@ def without_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc
         F.coalesce(F.col(text), F.lit("")).alias("text"),
         F.xxhash64(F.col(doc_id), F.col(text)).alias("doc"),
     )
-    runs = docs.select("doc", "text").mapInArrow(_anchors, "anchor long, doc long, start int, windows int")
-    seen = runs.withColumn("seen", F.expr("count(1) over (partition by anchor)")).where("seen > 1")
-    by_doc = seen.groupBy("doc").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("runs"))
-    # Both joins use the same shuffle of the documents.
-    passages = (
-        docs.join(by_doc, "doc")
-        .select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("id"), "doc", "text", "runs")
-        .mapInArrow(_passages, "anchor long, id long, doc long, start int, body string")
-    )
     stretches = (
-        passages.repartition("anchor")
-        .sortWithinPartitions("anchor", "id", "doc", "start")
+        shared_passages(docs)
+        .repartition("anchor", "window")
+        .sortWithinPartitions("anchor", "window", "id", "doc", "start")
         .mapInArrow(_covered, "doc long, low int, high int")
         .groupBy("doc")
         .agg(F.collect_set(F.struct("low", "high")).alias("stretches"))

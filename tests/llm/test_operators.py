@@ -65,6 +65,16 @@ def test_repeated_passages(docs, monkeypatch):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == want
 
 
+def test_passages_around_a_common_line_do_not_gather(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PIECE", 500)
+    rng = random.Random(5)
+    line = words(rng, 18)
+    rows = [(i, " ".join(words(rng, 20) + line + words(rng, 20)), i) for i in range(60)]
+    passages = repeats.shared_passages(spark.createDataFrame(rows, "doc_id long, text string, doc long"))
+    sizes = [r["count"] for r in passages.groupBy("anchor", "window").count().collect()]
+    assert len(sizes) > 60 and max(sizes) <= 500 // 32
+
+
 def test_near_copies(docs):
     def fingerprint(text):
         own = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
