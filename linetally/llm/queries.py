@@ -7,7 +7,19 @@ from secrets import token_hex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm import decontamination, exactdedup, mixing, pseudonyms, repeats, secrets, simhash, toxicity, warc
+from linetally.llm import (
+    decontamination,
+    exactdedup,
+    filteraudit,
+    mixing,
+    pseudonyms,
+    repeats,
+    secrets,
+    simhash,
+    toxicity,
+    warc,
+    whitening,
+)
 from linetally.storage import fresh_path
 
 
@@ -85,3 +97,17 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document stand in earlier passages of twenty words, and a digest of the rest."""
     kept = repeats.without_repeats(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight strongest uncorrelated components of every embedding.
+
+    The exact ``deviation`` is null where it does not fit into 64 bits, which takes millions of vectors.
+    """
+    found = whitening.whiten(_table(spark, tables_dir, "embeddings"), components=8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text filter removes from each language, in every order of the filters."""
+    return filteraudit.audit(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
