@@ -15,6 +15,7 @@ from linetally.llm import (
     pseudonyms,
     repeats,
     secrets,
+    setsketch,
     simhash,
     toxicity,
     warc,
@@ -111,3 +112,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each text filter removes from each language, in every order of the filters."""
     return filteraudit.audit(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of documents with mostly the same five-word shingles that each document belongs to; the first stays."""
+    groups = setsketch.similar_groups(_table(spark, tables_dir, "documents"), percent=85)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
