@@ -4,15 +4,15 @@
 into one task: rows are range-partitioned and sorted on the whole key, and the
 sizes of the ranges before it give each range its starting offset.
 
-``previous_in_order`` is ``lag`` over a group in order, computed the same way:
-a lag inside fixed-width buckets of the order key, and a lag over the much
-smaller table of bucket ends for each bucket's first row. A group that holds a
-third of all rows is thus spread over many tasks.
+``previous_in_order`` is ``lag`` over a group in order, on rows arranged the same
+way: inside a range it is an ordinary lag, and the last row of each range is handed
+to the next one. A group that holds a third of all rows, or a whole corpus read as
+one text, is thus spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,31 +22,32 @@ from linetally.storage import store
 # Order keys: (column name, ascending).
 OrderKey = tuple[str, bool]
 
-DEFAULT_BUCKET = 1 << 16
-
 
 def _sort_expr(col: Column, ascending: bool) -> Column:
     return col.asc_nulls_first() if ascending else col.desc_nulls_last()
 
 
-def in_order(df: DataFrame, order: Sequence[OrderKey], label: str) -> DataFrame:
+def in_order(
+    df: DataFrame,
+    order: Sequence[OrderKey],
+    label: str,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """``df`` stored in ``order``: ``_part`` numbers its ranges, ``_row`` the rows within one, from 0.
 
     Ranges follow the whole key and are cut at sampled quantiles, so however many
-    rows share their first keys, no range grows with them.
+    rows share their first keys, no range grows with them. ``then`` derives columns
+    from the ordered rows before they are stored, which spreads its work evenly.
     """
     keys = [_sort_expr(F.col(name), ascending) for name, ascending in order]
-    return store(
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns(
-            {
-                "_part": F.spark_partition_id(),
-                "_row": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)),
-            }
-        ),
-        label,
+    ranges = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    numbered = ranges.withColumns(
+        {
+            "_part": F.spark_partition_id(),
+            "_row": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)),
+        }
     )
+    return store(then(numbered), label)
 
 
 def add_position(df: DataFrame, order: Sequence[OrderKey], pos_col: str = "pos") -> DataFrame:
@@ -68,41 +69,29 @@ def add_position(df: DataFrame, order: Sequence[OrderKey], pos_col: str = "pos")
     return placed.select(*df.columns, (F.col("_offset") + F.col("_row") + 1).alias(pos_col))
 
 
+def with_previous(rows: DataFrame, group_cols: Sequence[str], value: Column, prev_col: str) -> DataFrame:
+    """Add ``prev_col``: ``value`` of the row before each row of its group, for rows stored by :func:`in_order`.
+
+    Rows may have been filtered since. Only the last row of each range is handed on in one place.
+    """
+    own = F.struct(*group_cols, value.alias("_value"))
+    ends = rows.groupBy("_part").agg(F.max_by(own, "_row").alias("_own"))
+    handed = ends.select("_part", F.lag("_own").over(Window.orderBy("_part")).alias("_handed"))
+    inside = F.lag(own).over(Window.partitionBy("_part").orderBy("_row"))
+    placed = rows.withColumn("_before", inside).join(F.broadcast(handed), "_part")
+    placed = placed.withColumn("_before", F.coalesce("_before", "_handed"))
+    same = F.col("_before").isNotNull()
+    for name in group_cols:
+        same &= F.col("_before")[name].eqNullSafe(F.col(name))
+    return placed.withColumn(prev_col, F.when(same, F.col("_before")["_value"])).drop("_before", "_handed")
+
+
 def previous_in_order(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str],
-    value: Column,
-    prev_col: str = "prev",
-    bucket_index: int = 0,
-    bucket_width: int | None = None,
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value: Column, prev_col: str = "prev"
 ) -> DataFrame:
     """Add ``prev_col``: ``value`` of the row just before each row in ``order_cols`` within its group.
 
-    ``order_cols[bucket_index]`` must be numeric (such as a line number); rows
-    are bucketed by the order columns before it and by that column divided by
-    ``bucket_width``. Later order columns break ties. The first row of a group
-    gets null.
+    The first row of a group gets null. Without ``group_cols`` all rows are one group.
     """
-    lead = order_cols[bucket_index]
-    bucket_width = bucket_width or DEFAULT_BUCKET
-    keyed = df.withColumns({"_nb": F.floor(F.col(lead) / F.lit(bucket_width)), "_nv": value})
-    outer = list(order_cols[:bucket_index]) + ["_nb"]
-    parts = list(group_cols) + outer
-    in_bucket = Window.partitionBy(*parts).orderBy(*order_cols)
-    # One window gives each row its predecessor and marks the last row of its
-    # bucket; the bucket ends are read off the same windowed rows, so the input
-    # is scanned and shuffled once.
-    with_lag = keyed.withColumns(
-        {
-            "_np": F.lag("_nv").over(in_bucket),
-            "_nz": F.lead(F.lit(1)).over(in_bucket).isNull(),
-        }
-    )
-    ends = with_lag.where(F.col("_nz")).select(*parts, F.col("_nv").alias("_nl"))
-    across = Window.partitionBy(*group_cols).orderBy(*outer) if group_cols else Window.orderBy(*outer)
-    carried = ends.select(*parts, F.lag("_nl").over(across).alias("_nc"))
-    joined = with_lag.join(carried, parts, "left")
-    return joined.withColumn(
-        prev_col, F.when(F.col("_np").isNull(), F.col("_nc")).otherwise(F.col("_np"))
-    ).drop("_nb", "_nv", "_np", "_nc", "_nz")
+    rows = in_order(df, [(name, True) for name in [*group_cols, *order_cols]], "ordered")
+    return with_previous(rows, group_cols, value, prev_col).drop("_part", "_row")

@@ -13,9 +13,9 @@ written normalization, empty words are dropped, and every two consecutive words
 of a book form a pair, whatever lines or files lie between them.
 
 A pair is unordered: the smaller word by UTF-8 bytes comes first. The pair
-across a line end needs the previous line of the same book; it is found with
-``previous_in_order``, which stays parallel even for a book holding a large
-share of the corpus.
+across a line end needs the previous line of the same book. So lines are put in
+order first, and split into words and normalized only then, once; what is stored
+gives the pairs inside lines, and its line ends alone give the others.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import normalize_word, space_split, whitespace_split
-from linetally.operators.ordering import add_position, previous_in_order
+from linetally.operators.ordering import add_position, in_order, previous_in_order, with_previous
 
 LINE_ORDER = ("line_no", "line_id")
 
@@ -51,6 +51,22 @@ def _normalize_all(arr: Column, mode: str) -> Column:
     return F.transform(arr, lambda t: normalize_word(t, mode))
 
 
+def in_sequence(
+    lines: DataFrame, words: Column, doc_cols: Sequence[str], order_cols: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Lines in order with their ``words``, the ``first`` and ``last`` of them (null without any) and ``keep``."""
+    keys = [*doc_cols, *order_cols]
+    columns = list(dict.fromkeys([*doc_cols, *keep]))
+
+    def split(rows: DataFrame) -> DataFrame:
+        own = rows.select(*columns, "_part", "_row", words.alias("words"))
+        last = F.try_element_at(F.col("words"), F.lit(-1))
+        return own.select("*", F.get(F.col("words"), 0).alias("first"), last.alias("last"))
+
+    rows = lines.select(*dict.fromkeys([*keys, *keep, "line"]))
+    return in_order(rows, [(name, True) for name in keys], "sequence", split)
+
+
 # ---------------------------------------------------------------- line rule
 
 
@@ -67,22 +83,11 @@ def line_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def _line_ends(
-    lines: DataFrame, doc_cols: Sequence[str], order_cols: Sequence[str], tokens: Column
-) -> DataFrame:
-    """Per line: whether it has tokens, its first and last token, and the previous line's ends."""
-    ends = lines.select(
-        *doc_cols, *order_cols, tokens.alias("_t")
-    ).select(
-        *doc_cols,
-        *order_cols,
-        (F.size("_t") > 0).alias("has"),
-        F.get(F.col("_t"), 0).alias("first"),
-        F.try_element_at(F.col("_t"), F.lit(-1)).alias("last"),
-        F.col("_t"),
-    )
-    value = F.struct(F.col("has").alias("has"), F.col("last").alias("last"))
-    return previous_in_order(ends, doc_cols, order_cols, value, prev_col="before")
+def _across_lines(sequence: DataFrame, doc_cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep, prev, word``: the last word of each line with the first of the next, when both lines have words."""
+    ends = sequence.select(*dict.fromkeys([*doc_cols, *keep]), "_part", "_row", "first", "last")
+    chained = with_previous(ends, doc_cols, F.col("last"), "prev")
+    return chained.where("prev is not null and first is not null").select(*keep, "prev", F.col("first").alias("word"))
 
 
 def cross_line_pairs(
@@ -93,10 +98,9 @@ def cross_line_pairs(
     Only lines that have tokens, and whose previous line has tokens, give a row:
     ``*doc_cols, *order_cols, prev, word``; either word may be empty.
     """
-    ends = _line_ends(lines, doc_cols, order_cols, _normalize_all(space_split("line"), "pair"))
-    return ends.where(F.col("has") & F.col("before.has")).select(
-        *doc_cols, *order_cols, F.col("before.last").alias("prev"), F.col("first").alias("word")
-    )
+    keep = [*doc_cols, *order_cols]
+    words = _normalize_all(space_split("line"), "pair")
+    return _across_lines(in_sequence(lines, words, doc_cols, order_cols, keep), doc_cols, keep)
 
 
 def kept_pairs(lines: DataFrame) -> DataFrame:
@@ -105,11 +109,12 @@ def kept_pairs(lines: DataFrame) -> DataFrame:
     An in-line pair is kept when its earlier word is non-empty; a pair across a
     line end when both words are non-empty.
     """
-    words = line_words(lines, ["doc_id", "line_no"])
-    inline = words.select(
-        F.lit("line").alias("kind"), "doc_id", "line_no", F.inline(_neighbours(F.col("words")))
-    ).where(F.col("prev") != "")
-    cross = cross_line_pairs(lines).where((F.col("prev") != "") & (F.col("word") != ""))
+    keep = ["doc_id", "line_no"]
+    sequence = in_sequence(lines, _normalize_all(space_split("line"), "pair"), ["doc_id"], LINE_ORDER, keep)
+    inline = sequence.select(F.lit("line").alias("kind"), *keep, F.inline(_neighbours(F.col("words")))).where(
+        F.col("prev") != ""
+    )
+    cross = _across_lines(sequence, ["doc_id"], keep).where((F.col("prev") != "") & (F.col("word") != ""))
     return inline.unionByName(
         cross.select(F.lit("cross").alias("kind"), "doc_id", "line_no", "prev", "word")
     )
@@ -129,12 +134,9 @@ def count_line_rule_pairs(
     normalization runs once per distinct raw pair, and the counts are summed
     again after the words are canonicalized.
     """
-    toks = space_split("line")
-    inline = lines.select(F.lit(True).alias("inline"), F.inline(_neighbours(toks)))
-    ends = _line_ends(lines, doc_cols, order_cols, toks)
-    cross = ends.where(F.col("has") & F.col("before.has")).select(
-        F.lit(False).alias("inline"), F.col("before.last").alias("prev"), F.col("first").alias("word")
-    )
+    sequence = in_sequence(lines, space_split("line"), doc_cols, order_cols)
+    inline = sequence.select(F.lit(True).alias("inline"), F.inline(_neighbours(F.col("words"))))
+    cross = _across_lines(sequence, doc_cols).select(F.lit(False).alias("inline"), "prev", "word")
     raw = inline.unionByName(cross).groupBy("inline", "prev", "word").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -162,24 +164,23 @@ def spec_ordered_pairs(
     lines: DataFrame,
     doc_cols: Sequence[str] = ("doc_id",),
     order_cols: Sequence[str] = LINE_ORDER,
-    keep_keys: Sequence[str] = (),
-    bucket_index: int = 0,
+    piece: str | None = None,
 ) -> DataFrame:
-    """Ordered pairs ``prev, word`` of consecutive spec words of each document.
+    """Ordered pairs ``prev, word, across`` of consecutive spec words of each document.
 
     Lines without words are skipped before pairing, so chains bridge them. With
-    no ``doc_cols`` the whole table is one sequence in ``order_cols`` order, and
-    ``bucket_index`` names the order column (such as the line number) whose
-    ranges split that sequence into parallel buckets.
+    no ``doc_cols`` the whole table is one sequence in ``order_cols`` order.
+    ``across`` tells whether the two words lie in lines with another value of
+    ``piece``, such as the name of their file.
     """
-    words = spec_line_words(lines, [*doc_cols, *order_cols, *keep_keys]).where(F.size("words") > 0)
-    inline = words.select(*keep_keys, F.inline(_neighbours(F.col("words"))))
-    value = F.try_element_at(F.col("words"), F.lit(-1))
-    chained = previous_in_order(
-        words, doc_cols, order_cols, value, prev_col="before", bucket_index=bucket_index
-    )
-    cross = chained.where(F.col("before").isNotNull()).select(
-        *keep_keys, F.col("before").alias("prev"), F.get(F.col("words"), 0).alias("word")
+    words = F.filter(_normalize_all(whitespace_split("line"), "spec"), lambda w: w != "")
+    sequence = in_sequence(lines, words, doc_cols, order_cols, [piece] if piece else []).where("last is not null")
+    inline = sequence.select(F.inline(_neighbours(F.col("words"))), F.lit(False).alias("across"))
+    own = F.col(piece) if piece else F.lit(None)
+    ends = sequence.select(*dict.fromkeys([*doc_cols, *([piece] if piece else [])]), "_part", "_row", "first", "last")
+    chained = with_previous(ends, doc_cols, F.struct("last", own.alias("piece")), "before").where("before is not null")
+    cross = chained.select(
+        F.col("before.last").alias("prev"), F.col("first").alias("word"), (~own.eqNullSafe(F.col("before.piece"))).alias("across")
     )
     return inline.unionByName(cross)
 

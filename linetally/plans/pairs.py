@@ -70,10 +70,7 @@ def spec_pair_counts(lines: DataFrame) -> DataFrame:
 
 def linked_pair_counts(lines: DataFrame) -> DataFrame:
     """``word1, word2, n`` under the written rule with the whole corpus as one sequence."""
-    ordered = p.spec_ordered_pairs(
-        lines, doc_cols=(), order_cols=("doc_id", "line_no", "line_id"), bucket_index=1
-    )
-    return p.count_pairs(ordered)
+    return p.count_pairs(p.spec_ordered_pairs(lines, doc_cols=(), order_cols=("doc_id", "line_no", "line_id")))
 
 
 def cross_split_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

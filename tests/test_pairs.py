@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from linetally.operators import ordering
 from linetally.operators import pairs as p
 from linetally.plans.pairs import linked_pair_counts, spec_pair_counts
 from linetally.sources.tables import BOOK_LINES
@@ -55,20 +54,25 @@ def test_redelivered_line_pairs_with_its_copy(spark):
     assert _counts(p.count_line_rule_pairs(lines)) == {("a", "b"): 1, ("b", "c"): 1, ("c", "d"): 3}
 
 
-def test_counts_do_not_depend_on_partitioning_or_buckets(spark, sf001):
+def test_counts_do_not_depend_on_partitioning_or_ranges(spark, sf001):
     from linetally.sources.tables import read_table
 
     lines = read_table(spark, sf001, "book_lines")
     base = sorted(_counts(p.count_line_rule_pairs(lines)).items())
     spec_base = sorted(_counts(spec_pair_counts(lines)).items())
-    old = ordering.DEFAULT_BUCKET
+    linked_base = sorted(_counts(linked_pair_counts(lines)).items())
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "97"}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
-        ordering.DEFAULT_BUCKET = 7  # tiny buckets: many neighbours cross a bucket boundary
+        for name, value in settings.items():  # many small ranges: many neighbours lie in different ones
+            spark.conf.set(name, value)
         shuffled = lines.repartition(13, "line_id")
         assert sorted(_counts(p.count_line_rule_pairs(shuffled)).items()) == base
         assert sorted(_counts(spec_pair_counts(shuffled)).items()) == spec_base
+        assert sorted(_counts(linked_pair_counts(shuffled)).items()) == linked_base
     finally:
-        ordering.DEFAULT_BUCKET = old
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def test_spec_pair_laws(spark, sf001):
