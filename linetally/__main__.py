@@ -3,8 +3,9 @@
     python -m linetally REPORT OUT IN [IN ...]
 
 Inputs are Parquet tables of raw lines (``book_lines``, ``poll_lines`` or
-``tax_lines`` layout); reports whose name ends in ``-files`` read plain text or CSV
-files instead. The output folder must not exist. The session needs
+``tax_lines`` layout); reports with ``-files`` in their name read plain text or CSV
+files instead. Those with ``quarantine`` set malformed lines aside, with the name of
+their file, and total the rest; the others stop at the first one. The output folder must not exist. The session needs
 ``spark.checkpoint.dir``, a folder shared by all executors.
 """
 
@@ -15,7 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from linetally.plans import reports
-from linetally.plans.pairs import pair_report_from_files, pair_report_job
+from linetally.plans.pairs import pair_report_from_files, pair_report_job, serial_pairs_job
 from linetally.plans.words import word_report_job
 from linetally.sources.text import read_as_table
 
@@ -35,6 +36,9 @@ JOBS = {
     "pair-files": pair_report_from_files,
     "voter-files": lambda s, i, o: reports.voter_report_job(s, i, o, read=read_as_table),
     "tax-files": lambda s, i, o: reports.tax_report_job(s, i, o, read=read_as_table),
+    "voter-files-quarantine": reports.voter_report_from_files,
+    "tax-files-quarantine": reports.tax_report_from_files,
+    "serial-pairs": serial_pairs_job,
 }
 
 

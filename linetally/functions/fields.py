@@ -1,8 +1,9 @@
 """Parsing of comma-separated record lines as Spark column expressions.
 
-Lines are split at every comma: no quoting, escapes or trimming, and trailing
+The reports split lines at every comma: no quoting, escapes or trimming, and trailing
 empty fields are kept. A quoted name holding a comma therefore shifts the later
-fields; that is the intended reading of these files.
+fields; that is the intended reading of their files. Jobs that need the later fields
+of such lines split them with ``split_quoted_fields`` instead.
 """
 
 from __future__ import annotations
@@ -29,6 +30,22 @@ def split_fields(line: Column | str) -> Column:
     return F.split(c, ",", -1)
 
 
+# A comma and the field after it: plain text and quoted parts, the last of which may lack its closing quote.
+QUOTED_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+
+
+def split_quoted_fields(line: Column | str) -> Column:
+    """Fields of a line in which commas inside double quotes don't separate; the quotes stay."""
+    c = F.col(line) if isinstance(line, str) else line
+    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(QUOTED_FIELD), F.lit(1))
+
+
+def parse_count(text: Column) -> Column:
+    """A 64-bit number from digits within surrounding spaces, else null."""
+    t = F.trim(text)
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
+
+
 def field(fields: Column, index: int) -> Column:
     """Field ``index`` (0-based), or null when the line is shorter."""
     return F.get(fields, index)

@@ -217,16 +217,17 @@ def spec_seams(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- ranking
 
 
+def in_rank_order(counts: DataFrame) -> DataFrame:
+    """Add ``pos``: the place of each pair by n descending, then word1, word2 ascending."""
+    return add_position(counts, [("n", False), ("word1", True), ("word2", True)])
+
+
 def rank_pairs(counts: DataFrame) -> DataFrame:
     """``n, word1, word2, pos`` by n descending, then word1, word2 ascending."""
-    ranked = add_position(
-        counts.select("n", "word1", "word2"), [("n", False), ("word1", True), ("word2", True)]
-    )
-    return ranked.select("n", "word1", "word2", "pos")
+    return in_rank_order(counts.select("n", "word1", "word2"))
 
 
 def top_pairs(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent pairs, ties broken by the words: ``word1, word2, n, pos``."""
     top = counts.orderBy(F.desc("n"), "word1", "word2").limit(k)
-    ranked = add_position(top, [("n", False), ("word1", True), ("word2", True)])
-    return ranked.select("word1", "word2", "n", "pos")
+    return in_rank_order(top).select("word1", "word2", "n", "pos")

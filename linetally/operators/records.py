@@ -15,11 +15,13 @@ from linetally.functions.fields import (
     HEADER,
     OK,
     field,
+    parse_count,
     parse_decimal,
     parse_int,
     parse_long,
     poll_status,
     split_fields,
+    split_quoted_fields,
     tax_status,
 )
 
@@ -107,6 +109,26 @@ def canonical_district(district) -> F.Column:
     return F.when((stripped == "") & (trimmed != ""), F.lit("0")).otherwise(stripped)
 
 
+def district_turnout(poll_lines: DataFrame) -> DataFrame:
+    """``district, lines, voters, ballots_cast, turnout`` over the lines that report both counts.
+
+    Commas inside quotes belong to their field, and all spellings of a district
+    code are one district.
+    """
+    fields = split_quoted_fields("line")
+    counted = poll_lines.select(fields.alias("f")).select(
+        canonical_district(field(F.col("f"), 0)).alias("district"),
+        parse_count(field(F.col("f"), 3)).alias("voters"),
+        parse_count(field(F.col("f"), 5)).alias("cast"),
+    )
+    totals = counted.where("voters is not null and cast is not null").groupBy("district").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("voters").alias("voters"),
+        F.sum("cast").alias("ballots_cast"),
+    )
+    return totals.withColumn("turnout", F.when(F.col("voters") != 0, F.col("ballots_cast") / F.col("voters")))
+
+
 def district_code_variants(totals: DataFrame) -> DataFrame:
     """Districts whose canonical code is written in more than one way, with totals per spelling."""
     keyed = totals.withColumn("canonical", canonical_district(F.col("district")))

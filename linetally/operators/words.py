@@ -9,7 +9,7 @@ per token of the corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.text import normalize_word
@@ -64,6 +64,41 @@ def word_document_frequency(tokens: DataFrame, doc_col: str = "doc_id") -> DataF
     )
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """``word, doc_id, file_name, line_nos, n``: where each word of the written rule occurs.
+
+    ``line_nos`` is sorted and names each line once; ``n`` counts every occurrence.
+    Lists are gathered by file, so a very common word is spread over as many
+    tasks as there are files.
+    """
+    tokens = whitespace_tokens(lines, keys=("doc_id", "file_name", "line_no"))
+    by_token = tokens.groupBy("doc_id", "file_name", "token").agg(
+        F.collect_set("line_no").alias("line_nos"), F.count(F.lit(1)).alias("n")
+    )
+    words = by_token.withColumn("word", normalize_word("token", "spec")).where(F.col("word") != "")
+    return words.groupBy("word", "doc_id", "file_name").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("line_nos")))).alias("line_nos"),
+        F.sum("n").cast("bigint").alias("n"),
+    )
+
+
+def characteristic_words(tokens: DataFrame, k: int = 10, doc_col: str = "doc_id") -> DataFrame:
+    """``doc_id, word, n, score, pos``: the ``k`` words that set each document apart, best first.
+
+    The score is the word's count in the document times the logarithm of all
+    documents per document with the word, to 6 decimals; ties go by word. Words of
+    every document score nothing and are left out.
+    """
+    counts = count_words(tokens, "spec", by=(doc_col,))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_with"))
+    documents = counts.agg(F.count_distinct(doc_col).alias("_all"))
+    rare = spread.join(F.broadcast(documents), F.col("_with") < F.col("_all"))
+    scored = counts.join(rare, "word").withColumn("score", F.round(F.col("n") * F.log(F.col("_all") / F.col("_with")), 6))
+    best = Window.partitionBy(doc_col).orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("pos", F.row_number().over(best)).where(F.col("pos") <= k)
+    return ranked.select(doc_col, "word", "n", "score", F.col("pos").cast("bigint").alias("pos"))
+
+
 def fixed_point_words(tokens: DataFrame, mode: str = "word", rounds_per_pass: int = 8) -> DataFrame:
     """Apply the normalization to each distinct token until it stops changing.
 

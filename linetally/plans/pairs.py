@@ -169,6 +169,27 @@ def pair_report_linked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pair_report(spark, tables_dir, "linked")
 
 
+def serial_pairs_job(spark: SparkSession, in_paths: list[str], out_path: str) -> DataFrame:
+    """Count, rank and write the pairs of serials whose text lies in many small files.
+
+    Words follow one another by line number, whatever files hold the lines. Returns
+    ``word1, word2, n, n_across, pos``; ``n_across`` counts the pairs whose words lie
+    in different files, which a count file by file would miss.
+    """
+    pairs = p.spec_ordered_pairs(read_parquet(spark, in_paths, BOOK_LINES), piece="file_name")
+    counts = pairs.groupBy(*p.canonical(F.col("prev"), F.col("word"))).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("across").alias("n_across")
+    )
+    ranked = materialize(p.in_rank_order(counts))
+    write_pair_report(ranked, out_path)
+    return ranked.select("word1", "word2", "n", "n_across", "pos")
+
+
+def serial_pair_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pair report of ``serial_lines``, written to a fresh folder."""
+    return serial_pairs_job(spark, [table_path(tables_dir, "serial_lines")], fresh_path(spark, "serial-pairs"))
+
+
 def pair_report_from_files(spark: SparkSession, paths: list[str], out_path: str) -> DataFrame:
     """The pair report straight on raw text files, one document per file.
 

@@ -186,6 +186,11 @@ def poll_lines_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_delivery(lines, ["file_name", "line_no", "line"])
 
 
+def district_turnout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voters, ballots cast and turnout per district; lines delivered again count once."""
+    return r.district_turnout(poll_lines_dedup(spark, tables_dir))
+
+
 def multi_input_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus and poll-station lines as one bag: ``source, line_id, line``."""
     books = read_table(spark, tables_dir, "book_lines").select(

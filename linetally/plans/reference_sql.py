@@ -313,6 +313,51 @@ SELECT line_id, file_name, line_no, line, reported_at, received_at FROM (
 ) WHERE k = 1
 """
 
+WORD_INDEX_SQL = f"""
+SELECT word, doc_id, file_name, list_sort(list_distinct(list(line_no))) AS line_nos, CAST(count(*) AS BIGINT) AS n
+FROM ({NORMALIZE_WORDS_SPEC_SQL}) JOIN book_lines USING (line_id) GROUP BY word, doc_id, file_name
+"""
+
+BOOK_KEYWORDS_SQL = f"""
+SELECT doc_id, word, n, score, pos FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS pos FROM (
+    SELECT doc_id, word, n, round(n * ln(books / in_books), 6) AS score FROM (
+      SELECT doc_id, word, count(*) AS n, count(*) OVER (PARTITION BY word) AS in_books
+      FROM ({NORMALIZE_WORDS_SPEC_SQL}) JOIN book_lines USING (line_id) GROUP BY doc_id, word
+    ), (
+      SELECT count(DISTINCT doc_id) AS books FROM ({NORMALIZE_WORDS_SPEC_SQL}) JOIN book_lines USING (line_id)
+    ) WHERE in_books < books
+  )
+) WHERE pos <= 10
+"""
+
+SERIAL_PAIR_REPORT_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY n DESC, word1, word2) AS pos FROM (
+  SELECT least(prev, word) AS word1, greatest(prev, word) AS word2, count(*) AS n,
+         count(*) FILTER (WHERE prev_file <> file_name) AS n_across
+  FROM (
+    SELECT word, file_name, lag(word) OVER text AS prev, lag(file_name) OVER text AS prev_file FROM (
+      SELECT doc_id, file_name, line_no, line_id, i, {_spec('t[i]')} AS word
+      FROM (SELECT *, {WS_TOKENS} AS t FROM serial_lines), unnest(range(1, len(t) + 1)) AS r(i)
+    ) WHERE word <> '' WINDOW text AS (PARTITION BY doc_id ORDER BY line_no, line_id, i)
+  ) WHERE prev IS NOT NULL GROUP BY 1, 2
+)
+"""
+
+_QUOTED_FIELDS = r"""regexp_extract_all(',' || line, ',((?:[^",]|"[^"]*(?:"|\z))*)', 1)"""
+_DISTRICT_CODE = r"trim(f[1], ' ')"
+
+DISTRICT_TURNOUT_SQL = f"""
+SELECT district, count(*) AS lines, CAST(sum(voters) AS BIGINT) AS voters, CAST(sum(ballots) AS BIGINT) AS ballots_cast,
+       CASE WHEN sum(voters) <> 0 THEN sum(ballots) / sum(voters) END AS turnout
+FROM (
+  SELECT CASE WHEN regexp_full_match({_DISTRICT_CODE}, '0+') THEN '0' ELSE ltrim({_DISTRICT_CODE}, '0') END AS district,
+         CASE WHEN regexp_full_match(trim(f[4], ' '), '[0-9]+') THEN try_cast(trim(f[4], ' ') AS BIGINT) END AS voters,
+         CASE WHEN regexp_full_match(trim(f[6], ' '), '[0-9]+') THEN try_cast(trim(f[6], ' ') AS BIGINT) END AS ballots
+  FROM (SELECT {_QUOTED_FIELDS} AS f FROM ({POLL_LINES_DEDUP_SQL}))
+) WHERE voters IS NOT NULL AND ballots IS NOT NULL GROUP BY district
+"""
+
 BY_QUERY = {
     "whitespace_tokens": WHITESPACE_TOKENS_SQL,
     "normalize_words": NORMALIZE_WORDS_SQL,
@@ -361,4 +406,8 @@ BY_QUERY = {
     "multi_input_union": MULTI_INPUT_UNION_SQL,
     "book_lines_dedup": BOOK_LINES_DEDUP_SQL,
     "poll_lines_dedup": POLL_LINES_DEDUP_SQL,
+    "word_index": WORD_INDEX_SQL,
+    "book_keywords": BOOK_KEYWORDS_SQL,
+    "serial_pair_report": SERIAL_PAIR_REPORT_SQL,
+    "district_turnout": DISTRICT_TURNOUT_SQL,
 }

@@ -106,6 +106,16 @@ def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.word_document_frequency(t)
 
 
+def word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, doc_id, file_name, line_nos, n``: every file and line in which each word occurs."""
+    return w.word_index(_lines(spark, tables_dir))
+
+
+def book_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, word, n, score, pos``: ten words for each book, frequent in it and rare in the others."""
+    return w.characteristic_words(tok.whitespace_tokens(_lines(spark, tables_dir), keys=("doc_id",)), 10)
+
+
 def normalize_fixed_point(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``token, fixed, rounds, n``: repeated normalization of each distinct token."""
     t = tok.whitespace_tokens(_lines(spark, tables_dir), keys=())

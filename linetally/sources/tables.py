@@ -68,6 +68,7 @@ DISTRICTS = T.StructType(
 SCHEMAS: dict[str, T.StructType] = {
     "book_lines": BOOK_LINES,
     "books": BOOKS,
+    "serial_lines": BOOK_LINES,
     "poll_lines": POLL_LINES,
     "tax_lines": TAX_LINES,
     "states": STATES,

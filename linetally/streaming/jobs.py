@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +25,7 @@ from linetally.operators.words import count_words
 from linetally.operators.tokens import whitespace_tokens
 from linetally.plans.merges import add_totals, merge_pairs_into
 from linetally.sinks.stored import AppendLog, StoredTable
+from linetally.storage import materialize
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -35,6 +36,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampType()),
     ]
 )
+WINDOW_SCHEMA = "window_start timestamp, district string, voters long, lines long"
 
 
 def read_stream(
@@ -148,32 +150,65 @@ def poll_quarantine(stream: DataFrame, store: str, checkpoint: str, **kw) -> Str
     return _run(stream, checkpoint, handle, **kw)
 
 
-def hourly_district_windows(
-    stream: DataFrame, store: str, checkpoint: str, grace: str = "2 hours", **kw
-) -> StreamingQuery:
-    """Keep ``window_start, district, voters, lines`` per UTC hour of ``reported_at`` at ``store``.
+class DistrictWindows:
+    """Voters per district and UTC hour of ``reported_at``, each hour emitted once, after it closed.
 
-    A line counts only when it arrives before its window's end plus ``grace``;
-    later lines are dropped. The rule is applied to each line's own arrival
-    time, so the result does not depend on how lines are grouped into batches.
+    The stream comes in order of arrival. A line counts when it arrives before its
+    hour's end plus ``grace``; by the time the stream has got there, the hour
+    closes. Under ``store``, ``open`` holds the totals of open hours, ``closed`` gets
+    those of closed ones, and ``position`` how far the stream has got. A batch
+    touches only the hours still open, however long the stream has run.
     """
-    table = StoredTable(stream.sparkSession, store)
-    merge = add_totals(["window_start", "district"], ["voters", "lines"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = r.check_poll_lines(batch).where(F.col("status") == r.OK)
-        w = F.window("reported_at", "1 hour")
-        on_time = checked.select(
-            w.start.alias("window_start"), w.end.alias("_end"), "received_at", "fields"
-        ).where(F.col("received_at") < F.col("_end") + F.expr(f"INTERVAL {grace}"))
-        proj = on_time.select(
-            "window_start",
-            F.get(F.col("fields"), 0).alias("district"),
-            parse_long(F.get(F.col("fields"), 3)).alias("voters"),
-        )
-        totals = proj.groupBy("window_start", "district").agg(
-            F.sum("voters").cast("bigint").alias("voters"), F.count(F.lit(1)).alias("lines")
+    KEYS = ("window_start", "district")
+
+    def __init__(self, spark: SparkSession, store: str, grace: str = "2 hours") -> None:
+        self.grace = F.expr(f"INTERVAL {grace}")
+        self.open = StoredTable(spark, f"{store}/open")
+        self.position = StoredTable(spark, f"{store}/position")
+        self.closed = AppendLog(spark, f"{store}/closed")
+
+    def _closes(self) -> Column:
+        return F.col("window_start") + F.expr("INTERVAL 1 HOUR") + self.grace
+
+    def merge(self, batch: DataFrame, batch_id: str) -> None:
+        """Add the lines of one batch, then emit the hours that closed with it.
+
+        A batch stopped halfway is done again from the tables that it started from.
+        """
+        if self.position.committed(batch_id):
+            return
+        before = self.position.current()
+        reached = before.first().reached if before is not None else None
+        own = F.window("reported_at", "1 hour").start.alias("window_start")
+        lines = r.check_poll_lines(batch).where(F.col("status") == r.OK).select(
+            own, "received_at", F.get("fields", 0).alias("district"), parse_long(F.get("fields", 3)).alias("voters")
         )
-        table.commit(_batch(batch_id), lambda cur: merge(cur, totals))
+        on_time = lines.where(F.col("received_at") < self._closes())
+        if reached is not None:  # an hour that was emitted stays as it is
+            on_time = on_time.where(self._closes() > F.lit(reached))
+        totals = on_time.groupBy(*self.KEYS).agg(F.sum("voters").alias("voters"), F.count(F.lit(1)).alias("lines"))
+        known = self.open.before(batch_id)
+        totals = add_totals(self.KEYS, ["voters", "lines"])(known, totals)
+        position = batch.agg(F.greatest(F.max("received_at"), F.lit(reached).cast("timestamp")).alias("reached"))
+        self._emit(batch_id, materialize(totals), position.first().reached)
+        self.position.commit(batch_id, lambda _: position)
+
+    def _emit(self, batch_id: str, totals: DataFrame, reached) -> None:
+        over = F.lit(True) if reached is None else self._closes() <= F.lit(reached)
+        self.closed.append(batch_id, totals.where(over))
+        self.open.commit(batch_id, lambda _: totals.where(~over))
+
+    def finish(self) -> DataFrame:
+        """Emit the hours still open at the end of the stream; return all of them."""
+        if self.open.current() is not None:
+            self._emit("end", self.open.before("end"), None)
+        return self.closed.current(WINDOW_SCHEMA)
 
-    return _run(stream, checkpoint, handle, **kw)
+
+def hourly_district_windows(
+    stream: DataFrame, store: str, checkpoint: str, grace: str = "2 hours", **kw
+) -> StreamingQuery:
+    """Feed a stream of poll-station lines to the :class:`DistrictWindows` at ``store``."""
+    windows = DistrictWindows(stream.sparkSession, store, grace)
+    return _run(stream, checkpoint, lambda batch, batch_id: windows.merge(batch, _batch(batch_id)), **kw)

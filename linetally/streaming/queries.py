@@ -72,7 +72,7 @@ def stream_poll_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_district_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly district totals by reporting time, lines later than two hours after the hour dropped."""
+    """Hourly district totals by reporting time, each hour closed two hours after its end."""
     store, ckpt = fresh_path(spark, "stream-windows"), fresh_path(spark, "stream-windows-ckpt")
     _finish(jobs.hourly_district_windows(table_stream(spark, tables_dir, "poll_lines"), store, ckpt))
-    return StoredTable(spark, store).current()
+    return jobs.DistrictWindows(spark, store).finish()

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("book_lines", "books", "poll_lines", "tax_lines", "states", "districts")
+TABLES = ("book_lines", "books", "serial_lines", "poll_lines", "tax_lines", "states", "districts")
 
 
 def duckdb_on(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,6 +1,7 @@
 """The command line writes the four reports from plain text and CSV files."""
 
 import glob
+import os
 
 import pytest
 
@@ -28,6 +29,31 @@ def test_reports_on_files(spark, scratch, report, text, part, want):
     assert sorted(found) == want
 
 
+def test_bad_lines_of_files_are_set_aside(spark, scratch):
+    bad = {"polls": ["7,X,703", "7,X,704,many"], "taxes": ["1,AL,35006,one,5,2", ""]}
+    for name, text in (("polls", POLLS), ("taxes", TAXES)):
+        os.mkdir(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/first.csv", "w", newline="") as f:
+            f.write(text.replace("\n", "\r\n"))
+        with open(f"{scratch}/{name}/second.csv", "w") as f:
+            f.write("\n".join([text.split("\n")[1], *bad[name]]) + "\n")
+    assert main(["voter-files-quarantine", f"{scratch}/votes", f"{scratch}/polls"]) == 0
+    assert main(["tax-files-quarantine", f"{scratch}/tax", f"{scratch}/taxes"]) == 0
+
+    def read(folder):
+        return [line for p in sorted(glob.glob(f"{scratch}/{folder}/part-*")) for line in open(p).read().splitlines()]
+
+    assert read("votes/a") == ["12\t10", "7\t115"]
+    assert read("votes/b") == ["Mean\t62.5"] and len(glob.glob(f"{scratch}/votes/b/part-*")) == 1
+    assert read("tax/report") == ["(AL,1)\t3230.0", "(AL,2)\t7.0"]
+    for out, name in (("votes", "polls"), ("tax", "taxes")):
+        aside = spark.read.parquet(f"{scratch}/{out}/quarantine").collect()
+        assert sorted(r.line for r in aside) == sorted(bad[name])
+        assert all(r.file_name.endswith(f"{name}/second.csv") for r in aside)
+    with pytest.raises(FileExistsError):
+        main(["tax-files-quarantine", f"{scratch}/tax", f"{scratch}/taxes"])
+
+
 def test_unknown_report_is_refused(capsys):
     assert main(["nothing", "out", "in"]) == 2
     assert "word-files" in capsys.readouterr().err

@@ -54,6 +54,10 @@ QUERIES = {
     "multi_input_union": records.multi_input_union,
     "book_lines_dedup": records.book_lines_dedup,
     "poll_lines_dedup": records.poll_lines_dedup,
+    "word_index": words.word_index,
+    "book_keywords": words.book_keywords,
+    "serial_pair_report": pairs.serial_pair_report,
+    "district_turnout": records.district_turnout,
 }
 
 

@@ -1,6 +1,11 @@
 """Streaming jobs and batch merges end with the same tables as one batch run, across restarts."""
 
 import datetime as dt
+import glob
+import os
+import re
+import shutil
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -69,7 +74,7 @@ def test_stream_pair_counts_out_of_order(spark, sf001, scratch):
     assert _bag(got, ["word1", "word2", "n"]) == _bag(p.count_line_rule_pairs(lines), ["word1", "word2", "n"])
 
 
-def test_stream_district_totals_and_windows(spark, sf001, scratch):
+def test_stream_district_totals(spark, sf001, scratch):
     poll = read_table(spark, sf001, "poll_lines")
     src = f"{scratch}/src"
     _write_in_arrival_files(poll, src)
@@ -80,13 +85,53 @@ def test_stream_district_totals_and_windows(spark, sf001, scratch):
     got = StoredTable(spark, f"{scratch}/s/totals").current()
     assert _bag(got, ["district", "voters", "lines"]) == _bag(want, ["district", "voters", "lines"])
     assert AppendLog(spark, f"{scratch}/s/quarantine").current().count() == r.quarantine(checked).count()
-    stream = jobs.read_stream(spark, src, POLL_LINES, max_files_per_trigger=2)
-    jobs.hourly_district_windows(stream, f"{scratch}/w", f"{scratch}/wc").awaitTermination()
-    windows = StoredTable(spark, f"{scratch}/w").current()
-    w = F.window("reported_at", "1 hour")
-    ok = checked.where(F.col("status") == "ok").select(w.start.alias("ws"), w.end.alias("we"), "received_at", "fields")
-    on_time = ok.where(F.col("received_at") < F.col("we") + F.expr("INTERVAL 2 HOURS"))
-    assert windows.agg(F.sum("lines")).first()[0] == on_time.count()
+
+
+def _hourly_totals(rows):
+    """``{(hour, district): [voters, lines]}`` of the lines that arrive within two hours after their hour."""
+    want = {}
+    for reported, received, line in rows:
+        hour = reported.replace(minute=0, second=0, microsecond=0)
+        fields = line.split(",")
+        if len(fields) >= 4 and re.fullmatch(" *-?[0-9]+ *", fields[3]) and received < hour + dt.timedelta(hours=3):
+            total = want.setdefault((hour, fields[0]), [0, 0])
+            total[0] += int(fields[3])
+            total[1] += 1
+    return want
+
+
+def test_every_hour_is_emitted_once_after_it_closed(spark, sf001, scratch):
+    poll = read_table(spark, sf001, "poll_lines").where("received_at < '2026-03-04'")
+    want = _hourly_totals((x.reported_at, x.received_at, x.line) for x in poll.collect())
+    for batches in (1, 7):
+        poll.repartitionByRange(batches, "received_at").sortWithinPartitions("received_at").write.parquet(f"{scratch}/{batches}")
+        windows = jobs.DistrictWindows(spark, f"{scratch}/w{batches}")
+        parts = sorted(glob.glob(f"{scratch}/{batches}/part-*"))
+        for i, part in enumerate(parts):
+            before = windows.closed.current(jobs.WINDOW_SCHEMA).collect()
+            batch = spark.read.parquet(part)
+            for _ in range(2):  # the second time it is committed
+                windows.merge(batch, f"b{i}")
+            reached = batch.agg(F.max("received_at")).first()[0]
+            closed = windows.closed.current().collect()
+            assert Counter(before) <= Counter(closed)
+            assert all(x.window_start + dt.timedelta(hours=3) <= reached for x in closed)
+            assert all(x.window_start + dt.timedelta(hours=3) > reached for x in windows.open.current().collect())
+        assert len(parts) == batches
+        got = windows.finish().collect()
+        assert len(got) == len(want) and {(x.window_start, x.district): [x.voters, x.lines] for x in got} == want
+
+
+def test_window_stream_with_restart(spark, sf001, scratch):
+    poll = read_table(spark, sf001, "poll_lines")
+    _write_in_arrival_files(poll, f"{scratch}/src", 3)
+    for part in sorted(glob.glob(f"{scratch}/src/part-*")):  # files arrive one by one, each in a run of its own
+        shutil.copy(part, f"{scratch}/in-{os.path.basename(part)}")
+        stream = jobs.read_stream(spark, f"{scratch}/in-*", POLL_LINES)
+        jobs.hourly_district_windows(stream, f"{scratch}/w", f"{scratch}/c").awaitTermination()
+    got = jobs.DistrictWindows(spark, f"{scratch}/w").finish().collect()
+    want = _hourly_totals((x.reported_at, x.received_at, x.line) for x in poll.collect())
+    assert len(got) == len(want) and {(x.window_start, x.district): [x.voters, x.lines] for x in got} == want
 
 
 def test_pair_merge_with_line_between_counted_lines(spark):
