@@ -12,9 +12,10 @@ occurs inside a message gets one more backslash after its ``<``, which reading
 takes away again, so every text survives unchanged. The loss mask lists, for each
 assistant message, the turn's place and the range of its text within the turn.
 
-Null texts are empty, null roles are kept as empty roles, a null conversation id
-is a conversation of its own, events of equal ``seq`` apply in order of their
-event and text, and an empty log gives no rows.
+Null texts are empty. A message has the role of its first event that names one, or
+an empty one. A null conversation id is a conversation of its own. An event that is
+logged twice applies once; different events of equal ``seq`` apply in order of their
+event and text. An empty log gives no rows.
 """
 
 from __future__ import annotations
@@ -39,20 +40,16 @@ def unescaped(text: Column) -> Column:
 
 def messages(events: DataFrame) -> DataFrame:
     """``conv_id, turn, part, role, text``: every message as its events left it."""
-    ordered = F.array_sort(
-        F.collect_list(
-            F.struct(
-                "seq",
-                (F.col("event") == "delta").alias("adds"),
-                F.coalesce("text", F.lit("")).alias("text"),
-            )
-        )
-    )
-    folded = events.groupBy("conv_id", "turn", "part", "role").agg(
-        ordered.alias("events"), F.max(F.when(F.col("event") != "delta", F.col("seq"))).alias("restart")
+    event = F.struct("seq", "event", F.coalesce("text", F.lit("")).alias("text"))
+    folded = events.groupBy("conv_id", "turn", "part").agg(
+        F.array_sort(F.collect_set(event)).alias("events"),
+        F.min_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
     )
-    live = F.filter("events", lambda e: F.col("restart").isNull() | (e["seq"] >= F.col("restart")))
-    return folded.select("conv_id", "turn", "part", "role", F.array_join(F.transform(live, lambda e: e["text"]), "").alias("text"))
+    # What counts begins with the last event that is no delta; a regeneration adds no text of its own.
+    start = F.array_max(F.transform("events", lambda e, i: F.when(e["event"] != "delta", i).otherwise(0)))
+    live = F.slice("events", start + 1, F.size("events"))
+    texts = F.transform(live, lambda e: F.when(e["event"] == "regenerate", "").otherwise(e["text"]))
+    return folded.select("conv_id", "turn", "part", "role", F.array_join(texts, "").alias("text"))
 
 
 def render(finished: DataFrame, learned_role: str = "assistant") -> DataFrame:

@@ -81,12 +81,9 @@ def without_copies(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     Copies of the frequent texts go before the shuffle. Rows that repeat an id
     and a text leave one row.
     """
-    key, place, best = "_digest", "_place", "_best"
     size = F.char_length(F.coalesce(F.col(text), F.lit("")))
-    tagged = documents.withColumns({key: digest(F.col(text)), place: _place(F.col(doc_id), size)})
-    winners = store(
-        frequent_winners(tagged.select(F.col(key).alias("digest"), F.col(place).alias("place"))), "winners"
-    ).select(F.col("digest").alias(key), F.col("best").alias(best))
-    left = tagged.join(F.broadcast(winners), key, "left").where(f"{best} is null or {place} <=> {best}")
-    first = Window.partitionBy(key).orderBy(F.col(place).desc())
-    return left.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").select(*documents.columns)
+    tagged = documents.select(F.struct("*").alias("row"), digest(F.col(text)).alias("digest"), _place(F.col(doc_id), size).alias("place"))
+    winners = store(frequent_winners(tagged.select("digest", "place")), "winners").select("digest", "best")
+    left = tagged.join(F.broadcast(winners), "digest", "left").where("best is null or place <=> best")
+    first = Window.partitionBy("digest").orderBy(F.col("place").desc())
+    return left.withColumn("rank", F.row_number().over(first)).where("rank = 1").select("row.*")

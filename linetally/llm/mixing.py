@@ -5,7 +5,9 @@ copies of all its documents as often as its target allows, and once more the
 documents below a threshold on that line. Token sums by source and bucket of
 the line find the bucket in which the threshold lies; only that bucket is then
 split again, until the threshold falls on one document. A larger budget moves
-the thresholds up, so a larger mix contains the smaller one.
+the thresholds up, so a larger mix contains the smaller one, but for the last few
+documents of small sources: where the document at the threshold is too large, the
+line goes on past it with those that still fit, and from its start again if need be.
 
 A null text has no words, a null source is a source of its own, the last in
 order. Rows with equal id and text share a place and are taken together.
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.llm.tables import to_all_if_small
@@ -26,6 +28,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: The line has LEVELS * LEVEL_BITS bits; each refinement looks at LEVEL_BITS of them.
 LEVEL_BITS = 12
 LEVELS = 5
+_END = 1 << (LEVELS * LEVEL_BITS)
+#: A source is filled when what is missing is below this share of its target.
+NEAR = 0.005
+_OPEN = f"wanted >= 1 and wanted > {NEAR} * target and rounds > 0"
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: int) -> DataFrame:
@@ -60,21 +66,62 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: int) -> Dat
     )
 
 
-def _with_place(documents: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """Add ``_size``, the words of a document, and ``_place``, its place on the line."""
-    return documents.withColumns(
-        {
-            "_size": F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long"),
-            "_place": F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.col(text)), 64 - LEVELS * LEVEL_BITS),
-        }
+def _sized(documents: DataFrame, text: str, source: str, doc_id: str) -> DataFrame:
+    """``row, source, size, place``: the whole row, its number of words, and its place on the line."""
+    return documents.select(
+        F.struct("*").alias("row"),
+        F.col(source).alias("source"),
+        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.col(text)), 64 - LEVELS * LEVEL_BITS).alias("place"),
     )
 
 
+def _of_source(rows: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with ``columns`` of the small stored ``table`` for their source, null being one."""
+    found = table.select(F.col("source").alias("_source"), *columns)
+    return rows.join(to_all_if_small(found), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+
+
+def _thresholds(sized: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``source, cut, left, tokens``: where the documents of a source, in line, come to more than is ``wanted``.
+
+    ``cut`` is the place of the document that goes beyond, ``tokens`` its size, and
+    ``left`` what is missing before it. Sources that stay below have a null ``cut``.
+    """
+    line = Window.partitionBy("source").orderBy("bucket")
+    found, rows, ended = wanted.select("source", "wanted"), sized, []
+    for level in range(LEVELS - 1, -1, -1):
+        bucket = F.shiftright("place", level * LEVEL_BITS)
+        sums = rows.groupBy("source", bucket.alias("bucket")).agg(
+            F.sum("size").alias("tokens"), F.min("place").alias("first"), F.max("place").alias("last")
+        )
+        upto = _of_source(sums, found, "wanted").withColumn("upto", F.sum("tokens").over(line))
+        # The threshold lies in the first bucket that goes beyond what is wanted; only its rows are read again.
+        bounds = F.struct("first", "last", "tokens", (F.col("upto") - F.col("tokens")).alias("before"))
+        cuts = upto.groupBy("source").agg(
+            F.min(F.when(F.col("upto") > F.col("wanted"), bounds)).alias("b"),
+            F.first("wanted").alias("wanted"),
+            F.sum("tokens").alias("all"),
+        )
+        left = F.col("wanted") - F.coalesce("b.before", "all")
+        cuts = store(cuts.select("source", "b.first", "b.last", "b.tokens", left.alias("wanted")), "cuts")
+        ended.append(cuts.where("first is null"))  # after the first level there are none
+        found = cuts.where("first is not null")
+        if found.where("first < last").isEmpty():
+            break
+        inside = F.col("place").between(F.col("first"), F.col("last"))
+        rows = store(_of_source(rows, found, "first", "last").where(inside).drop("first", "last"), "boundary-bucket")
+    columns = ["source", F.col("first").alias("cut"), F.col("wanted").alias("left"), "tokens"]
+    return found.unionByName(ended[0]).select(*columns)
+
+
 def mix_plan(sized: DataFrame, weights: Sequence[float], most: int) -> DataFrame:
-    """``source, source_size, target, copies, end`` from ``source, size, place``.
+    """``source, source_size, target, copies, stretches`` from ``source, size, place``.
 
-    A document is taken ``copies`` times, and once more when its place is before ``end``.
+    A document is taken ``copies`` times, and once more for each stretch (``low, end,
+    fits``) of the line that it lies in with a size of at most ``fits``.
     """
+    sized = sized.select("source", "size", "place")
     targets = store(
         source_targets(sized, weights, most).withColumns(
             {
@@ -84,44 +131,38 @@ def mix_plan(sized: DataFrame, weights: Sequence[float], most: int) -> DataFrame
         ),
         "targets",
     )
-    # cut: the first bits of the threshold found so far; wanted: tokens still to take inside that bucket.
-    cuts = targets.select("source", "wanted", F.lit(0).cast("long").alias("cut"))
-    line = Window.partitionBy("source").orderBy("bucket")
-    for level in range(1, LEVELS + 1):
-        below = (LEVELS - level) * LEVEL_BITS
-        rows = sized.alias("s").join(
-            to_all_if_small(cuts).alias("c"),
-            F.col("s.source").eqNullSafe(F.col("c.source"))
-            & (F.shiftright("place", below + LEVEL_BITS) == F.col("cut")),
-        )
-        sums = rows.groupBy("s.source", F.shiftright("place", below).alias("bucket")).agg(
-            F.sum("size").alias("tokens"), F.first("wanted").alias("wanted")
-        )
-        # The threshold lies in the first bucket that reaches what is wanted.
-        cuts = store(
-            sums.withColumn("upto", F.sum("tokens").over(line))
-            .where("upto >= wanted")
-            .groupBy("source")
-            .agg(F.min_by(F.struct("bucket", "upto", "tokens", "wanted"), "bucket").alias("b"))
-            .select(
-                "source",
-                (F.col("b.wanted") - (F.col("b.upto") - F.col("b.tokens"))).alias("wanted"),
-                F.col("b.bucket").alias("cut"),
-                F.col("b.tokens").alias("tokens"),
-            ),
-            "cuts",
-        )
-    # The last bucket is one document; it is taken when that brings the sum nearer.
-    takes = (F.col("wanted") > 0) & (F.col("wanted") * 2 >= F.col("tokens"))
-    ends = cuts.select("source", (F.col("cut") + takes.cast("long")).alias("end"))
-    plan = targets.alias("t").join(ends.alias("e"), F.col("t.source").eqNullSafe(F.col("e.source")), "left")
-    return store(
-        plan.select("t.source", "source_size", "target", "copies", F.coalesce("end", F.lit(0)).alias("end")), "mix-plan"
+    # One more copy of each document is left to take in each round of the line.
+    state = targets.select(
+        "source", "target", "wanted", F.lit(0).cast("long").alias("low"), F.lit(_END).alias("fits"), (most - F.col("copies")).alias("rounds")
     )
+    stretches = state.select("source", "low", F.col("low").alias("end"), "fits").limit(0)
+    state = store(state.where(_OPEN), "open-sources")
+    while not state.isEmpty():
+        rows = _of_source(sized, state, "low", "fits").where("size > 0 and size <= fits and place >= low")
+        found = _of_source(state, store(_thresholds(rows, state), "thresholds"), "cut", "left", "tokens")
+        # A document that goes only a little beyond is taken as well; larger ones are passed over.
+        closes = F.coalesce(F.col("tokens") - F.col("left") <= NEAR * F.col("target"), F.lit(False))
+        ended = F.col("cut").isNull()
+        done = store(found.withColumns({"end": F.coalesce(F.col("cut") + closes.cast("long"), F.lit(_END)), "closes": closes}), "filled")
+        stretches = store(stretches.unionByName(done.select("source", "low", "end", "fits")), "stretches")
+        onward = done.where("not closes").select(
+            "source",
+            "target",
+            F.col("left").alias("wanted"),
+            F.when(ended, F.lit(0)).otherwise(F.col("end") + 1).cast("long").alias("low"),
+            F.floor("left").alias("fits"),
+            F.when(ended, F.col("rounds") - 1).otherwise(F.col("rounds")).alias("rounds"),
+        )
+        state = store(onward.where(_OPEN), "open-sources")
+    own = stretches.groupBy("source").agg(F.collect_list(F.struct("low", "end", "fits")).alias("stretches"))
+    plan = targets.alias("t").join(own.alias("s"), F.col("t.source").eqNullSafe(F.col("s.source")), "left")
+    return store(plan.select("t.source", "source_size", "target", "copies", "stretches"), "mix-plan")
 
 
-#: How often a document is taken.
-_TAKEN = "copies + cast(_place < end as long)"
+def _taken() -> Column:
+    """How often a document is taken."""
+    within = F.filter("stretches", lambda s: (s["low"] <= F.col("place")) & (F.col("place") < s["end"]) & (F.col("size") <= s["fits"]))
+    return F.col("copies") + F.greatest(F.size(F.coalesce(within, F.array())), F.lit(0))
 
 
 def mix(
@@ -134,19 +175,10 @@ def mix(
 ) -> DataFrame:
     """One row per document: ``doc_id, source, size, source_size, target, taken``, ``taken`` counting repeats."""
     sized = store(
-        _with_place(documents, text, doc_id).select(
-            F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), "_size", "_place"
-        ),
-        "sized",
-    )
-    plan = mix_plan(sized.withColumnsRenamed({"_size": "size", "_place": "place"}), weights, most)
-    return (
-        sized.alias("s")
-        .join(to_all_if_small(plan).alias("p"), F.col("s.source").eqNullSafe(F.col("p.source")))
-        .select(
-            "doc_id", "s.source", F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.expr(_TAKEN)).alias("taken")
-        )
+        _sized(documents, text, source, doc_id).select(F.col("row")[doc_id].alias("doc_id"), "source", "size", "place"), "sized"
     )
+    planned = _of_source(sized, mix_plan(sized, weights, most), "source_size", "target", "copies", "stretches")
+    return planned.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * _taken()).alias("taken"))
 
 
 def mixed_documents(
@@ -157,11 +189,11 @@ def mixed_documents(
     source: str = "source",
     doc_id: str = "doc_id",
 ) -> DataFrame:
-    """The documents that the mix takes, with ``times_taken``. Only the plan, one row per source, is joined to them."""
-    placed = _with_place(documents, text, doc_id)
-    sized = store(
-        placed.select(F.col(source).alias("source"), F.col("_size").alias("size"), F.col("_place").alias("place")), "sized"
-    )
-    plan = to_all_if_small(mix_plan(sized, weights, most)).alias("p")
-    taken = placed.alias("d").join(plan, F.col(f"d.{source}").eqNullSafe(F.col("p.source")))
-    return taken.select(*[F.col(f"d.{c}") for c in documents.columns], F.expr(_TAKEN).alias("times_taken")).where("times_taken > 0")
+    """The documents that the mix takes, with ``times_taken``. Only the plan, one row per source, is joined to them.
+
+    All columns stay; one named ``times_taken`` is replaced.
+    """
+    rows = _sized(documents, text, source, doc_id)
+    plan = mix_plan(store(rows.select("source", "size", "place"), "sized"), weights, most)
+    taken = _of_source(rows, plan, "copies", "stretches").select("row", _taken().alias("times_taken")).where("times_taken > 0")
+    return taken.select(*[F.col("row")[c].alias(c) for c in documents.columns if c != "times_taken"], "times_taken")

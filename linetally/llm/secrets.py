@@ -75,49 +75,51 @@ def window_entropy(value: Column, window: int) -> Column:
     def weight(count: Column) -> Column:
         return count * F.log2(F.greatest(count, F.lit(1)))
 
-    def letter(at: Column) -> Column:
-        return F.instr(F.lit(_ALPHABET), value.substr(at, F.lit(1)))
+    # Each step knows the character that comes in and the one that drops out, 0 at first.
+    letters = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(_ALPHABET), c))
+    steps = F.arrays_zip(letters.alias("new"), F.concat(F.array_repeat(F.lit(0), window), letters).alias("old"))
 
-    def changed(state: Column, at: Column, by: int) -> Column:
+    def step(state: Column, x: Column) -> Column:
         # state: how often each character is in the window, and the sum of count * log2(count).
-        spot = letter(at)
-        old = F.element_at(state["counts"], spot)
-        counts = F.transform(state["counts"], lambda c, i: F.when(i + 1 == spot, c + by).otherwise(c))
+        new, old = x["new"], x["old"]
+        more, fewer = F.get(state["counts"], new), F.get(state["counts"], old)
+        counts = F.transform(
+            state["counts"], lambda c, i: F.when(i == new, c + 1).otherwise(c) - F.when(i == old, 1).otherwise(0)
+        )
+        change = weight(more + 1) - weight(more) + F.when(old > 0, weight(fewer - 1) - weight(fewer)).otherwise(0)
+        total = state["sum"] + F.when(new == old, 0.0).otherwise(change)
+        full = state["seen"] >= window - 1
         return F.struct(
             counts.alias("counts"),
-            (state["sum"] + weight(old + by) - weight(old)).alias("sum"),
-            state["least"].alias("least"),
+            total.alias("sum"),
+            F.when(full, F.least(total, state["least"])).otherwise(state["least"]).alias("least"),
+            (state["seen"] + 1).alias("seen"),
         )
 
-    def step(state: Column, at: Column) -> Column:
-        inside = changed(state, at, 1)
-        moved = F.when(at > window, changed(inside, at - window, -1)).otherwise(inside)
-        least = F.when(at >= window, F.least(moved["sum"], moved["least"])).otherwise(moved["least"])
-        return F.struct(moved["counts"].alias("counts"), moved["sum"].alias("sum"), least.alias("least"))
-
     begin = F.struct(
-        F.array_repeat(F.lit(0), len(_ALPHABET)).alias("counts"),
+        F.array_repeat(F.lit(0), len(_ALPHABET) + 1).alias("counts"),
         F.lit(0.0).alias("sum"),
         F.lit(float("inf")).alias("least"),
+        F.lit(0).alias("seen"),
     )
     full = F.log2(F.lit(float(window)))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(value)), begin, step, lambda s: full - s["least"] / window)
+    # The longer half of the steps has no character left to come in.
+    return F.aggregate(F.slice(steps, F.lit(1), F.char_length(value)), begin, step, lambda s: full - s["least"] / window)
 
 
 def find_secrets(documents: DataFrame, text: str = "text", rule: EntropyRule = EntropyRule()) -> DataFrame:
     """``documents`` with ``secrets``: an array of ``start, kind, end``, in order of start and kind.
 
-    ``kind`` is a position in ``KINDS``.
+    ``kind`` is a position in ``KINDS``. All columns stay; one named ``secrets`` is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    known = documents.withColumns(
-        {
-            "_assign": _found(body, ASSIGN, 1),
-            "_access": _found(body, ACCESS),
-            "_hex": _found(body, HEX),
-            # Rules made of signs alone are never random enough.
-            "_entropy": _found(body, rf"((?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z0-9])[A-Za-z0-9+/_=-]{{{rule.window},}})"),
-        }
+    known = documents.select(
+        F.struct("*").alias("_row"),
+        _found(body, ASSIGN, 1).alias("_assign"),
+        _found(body, ACCESS).alias("_access"),
+        _found(body, HEX).alias("_hex"),
+        # Rules made of signs alone are never random enough.
+        _found(body, rf"((?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z0-9])[A-Za-z0-9+/_=-]{{{rule.window},}})").alias("_entropy"),
     )
 
     def kept(kind: str) -> Column:
@@ -147,9 +149,8 @@ def find_secrets(documents: DataFrame, text: str = "text", rule: EntropyRule = E
         F.filter(F.filter("_entropy", news), random_enough),
         lambda s: F.struct(s["start"].alias("start"), F.lit(3).alias("kind"), s["end"].alias("end")),
     )
-    return known.withColumn("secrets", F.array_sort(F.concat("_known", added))).drop(
-        "_assign", "_access", "_hex", "_entropy", "_known"
-    )
+    found = known.select("_row", F.array_sort(F.concat("_known", added)).alias("secrets"))
+    return found.select(*[F.col("_row")[c].alias(c) for c in documents.columns if c != "secrets"], "secrets")
 
 
 def span_text(spans: Column) -> Column:

@@ -10,11 +10,13 @@ offset plus header, declared length and closing blank line. Only the chain that
 starts at the beginning of a file is real. Candidates that follow one another
 without a gap form a run; pointer jumping over runs, twice as far each round,
 finds those that the chain enters. What is left are false openings, and their
-text returns to the payload that holds them. Archives may be plain or compressed.
+text returns to the payload that holds them. Archives may be plain or compressed,
+of version 1.0 or 1.1.
 
 A null payload is written as an empty one. Pages of a null id are responses whose
 id reads back as null. An empty folder gives no records. A record that its file
-cuts short has the payload that is there.
+cuts short has the payload that is there. One without a usable length ends the chain
+of its file: what follows counts as part of it, and its payload is empty.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from pyspark.sql import functions as F
 from linetally.llm.tables import to_all_if_small
 from linetally.storage import store
 
-OPENING = "WARC/1.1\r\n"
+#: What opens a record of every known version, and how such a record goes on.
+OPENING = "WARC/1."
+VERSION = "^[01]\r\n"
 CLOSING = "\r\n\r\n"
 _HEX32, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -56,7 +60,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
         return F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
 
     record = F.concat(
-        F.lit(OPENING),
+        F.lit(f"{OPENING}1\r\n"),
         field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         F.coalesce(field("WARC-Record-ID", F.concat(F.lit("<urn:page:"), "id", F.lit(">"))), F.lit("")),
         field("WARC-Target-URI", F.col("url")),
@@ -76,31 +80,44 @@ def _header(head: Column, name: str) -> Column:
     return F.when(found != "", found)
 
 
+def _declared(head: Column) -> Column:
+    """The payload's length by its header; null where there is none that could be true."""
+    value = _header(head, "Content-Length")
+    return F.when(value.rlike("^[0-9]{1,15}[ \\t]*$") & head.rlike(VERSION), F.trim(value, F.lit(" \t")).cast("long"))
+
+
 def _pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The text after each opening: ``file, offset, head, size, text``; ``size`` is what the header declares."""
+    """The text after each opening: ``file, offset, head, size, length, text``; ``size`` is what the header declares.
+
+    Offsets are added up over lengths alone, so no task has to hold the payloads of a file.
+    """
     lines = spark.read.option("lineSep", OPENING).text(folder)
-    head = F.substring_index("text", CLOSING, 1)
-    parts = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("nth"),
-        F.col("value").alias("text"),
-    ).select(
-        "*", head.alias("head"), (F.octet_length("text") + len(OPENING)).cast("long").alias("length")
+    parts = store(
+        lines.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("nth"),
+            F.substring_index("value", CLOSING, 1).alias("head"),
+            (F.octet_length("value") + len(OPENING)).cast("long").alias("length"),
+            F.col("value").alias("text"),
+        ),
+        "pieces",
     )
     # Offsets add up inside each block of a file, and the blocks before it come on top.
     blocks = parts.groupBy("file", "block").agg(F.sum("length").alias("total"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = store(blocks.select("file", "block", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base")), "blocks")
     above = Window.partitionBy("file", "block").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
-    declared = F.octet_length("head") + len(CLOSING) + _header(F.col("head"), "Content-Length").cast("long") + len(CLOSING)
-    return (
-        parts.withColumn("size", declared + len(OPENING))
-        .withColumn("inside", F.coalesce(F.sum("length").over(above), F.lit(0)))
-        .join(to_all_if_small(bases), ["file", "block"])
-        .withColumn("offset", F.col("base") + F.col("inside") - len(OPENING))
-        .where("offset >= 0")  # before the first opening there is nothing
-        .select("file", "offset", "head", "size", "length", "text")
+    inside = parts.select("file", "block", "nth", F.coalesce(F.sum("length").over(above), F.lit(0)).alias("inside"))
+    offsets = store(
+        inside.join(to_all_if_small(bases), ["file", "block"])
+        .select("file", "nth", (F.col("base") + F.col("inside") - len(OPENING)).alias("offset"))
+        .where("offset >= 0"),  # before the first opening there is nothing
+        "offsets",
+    )
+    size = F.octet_length("head") + 2 * len(CLOSING) + len(OPENING) + _declared(F.col("head"))
+    return parts.join(to_all_if_small(offsets), ["file", "nth"]).select(
+        "file", "offset", "head", size.alias("size"), "length", "text"
     )
 
 
@@ -155,7 +172,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     records = placed.where(whole).select("file", "offset", "head", "text").unionByName(torn)
-    length = F.coalesce(_header(F.col("head"), "Content-Length").cast("int"), F.lit(0))
+    length = F.least(F.coalesce(_declared(F.col("head")), F.lit(0)), F.lit(2**31 - 1)).cast("int")
     return records.select(
         "file",
         "offset",

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -47,6 +48,9 @@ def test_exact_copies(docs):
     assert all(r.kept == (r.doc_id == r.keep_id) for r in got)
     kept = exactdedup.without_copies(docs)
     assert kept.columns == docs.columns and kept.count() == len(groups)
+    clashing = docs.selectExpr("*", "doc_id as digest", "text as best", "source as place", "1 as rank")
+    kept = exactdedup.without_copies(clashing)
+    assert kept.columns == clashing.columns and kept.where("digest <=> doc_id and best <=> text").count() == len(groups)
 
 
 def test_repeated_passages(docs, monkeypatch):
@@ -129,6 +133,51 @@ def test_secrets(spark):
     assert got[3].spans == got[4].spans == ""
 
 
+def test_secret_spans_match_a_plain_scan(spark):
+    # All keys are made up for the test.
+    rng = random.Random(12)
+    pieces = ["password=", "API_KEY: '", "token", " ", "AKIA", "secret = ", "é", "\n", '"', ".", "xxxxxx"]
+    signs = ["0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "abcdefghijklmnop", "Qz7+/_=-kX3vB9"]
+
+    def run():
+        return "".join(rng.choices(rng.choice(signs), k=rng.randrange(50)))
+
+    texts = ["".join(rng.choice(pieces) if rng.random() < 0.5 else run() for _ in range(20)) for _ in range(150)]
+    known = [
+        (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        ("(AKIA[A-Z0-9]+)", 16),
+        ("([0-9a-f]+)", 32),
+    ]
+
+    def random_windows(value):
+        bits = 3.0 if re.fullmatch("[0-9a-fA-F]+", value) else 3.7 if re.fullmatch("[a-zA-Z]+", value) else 3.8 if value.isalnum() else 3.9
+        windows = (Counter(value[i : i + 20]).values() for i in range(len(value) - 19))
+        return any(sum(-n / 20 * np.log2(n / 20) for n in counts) >= bits + 1e-9 for counts in windows)
+
+    rows = spark.createDataFrame([(i, t, i, i) for i, t in enumerate(texts)], "doc_id long, text string, _known long, _hex long")
+    for r in secrets.find_secrets(rows).collect():
+        base = sorted(
+            (m.start(), kind, m.end()) for kind, (p, n) in enumerate(known) for m in re.finditer(p, r.text) if len(m[1]) >= n
+        )
+        more = [
+            (m.start(), 3, m.end())
+            for m in re.finditer("[A-Za-z0-9+/_=-]{20,}", r.text)
+            if not any(a < m.end() and m.start() < b for a, _, b in base)
+            and not re.search("(?i)abcdefghij|0123456789|example|placeholder|x{6}", m[0])
+            and random_windows(m[0])
+        ]
+        assert [tuple(s) for s in r.secrets] == sorted(base + more)
+        assert r._known == r._hex == r.doc_id
+
+
+def test_a_long_key_like_run_takes_linear_time(spark):
+    # An embedded image, made up: a megabyte without a blank.
+    text = base64.b64encode(random.Random(1).randbytes(750_000)).decode()
+    start = time.monotonic()
+    spans = secrets.secret_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans
+    assert spans == f"entropy:0:{len(text)}" and time.monotonic() - start < 60
+
+
 def test_secrets_of_letters_only(spark):
     # The keys are made up for the test.
     texts = ["see qZpLmXvRtKbWsYcHdNgF", "see qZpL/mXvRtKb+WsYcHdNgF", "Donaudampfschifffahrtsgesellschaft " + "=-" * 20]
@@ -150,12 +199,31 @@ def test_chat_events_fold_into_messages_and_read_back(spark):
         (1, 2, 1, None, 2, "edit", hostile),
     ]
     log = spark.createDataFrame(events, "conv_id long, turn long, part int, role string, seq int, event string, text string")
+    log = log.unionByName(log)  # every event is logged twice
     row = chat.read_back(chat.render(chat.messages(log))).first()
     assert [tuple(t) for t in row.turns] == [("user", hostile), ("assistant", "yes"), ("", hostile)]
     assert row.learned == ["yes"] and row.formatted.count("<|end|>") == 3
     assert chat.chat_digests(log.limit(0)).count() == 0
 
 
+def test_messages_match_a_replay_of_their_events(spark):
+    # Made-up messages of random events, some with equal numbers or without a role.
+    rng = random.Random(3)
+    events = [
+        (c, t, 1, "user" if rng.random() < 0.3 else None, rng.randrange(6), rng.choice(["delta"] * 4 + ["edit", "regenerate"]), rng.choice("abcd"))
+        for c in range(30)
+        for t in range(3)
+        for _ in range(rng.randrange(1, 8))
+    ]
+    texts = defaultdict(str)
+    for c, t, _, event, text in sorted({(c, t, seq, event, text) for c, t, _, _, seq, event, text in events}):
+        texts[c, t] = {"delta": texts[c, t] + text, "edit": text, "regenerate": ""}[event]
+    named = {e[:2] for e in events if e[3]}
+    want = {key: ("user" if key in named else None, text) for key, text in texts.items()}
+    log = spark.createDataFrame(events, "conv_id long, turn long, part int, role string, seq int, event string, text string")
+    assert {(r.conv_id, r.turn): (r.role, r.text) for r in chat.messages(log).collect()} == want
+
+
 def test_pseudonyms_keep_format_and_can_be_undone():
     # Made-up personal data with valid check digits.
     text = "+1 (988) 555-2485, 4041894974608795, 1984-02-29, 31.12.1999, a.b7@mail.example, 8.8.4.4, DE89 3704 0044 0532 0130 00"
@@ -239,9 +307,28 @@ def test_mix_comes_near_its_targets(docs):
         assert target[s] <= 3 * sizes[s] and abs(taken[s] - target[s]) <= 2 * longest[s]
 
 
+def test_mix_passes_over_documents_that_are_too_large(spark):
+    # Seven made-up sources with one document that outweighs the others, and clashing column names.
+    rng = random.Random(21)
+    texts = [(f"s{s}", "w " * n) for s in range(7) for n in [4000, *(rng.randrange(1, 60) for _ in range(120))]]
+    rows = [(i, t, s, i, -i, 7) for i, (s, t) in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, end long, copies long, _place int")
+    taken, target = Counter(), {}
+    for r in mixing.mix(table).collect():
+        assert r.taken in [n * r.size for n in range(4)]
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert len(target) == 7 and all(abs(taken[s] - target[s]) <= 0.01 * target[s] for s in target)
+    used = mixing.mixed_documents(table).collect()
+    assert all((r.end, r.copies, r._place) == (r.doc_id, -r.doc_id, 7) for r in used)
+    assert sum(r.times_taken * len(r.text.split()) for r in used) == sum(taken.values())
+
+
 def test_archives_reject_openings_inside_payloads(spark):
     evil = "a WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\nContent-Length: 99999\r\n\r\n é"
-    bodies = [evil, "WARC/1.1\r\n", "WARC/1.1\r\nWARC/1.1\r\n", "WARC/1.1\r\n", None, "", "<p>x</p>"]
+    # Lengths that are no number, too large, or lead back to an earlier place.
+    odd = [f"x\r\n\r\nWARC/1.{v}\r\nContent-Length: {n}\r\n\r\n" for v, n in ((1, "abc"), (0, "9" * 30), (1, -40), (9, 5), (1, "9" * 15))]
+    bodies = [*odd, "".join(odd), evil, "WARC/1.1\r\n", "WARC/1.1\r\nWARC/1.1\r\n", "WARC/1.1\r\n", None, "", "<p>x</p>"]
     pages = spark.createDataFrame([(i, f"u {i}", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
     folder = fresh_path(spark, "archives")
     warc.write_archives(pages.coalesce(2), folder)
@@ -252,6 +339,14 @@ def test_archives_reject_openings_inside_payloads(spark):
         assert got[i] == (len(raw), digest, "response" if first == i else "revisit", None if first == i else first)
 
 
+def test_archives_of_the_older_version(spark, tmp_path):
+    bodies = ["<p>é</p>", "", "WARC/1.0\r\n", "WARC/1.1\r\nContent-Length: 1\r\n\r\n"]
+    records = [f"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: {len(b.encode())}\r\n\r\n{b}\r\n\r\n" for b in bodies]
+    (tmp_path / "old.warc").write_bytes("".join(records).encode())
+    got = warc.read_archives(spark, str(tmp_path)).orderBy("offset").collect()
+    assert [bytes(r.payload).decode() for r in got] == bodies
+
+
 def test_toxicity_learns_a_telling_word():
     rng = random.Random(6)
     # An invented insult stands for real ones.
