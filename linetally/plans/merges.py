@@ -3,8 +3,8 @@
 A stored table first holds the totals of every row received before a cut-off;
 the later rows then arrive as one batch per UTC date of ``received_at`` and
 are merged in date order. Totals that are sums merge by adding the batch's
-totals to the stored ones (an aggregation over the union, so keys new in the
-batch are inserted). Pair counts also need the line ends of the stored lines:
+totals to the stored ones, so keys new in the batch are inserted, and a batch
+writes no more than it brings. Pair counts also need the line ends of the stored lines:
 a late line can fall between two lines already counted, breaking their pair
 across the line end and forming two new ones.
 """
@@ -12,7 +12,7 @@ across the line end and forming two new ones.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +20,13 @@ from pyspark.sql import functions as F
 from linetally.operators import pairs as p
 from linetally.operators import records as r
 from linetally.operators.words import corpus_word_counts
-from linetally.sinks.stored import AppendLog, StoredTable
+from linetally.sinks.stored import AppendLog, TotalsTable
 from linetally.sources.tables import read_table
 from linetally.storage import fresh_path
 
 CUTOFF = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 
 
-def add_totals(keys: Sequence[str], sums: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Merge function: stored plus batch totals, summed by ``keys``."""
-
-    def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        both = batch if stored is None else stored.unionByName(batch)
-        return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).select(*keys, *sums)
-
-    return merge
-
-
 def daily_batches(spark: SparkSession, lines: DataFrame, cutoff: dt.datetime = CUTOFF) -> list[str]:
     """The UTC dates (``YYYY-MM-DD``) of rows received at or after ``cutoff``, in order.
 
@@ -61,24 +51,21 @@ def received_on(day: str, cutoff: dt.datetime) -> F.Column:
 def merge_daily(
     spark: SparkSession,
     lines: DataFrame,
-    table: StoredTable,
+    table: TotalsTable,
     totals_of: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     cutoff: dt.datetime = CUTOFF,
 ) -> DataFrame:
     """Load the rows before ``cutoff``, then merge one batch per later UTC date; return the table."""
-    table.commit("initial", lambda cur: merge(cur, totals_of(lines.where(F.col("received_at") < F.lit(cutoff)))))
+    table.add("initial", totals_of(lines.where(F.col("received_at") < F.lit(cutoff))))
     for d in daily_batches(spark, lines, cutoff):
-        batch = lines.where(received_on(d, cutoff))
-        table.commit(d, lambda cur, b=batch: merge(cur, totals_of(b)))
+        table.add(d, totals_of(lines.where(received_on(d, cutoff))))
     return table.current()
 
 
 def word_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts kept current by daily merges; equals the word count of all rows."""
-    table = StoredTable(spark, fresh_path(spark, "word-counts-store"))
-    lines = read_table(spark, tables_dir, "book_lines")
-    return merge_daily(spark, lines, table, corpus_word_counts, add_totals(["word"], ["n"]))
+    table = TotalsTable(spark, fresh_path(spark, "word-counts-store"), ["word"], ["n"])
+    return merge_daily(spark, read_table(spark, tables_dir, "book_lines"), table, corpus_word_counts)
 
 
 def merge_checked(
@@ -87,10 +74,10 @@ def merge_checked(
     root: str,
     check: Callable[[DataFrame], DataFrame],
     totals_of: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    table: TotalsTable,
     cutoff: dt.datetime = CUTOFF,
 ) -> DataFrame:
-    """Daily merges of the good lines into ``root/totals``; each batch's bad lines go to ``root/quarantine``.
+    """Daily merges of the good lines into ``table``; each batch's bad lines go to ``root/quarantine``.
 
     Both are committed once per batch, so a rerun over the same ``root`` adds nothing twice.
     """
@@ -98,24 +85,35 @@ def merge_checked(
     bad.append("initial", r.quarantine(check(lines.where(F.col("received_at") < F.lit(cutoff)))))
     for d in daily_batches(spark, lines, cutoff):
         bad.append(d, r.quarantine(check(lines.where(received_on(d, cutoff)))))
-    table = StoredTable(spark, f"{root}/totals")
-    return merge_daily(spark, lines, table, lambda batch: totals_of(check(batch)), merge, cutoff)
+    return merge_daily(spark, lines, table, lambda batch: totals_of(check(batch)), cutoff)
+
+
+def district_totals_at(spark: SparkSession, root: str) -> TotalsTable:
+    """The stored ``district, voters, lines`` under ``root/totals``."""
+    return TotalsTable(spark, f"{root}/totals", ["district"], ["voters", "lines"])
+
+
+def tax_totals_at(spark: SparkSession, root: str) -> TotalsTable:
+    """The stored ``state, level, n_returns, lines`` under ``root/totals``."""
+    return TotalsTable(spark, f"{root}/totals", ["state", "level"], ["n_returns", "lines"])
 
 
 def upsert_district_totals(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """District totals of raw poll-station lines, kept under ``root`` with the bad lines beside them."""
-    merge = add_totals(["district"], ["voters", "lines"])
-    return merge_checked(
-        spark, lines, root, r.check_poll_lines, lambda good: r.district_totals(r.voter_projection(good)), merge
-    )
+
+    def totals(checked: DataFrame) -> DataFrame:
+        return r.district_totals(r.voter_projection(checked))
+
+    return merge_checked(spark, lines, root, r.check_poll_lines, totals, district_totals_at(spark, root))
 
 
 def upsert_tax_totals(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """State and level totals of raw tax-return lines, kept under ``root`` with the bad lines beside them."""
-    merge = add_totals(["state", "level"], ["n_returns", "lines"])
-    return merge_checked(
-        spark, lines, root, r.check_tax_lines, lambda good: r.state_level_totals(r.tax_projection(good)), merge
-    )
+
+    def totals(checked: DataFrame) -> DataFrame:
+        return r.state_level_totals(r.tax_projection(checked))
+
+    return merge_checked(spark, lines, root, r.check_tax_lines, totals, tax_totals_at(spark, root))
 
 
 def district_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,56 +166,47 @@ def _inline_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_pair_batch(
-    counts: DataFrame | None, ends: DataFrame | None, batch: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """New (pair counts, line ends) after merging the lines of ``batch``.
+def pair_changes(ends: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """``word1, word2, n``: how the lines of ``batch`` change the pair counts, given the line ends before them.
 
     In-line pairs only add. Pairs across line ends are recomputed for the books
     the batch touches: the old cross pairs of those books are subtracted and the
     new ones added, so a line landing between two counted lines removes the
-    pair it breaks. Pairs whose count drops to zero are removed.
+    pair it breaks.
     """
     new_ends = line_ends(batch)
-    all_ends = new_ends if ends is None else ends.unionByName(new_ends)
-    books = new_ends.select("doc_id").distinct()
-    delta = _inline_pairs(batch).unionByName(
-        _cross_pairs_of_ends(all_ends.join(books, "doc_id", "left_semi"))
-    )
-    if ends is not None:
-        old = _cross_pairs_of_ends(ends.join(books, "doc_id", "left_semi"))
-        delta = delta.unionByName(old.select("word1", "word2", (-F.col("n")).alias("n")))
-    both = delta if counts is None else counts.unionByName(delta)
-    merged = both.groupBy("word1", "word2").agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") != 0)
-    return merged, all_ends
-
-
-def merge_pairs_into(
-    counts_table: StoredTable, ends_table: StoredTable, batch: str, lines: DataFrame
-) -> None:
-    """Merge one batch of lines into stored pair counts and line ends, once per batch id.
-
-    The line ends are committed first and the counts second; a batch whose
-    counts are committed is skipped, and one whose ends alone were committed is
-    redone from the ends it started from.
-    """
-    if counts_table.committed(batch):
-        return
-    ends_before = ends_table.before(batch)
-    counts, ends = merge_pair_batch(counts_table.current(), ends_before, lines)
-    if not ends_table.committed(batch):
-        ends_table.commit(batch, lambda _cur: ends)
-    counts_table.commit(batch, lambda _cur: counts)
+    changes = _inline_pairs(batch)
+    if ends is None:
+        return changes.unionByName(_cross_pairs_of_ends(new_ends))
+    old = ends.join(new_ends.select("doc_id").distinct(), "doc_id", "left_semi")
+    removed = _cross_pairs_of_ends(old).withColumn("n", -F.col("n"))
+    changes = changes.unionByName(_cross_pairs_of_ends(old.unionByName(new_ends))).unionByName(removed)
+    return changes.groupBy("word1", "word2").agg(F.sum("n").alias("n")).where("n <> 0")
+
+
+class PairCounts:
+    """Pair counts under ``root/counts`` and the ends of the counted lines under ``root/ends``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.counts = TotalsTable(spark, f"{root}/counts", ["word1", "word2"], ["n"])
+        self.ends = AppendLog(spark, f"{root}/ends")
+
+    def merge(self, batch: str, lines: DataFrame) -> None:
+        """Merge one batch of lines, once per batch id.
+
+        The line ends are committed first and the counts second; a batch whose ends
+        alone were committed is redone from the ends it started from.
+        """
+        if not self.counts.committed(batch):
+            self.ends.append(batch, line_ends(lines))
+            self.counts.add(batch, pair_changes(self.ends.before(batch), lines))
 
 
 def pair_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair counts kept current by daily merges; equals the pair count of all rows."""
-    root = fresh_path(spark, "pair-counts-store")
-    counts_table = StoredTable(spark, f"{root}/counts")
-    ends_table = StoredTable(spark, f"{root}/ends")
+    pairs = PairCounts(spark, fresh_path(spark, "pair-counts-store"))
     lines = read_table(spark, tables_dir, "book_lines")
-    merge_pairs_into(counts_table, ends_table, "initial", lines.where(F.col("received_at") < F.lit(CUTOFF)))
+    pairs.merge("initial", lines.where(F.col("received_at") < F.lit(CUTOFF)))
     for d in daily_batches(spark, lines, CUTOFF):
-        batch = lines.where(received_on(d, CUTOFF))
-        merge_pairs_into(counts_table, ends_table, d, batch)
-    return counts_table.current()
+        pairs.merge(d, lines.where(received_on(d, CUTOFF)))
+    return pairs.counts.current()

@@ -7,16 +7,18 @@ marker exists is skipped when it is run again, so a rerun counts nothing twice.
 
 ``StoredTable`` keeps whole versions (the newest committed folder is the
 table); ``AppendLog`` keeps parts (the union of all committed folders is the
-table). Superseded versions and unmarked folders are left for the operator's
+table). ``TotalsTable`` keeps sums by key, to which each batch adds a part with its
+own totals, however large the table is. Superseded versions and unmarked folders are left for the operator's
 retention policy; this code deletes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKERS = "_batches"
 SEP = "~"
@@ -87,9 +89,56 @@ class AppendLog(_Committed):
             return self._read([f for _, f in marks])
         return None if schema is None else self.spark.createDataFrame([], schema)
 
+    def before(self, batch: str) -> DataFrame | None:
+        """The parts that were there before ``batch`` (all of them if it is not committed), or None."""
+        marks = self.markers()
+        earlier = marks[: next((i for i, (b, _) in enumerate(marks) if b == batch), len(marks))]
+        return self._read([f for _, f in earlier]) if earlier else None
+
     def append(self, batch: str, df: DataFrame) -> bool:
         """Commit ``df`` as the part of ``batch``; False if already committed."""
         if self.committed(batch):
             return False
         self._write(batch, df)
         return True
+
+
+class TotalsTable(_Committed):
+    """Sums by key, kept as parts that are added up when read.
+
+    A batch writes its own totals only. Once the parts since the last fold hold as
+    many rows as the fold itself, all are folded into one, so a reader adds up at
+    most about twice the rows of the table, and a row is rewritten only when the
+    table has doubled. A key whose sums are all zero is gone.
+    """
+
+    FOLD = "fold"
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], sums: Sequence[str]) -> None:
+        super().__init__(spark, root)
+        self.keys, self.sums = list(keys), list(sums)
+
+    def _parts(self) -> list[tuple[str, str]]:
+        marks = self.markers()
+        folds = [i for i, (batch, _) in enumerate(marks) if batch == self.FOLD]
+        return marks[folds[-1] :] if folds else marks
+
+    def current(self) -> DataFrame | None:
+        """The table as of the last committed batch, or None before the first."""
+        parts = self._parts()
+        if not parts:
+            return None
+        totals = self._read([folder for _, folder in parts]).groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
+        return totals.where(" or ".join(f"`{c}` <> 0" for c in self.sums))
+
+    def add(self, batch: str, totals: DataFrame) -> bool:
+        """Add the ``totals`` of ``batch``; False if already committed."""
+        if self.committed(batch):
+            return False
+        self._write(batch, totals.select(*self.keys, *self.sums))
+        parts = self._parts()
+        if len(parts) > 1:
+            first, *later = [self._read([folder]).count() for _, folder in parts]
+            if sum(later) >= first:
+                self._write(self.FOLD, self.current())
+        return True

@@ -23,8 +23,8 @@ from linetally.functions.fields import parse_long
 from linetally.operators import records as r
 from linetally.operators.words import count_words
 from linetally.operators.tokens import whitespace_tokens
-from linetally.plans.merges import add_totals, merge_pairs_into
-from linetally.sinks.stored import AppendLog, StoredTable
+from linetally.plans.merges import PairCounts, district_totals_at, tax_totals_at
+from linetally.sinks.stored import AppendLog, StoredTable, TotalsTable
 from linetally.storage import materialize
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -64,60 +64,57 @@ def _batch(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
+def word_counts_at(spark: SparkSession, store: str) -> TotalsTable:
+    """The stored ``word, n``."""
+    return TotalsTable(spark, store, ["word"], ["n"])
+
+
+def hourly_word_counts_at(spark: SparkSession, store: str) -> TotalsTable:
+    """The stored ``window_start, word, n``."""
+    return TotalsTable(spark, store, ["window_start", "word"], ["n"])
+
+
 def running_word_counts(stream: DataFrame, store: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep ``word, n`` (word rule, empty word included) current in the stored table at ``store``."""
-    table = StoredTable(stream.sparkSession, store)
-    merge = add_totals(["word"], ["n"])
+    table = word_counts_at(stream.sparkSession, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = count_words(whitespace_tokens(batch, keys=()), "word")
-        table.commit(_batch(batch_id), lambda cur: merge(cur, counts))
+        table.add(_batch(batch_id), count_words(whitespace_tokens(batch, keys=()), "word"))
 
     return _run(stream, checkpoint, handle, **kw)
 
 
 def running_hourly_word_counts(stream: DataFrame, store: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep ``window_start, word, n`` per UTC hour of arrival current at ``store``."""
-    table = StoredTable(stream.sparkSession, store)
-    merge = add_totals(["window_start", "word"], ["n"])
+    table = hourly_word_counts_at(stream.sparkSession, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         hourly = batch.select(F.window("received_at", "1 hour").start.alias("window_start"), "line")
         tokens = whitespace_tokens(hourly, keys=("window_start",))
-        counts = count_words(tokens, "word", by=("window_start",))
-        table.commit(_batch(batch_id), lambda cur: merge(cur, counts))
+        table.add(_batch(batch_id), count_words(tokens, "word", by=("window_start",)))
 
     return _run(stream, checkpoint, handle, **kw)
 
 
 def running_pair_counts(stream: DataFrame, store: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Keep pair-report counts current at ``store/counts``, with line ends at ``store/ends``.
+    """Keep the :class:`PairCounts` at ``store`` current.
 
     Lines may arrive in any order; pairs always follow line numbers, and a late
     line revises the pair across the line end it lands in.
     """
-    spark = stream.sparkSession
-    counts = StoredTable(spark, f"{store}/counts")
-    ends = StoredTable(spark, f"{store}/ends")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_pairs_into(counts, ends, _batch(batch_id), batch)
-
-    return _run(stream, checkpoint, handle, **kw)
+    pairs = PairCounts(stream.sparkSession, store)
+    return _run(stream, checkpoint, lambda batch, batch_id: pairs.merge(_batch(batch_id), batch), **kw)
 
 
 def running_district_totals(stream: DataFrame, store: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep ``district, voters, lines`` current at ``store/totals``; bad lines go to ``store/quarantine``."""
-    spark = stream.sparkSession
-    table = StoredTable(spark, f"{store}/totals")
-    log = AppendLog(spark, f"{store}/quarantine")
-    merge = add_totals(["district"], ["voters", "lines"])
+    table = district_totals_at(stream.sparkSession, store)
+    log = AppendLog(stream.sparkSession, f"{store}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = r.check_poll_lines(batch).persist()
         log.append(_batch(batch_id), r.quarantine(checked))
-        totals = r.district_totals(r.voter_projection(checked))
-        table.commit(_batch(batch_id), lambda cur: merge(cur, totals))
+        table.add(_batch(batch_id), r.district_totals(r.voter_projection(checked)))
         checked.unpersist()
 
     return _run(stream, checkpoint, handle, **kw)
@@ -125,16 +122,13 @@ def running_district_totals(stream: DataFrame, store: str, checkpoint: str, **kw
 
 def running_tax_totals(stream: DataFrame, store: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep ``state, level, n_returns, lines`` current at ``store/totals``; bad lines quarantined."""
-    spark = stream.sparkSession
-    table = StoredTable(spark, f"{store}/totals")
-    log = AppendLog(spark, f"{store}/quarantine")
-    merge = add_totals(["state", "level"], ["n_returns", "lines"])
+    table = tax_totals_at(stream.sparkSession, store)
+    log = AppendLog(stream.sparkSession, f"{store}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = r.check_tax_lines(batch).persist()
         log.append(_batch(batch_id), r.quarantine(checked))
-        totals = r.state_level_totals(r.tax_projection(checked))
-        table.commit(_batch(batch_id), lambda cur: merge(cur, totals))
+        table.add(_batch(batch_id), r.state_level_totals(r.tax_projection(checked)))
         checked.unpersist()
 
     return _run(stream, checkpoint, handle, **kw)
@@ -187,9 +181,10 @@ class DistrictWindows:
         on_time = lines.where(F.col("received_at") < self._closes())
         if reached is not None:  # an hour that was emitted stays as it is
             on_time = on_time.where(self._closes() > F.lit(reached))
-        totals = on_time.groupBy(*self.KEYS).agg(F.sum("voters").alias("voters"), F.count(F.lit(1)).alias("lines"))
+        counted = on_time.select(*self.KEYS, "voters", F.lit(1).cast("long").alias("lines"))
         known = self.open.before(batch_id)
-        totals = add_totals(self.KEYS, ["voters", "lines"])(known, totals)
+        both = counted if known is None else counted.unionByName(known)
+        totals = both.groupBy(*self.KEYS).agg(F.sum("voters").alias("voters"), F.sum("lines").alias("lines"))
         position = batch.agg(F.greatest(F.max("received_at"), F.lit(reached).cast("timestamp")).alias("reached"))
         self._emit(batch_id, materialize(totals), position.first().reached)
         self.position.commit(batch_id, lambda _: position)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linetally.plans.merges import PairCounts, district_totals_at, tax_totals_at
 from linetally.sources.tables import SCHEMAS
 from linetally.storage import fresh_path
 from linetally.streaming import jobs
-from linetally.sinks.stored import AppendLog, StoredTable
+from linetally.sinks.stored import AppendLog
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,35 +34,35 @@ def stream_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word counts over ``book_lines``."""
     store, ckpt = fresh_path(spark, "stream-words"), fresh_path(spark, "stream-words-ckpt")
     _finish(jobs.running_word_counts(table_stream(spark, tables_dir, "book_lines"), store, ckpt))
-    return StoredTable(spark, store).current()
+    return jobs.word_counts_at(spark, store).current()
 
 
 def stream_hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per hour of arrival over ``book_lines``."""
     store, ckpt = fresh_path(spark, "stream-hourly"), fresh_path(spark, "stream-hourly-ckpt")
     _finish(jobs.running_hourly_word_counts(table_stream(spark, tables_dir, "book_lines"), store, ckpt))
-    return StoredTable(spark, store).current()
+    return jobs.hourly_word_counts_at(spark, store).current()
 
 
 def stream_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running pair counts over ``book_lines``."""
     store, ckpt = fresh_path(spark, "stream-pairs"), fresh_path(spark, "stream-pairs-ckpt")
     _finish(jobs.running_pair_counts(table_stream(spark, tables_dir, "book_lines"), store, ckpt))
-    return StoredTable(spark, f"{store}/counts").current()
+    return PairCounts(spark, store).counts.current()
 
 
 def stream_district_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running district totals over ``poll_lines``, bad lines quarantined."""
     store, ckpt = fresh_path(spark, "stream-districts"), fresh_path(spark, "stream-districts-ckpt")
     _finish(jobs.running_district_totals(table_stream(spark, tables_dir, "poll_lines"), store, ckpt))
-    return StoredTable(spark, f"{store}/totals").current()
+    return district_totals_at(spark, store).current()
 
 
 def stream_tax_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running state and level totals over ``tax_lines``, bad lines quarantined."""
     store, ckpt = fresh_path(spark, "stream-tax"), fresh_path(spark, "stream-tax-ckpt")
     _finish(jobs.running_tax_totals(table_stream(spark, tables_dir, "tax_lines"), store, ckpt))
-    return StoredTable(spark, f"{store}/totals").current()
+    return tax_totals_at(spark, store).current()
 
 
 def stream_poll_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from linetally.operators import pairs as p
 from linetally.operators import records as r
 from linetally.operators.words import corpus_word_counts
 from linetally.plans import merges
-from linetally.sinks.stored import AppendLog, StoredTable
+from linetally.sinks.stored import AppendLog, StoredTable, TotalsTable
 from linetally.sources.tables import BOOK_LINES, POLL_LINES, read_table
 from linetally.streaming import jobs
 
@@ -30,17 +30,32 @@ def _write_in_arrival_files(df, folder, files=6):
 def test_stored_table_commits_once(spark, scratch):
     t = StoredTable(spark, f"{scratch}/t")
     one = spark.createDataFrame([("a", 1)], "word string, n bigint")
-    add = merges.add_totals(["word"], ["n"])
-    assert t.commit("b1", lambda cur: add(cur, one))
-    assert not t.commit("b1", lambda cur: add(cur, one))
-    assert t.commit("b2", lambda cur: add(cur, one))
-    assert t.current().first().n == 2
-    assert t.before("b2").first().n == 1
+    assert t.commit("b1", lambda cur: one)
+    assert not t.commit("b1", lambda cur: one.unionByName(cur))
+    assert t.commit("b2", lambda cur: one.unionByName(cur))
+    assert t.current().count() == 2
+    assert t.before("b2").count() == 1
     log = AppendLog(spark, f"{scratch}/log")
     assert log.append("x", one) and not log.append("x", one)
     assert log.current().count() == 1
 
 
+def test_totals_are_added_up_and_rewritten_only_when_doubled(spark, scratch):
+    table = TotalsTable(spark, f"{scratch}/t", ["word"], ["n", "lines"])
+    want, written = Counter(), []
+    for day in range(12):
+        rows = {f"w{i}": i + 1 for i in (range(day, day + 30) if day else range(200))}
+        totals = spark.createDataFrame([(w, n, 1) for w, n in rows.items()], "word string, n bigint, lines bigint")
+        assert table.add(f"d{day}", totals) and not table.add(f"d{day}", totals)
+        want.update(rows)
+        written.append([batch for batch, _ in table.markers()].count("fold"))
+        assert {r.word: r.n for r in table.current().collect()} == want
+    assert written[1] == written[5] == 0 and 1 <= written[-1] <= 2
+    gone = spark.createDataFrame([("w0", -want["w0"], -table.current().where("word = 'w0'").first().lines)], "word string, n bigint, lines bigint")
+    table.add("last", gone)
+    assert table.current().where("word = 'w0'").count() == 0
+
+
 def test_stream_word_counts_with_restart(spark, sf001, scratch):
     lines = read_table(spark, sf001, "book_lines")
     src = f"{scratch}/src"
@@ -52,12 +67,12 @@ def test_stream_word_counts_with_restart(spark, sf001, scratch):
     import time
 
     deadline = time.time() + 60
-    while not StoredTable(spark, store).markers() and time.time() < deadline:
+    while not jobs.word_counts_at(spark, store).markers() and time.time() < deadline:
         time.sleep(0.2)
     q.stop()
     stream = jobs.read_stream(spark, src, BOOK_LINES, max_files_per_trigger=1)
     jobs.running_word_counts(stream, store, ckpt).awaitTermination()
-    got = StoredTable(spark, store).current()
+    got = jobs.word_counts_at(spark, store).current()
     assert _bag(got, ["word", "n"]) == _bag(corpus_word_counts(lines), ["word", "n"])
 
 
@@ -69,8 +84,8 @@ def test_stream_pair_counts_out_of_order(spark, sf001, scratch):
     store, ckpt = f"{scratch}/store", f"{scratch}/ckpt"
     stream = jobs.read_stream(spark, src, BOOK_LINES, max_files_per_trigger=1)
     jobs.running_pair_counts(stream, store, ckpt).awaitTermination()
-    got = StoredTable(spark, f"{store}/counts").current()
-    assert len(StoredTable(spark, f"{store}/counts").markers()) >= 3
+    got = merges.PairCounts(spark, store).counts.current()
+    assert len(merges.PairCounts(spark, store).counts.markers()) >= 3
     assert _bag(got, ["word1", "word2", "n"]) == _bag(p.count_line_rule_pairs(lines), ["word1", "word2", "n"])
 
 
@@ -82,7 +97,7 @@ def test_stream_district_totals(spark, sf001, scratch):
     jobs.running_district_totals(stream, f"{scratch}/s", f"{scratch}/c").awaitTermination()
     checked = r.check_poll_lines(poll)
     want = r.district_totals(r.voter_projection(checked))
-    got = StoredTable(spark, f"{scratch}/s/totals").current()
+    got = merges.district_totals_at(spark, f"{scratch}/s").current()
     assert _bag(got, ["district", "voters", "lines"]) == _bag(want, ["district", "voters", "lines"])
     assert AppendLog(spark, f"{scratch}/s/quarantine").current().count() == r.quarantine(checked).count()
 
@@ -134,16 +149,19 @@ def test_window_stream_with_restart(spark, sf001, scratch):
     assert len(got) == len(want) and {(x.window_start, x.district): [x.voters, x.lines] for x in got} == want
 
 
-def test_pair_merge_with_line_between_counted_lines(spark):
+def test_pair_merge_with_line_between_counted_lines(spark, scratch):
     t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     first = spark.createDataFrame(
         [(1, 1, "f", 1, "a b", t0), (2, 1, "f", 3, "e f", t0)], BOOK_LINES
     )
     late = spark.createDataFrame([(3, 1, "f", 2, "c d", t0)], BOOK_LINES)
-    counts, ends = merges.merge_pair_batch(None, None, first)
-    assert ("b", "e") in {(x.word1, x.word2) for x in counts.collect()}
-    counts, ends = merges.merge_pair_batch(counts, ends, late)
-    got = {(x.word1, x.word2): x.n for x in counts.collect()}
+    pairs = merges.PairCounts(spark, scratch)
+    pairs.merge("first", first)
+    assert ("b", "e") in {(x.word1, x.word2) for x in pairs.counts.current().collect()}
+    pairs.ends.append("late", merges.line_ends(late))  # stopped before the counts were committed
+    for _ in range(2):
+        pairs.merge("late", late)
+    got = {(x.word1, x.word2): x.n for x in pairs.counts.current().collect()}
     assert got == {("a", "b"): 1, ("b", "c"): 1, ("c", "d"): 1, ("d", "e"): 1, ("e", "f"): 1}
 
 
