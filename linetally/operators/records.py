@@ -159,6 +159,14 @@ def top_districts(totals: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def totals_by_area(totals: DataFrame, districts: DataFrame) -> DataFrame:
+    """``area, districts, voters, lines``; districts that are not listed exactly have a null area."""
+    listed = districts.select(F.col("district_code").alias("district"), "area")
+    return totals.join(listed, "district", "left").groupBy("area").agg(
+        F.count(F.lit(1)).alias("districts"), F.sum("voters").alias("voters"), F.sum("lines").alias("lines")
+    )
+
+
 # ---------------------------------------------------------------- tax-return lines
 
 
@@ -252,6 +260,45 @@ def zip_level_totals(checked: DataFrame) -> DataFrame:
     ).agg(F.sum(parse_decimal(field(f, 4))).alias("n_returns"), F.count(F.lit(1)).alias("lines"))
 
 
+#: The zip code of rows that hold the totals of a whole state.
+STATEWIDE = "00000"
+
+
+def statewide_check(by_zip: DataFrame) -> DataFrame:
+    """``state, level, statewide, by_zip, ratio``: the state-wide rows beside the sum of the zip codes."""
+    whole = F.col("zipcode") == STATEWIDE
+    sums = by_zip.groupBy("state", "level").agg(
+        F.sum(F.when(whole, F.col("n_returns"))).alias("statewide"), F.sum(F.when(~whole, F.col("n_returns"))).alias("by_zip")
+    )
+    return sums.withColumn("ratio", F.when(F.col("by_zip") != 0, F.col("statewide") / F.col("by_zip")))
+
+
+#: Lower bounds of the income levels 1 to 6, in dollars; the last level has no upper bound.
+INCOME_BOUNDS = (1, 25_000, 50_000, 75_000, 100_000, 200_000)
+
+
+def median_income(by_zip: DataFrame, states: DataFrame) -> DataFrame:
+    """``state, state_name, n_returns, median_income`` of the listed states, spread evenly within a level.
+
+    State-wide rows would count returns twice and are left out.
+    """
+    levels = range(1, len(INCOME_BOUNDS) + 1)
+    rows = by_zip.where((F.col("zipcode") != STATEWIDE) & F.col("level").between(1, len(INCOME_BOUNDS)))
+    per_level = rows.groupBy(F.trim("state").alias("state_code")).agg(
+        *[F.sum(F.when(F.col("level") == v, F.col("n_returns")).otherwise(0.0)).alias(f"r{v}") for v in levels]
+    )
+    total = sum((F.col(f"r{v}") for v in levels), F.lit(0.0))
+    median = F.lit(float(INCOME_BOUNDS[-1]))
+    for v in reversed(levels[:-1]):
+        below = sum((F.col(f"r{w}") for w in range(1, v)), F.lit(0.0))
+        low, high = INCOME_BOUNDS[v - 1 : v + 1]
+        inside = low + (total / 2 - below) / F.col(f"r{v}") * (high - low)
+        median = F.when(below + F.col(f"r{v}") >= total / 2, inside).otherwise(median)
+    return per_level.where(total > 0).join(states, "state_code").select(
+        F.col("state_code").alias("state"), "state_name", total.alias("n_returns"), median.alias("median_income")
+    )
+
+
 def approx_level_quartiles(projection: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """``level, q25, q50, q75`` of the per-line return counts of levels 1 to 6.
 

@@ -9,7 +9,7 @@ per token of the corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.text import normalize_word
@@ -82,6 +82,46 @@ def word_index(lines: DataFrame) -> DataFrame:
     )
 
 
+#: A misprint is at least so many times rarer than the word that was meant, and has so many characters or more.
+RARER, LEAST_LETTERS = 100, 4
+
+
+def likely_misprints(counts: DataFrame) -> DataFrame:
+    """``word, n, suggestion, suggestion_n``: words one slip away from a far more common one, from stored ``word, n``.
+
+    A slip inserts, drops or replaces one character or swaps two neighbours. Two
+    such words are equal once each has lost at most one character, so only words
+    that share a shortened form are compared.
+    """
+
+    def shortened(word: str) -> Column:
+        length = F.char_length(word)
+        drop = F.transform(
+            F.sequence(F.lit(1), length),
+            lambda i: F.concat(F.col(word).substr(F.lit(1), i - 1), F.col(word).substr(i + 1, length)),
+        )
+        return F.explode(F.array_distinct(F.concat(F.array(word), drop))).alias("form")
+
+    common = counts.where((F.col("n") >= RARER) & (F.col("word") != ""))
+    # Nothing is one slip away from a word that is longer than all common ones by two.
+    longest = common.agg(F.max(F.char_length("word"))).first()[0] or 0
+    rare = counts.where(F.char_length("word").between(LEAST_LETTERS, longest + 1))
+    meant = common.select(F.col("word").alias("suggestion"), F.col("n").alias("suggestion_n"))
+    pairs = rare.select("word", "n", shortened("word")).join(meant.select("*", shortened("suggestion")), "form")
+    pairs = pairs.where(F.col("suggestion_n") >= F.col("n") * RARER).drop("form").distinct()
+    a, b = F.split("word", ""), F.split("suggestion", "")
+    unlike = F.filter(F.arrays_zip(a.alias("a"), b.alias("b")), lambda x: ~x["a"].eqNullSafe(x["b"]))
+    swapped = (
+        (F.char_length("word") == F.char_length("suggestion"))
+        & (F.size(unlike) == 2)
+        & (F.get(unlike, 0)["a"] == F.get(unlike, 1)["b"])
+        & (F.get(unlike, 0)["b"] == F.get(unlike, 1)["a"])
+    )
+    near = pairs.where((F.levenshtein("word", "suggestion") == 1) | swapped)
+    best = near.groupBy("word", "n").agg(F.min(F.struct((-F.col("suggestion_n")).alias("n"), "suggestion")).alias("best"))
+    return best.select("word", "n", "best.suggestion", (-F.col("best.n")).alias("suggestion_n"))
+
+
 def characteristic_words(tokens: DataFrame, k: int = 10, doc_col: str = "doc_id") -> DataFrame:
     """``doc_id, word, n, score, pos``: the ``k`` words that set each document apart, best first.
 

@@ -191,6 +191,23 @@ def district_turnout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.district_turnout(poll_lines_dedup(spark, tables_dir))
 
 
+def district_report_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voters per area of the district list; unlisted spellings form one group."""
+    return r.totals_by_area(district_totals_of(spark, tables_dir), read_table(spark, tables_dir, "districts"))
+
+
+def tax_statewide_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the state-wide rows of the tax lines and their zip codes disagree."""
+    return r.statewide_check(zip_level_totals(spark, tables_dir))
+
+
+def state_median_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median income per state; lines delivered again count once, negative counts not at all."""
+    once = read_table(spark, tables_dir, "tax_lines").dropDuplicates(["file_name", "line_no", "line"])
+    counted = r.check_tax_lines(once).where(r.parse_decimal(r.field(F.col("fields"), 4)) >= 0)
+    return r.median_income(r.zip_level_totals(counted), read_table(spark, tables_dir, "states"))
+
+
 def multi_input_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus and poll-station lines as one bag: ``source, line_id, line``."""
     books = read_table(spark, tables_dir, "book_lines").select(

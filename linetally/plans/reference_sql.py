@@ -358,6 +358,35 @@ FROM (
 ) WHERE voters IS NOT NULL AND ballots IS NOT NULL GROUP BY district
 """
 
+DISTRICT_REPORT_BY_AREA_SQL = f"""
+SELECT area, count(*) AS districts, CAST(sum(voters) AS BIGINT) AS voters, CAST(sum(lines) AS BIGINT) AS lines
+FROM ({DISTRICT_TOTALS_SQL}) t LEFT JOIN districts d ON t.district = d.district_code GROUP BY area
+"""
+
+TAX_STATEWIDE_CHECK_SQL = f"""
+SELECT *, CASE WHEN by_zip <> 0 THEN statewide / by_zip END AS ratio FROM (
+  SELECT state, level, sum(n_returns) FILTER (WHERE zipcode = '00000') AS statewide,
+         sum(n_returns) FILTER (WHERE zipcode <> '00000') AS by_zip
+  FROM ({ZIP_LEVEL_TOTALS_SQL}) GROUP BY state, level
+)
+"""
+
+STATE_MEDIAN_INCOME_SQL = f"""
+WITH counted AS (
+  SELECT state_code, state_name, level, sum(n_returns) AS n
+  FROM ({TAX_PROJECTION_SQL}) p JOIN states ON trim(upper(p.state), ' ') = state_code
+  WHERE level BETWEEN 1 AND 6 AND n_returns >= 0 AND line_id IN (
+    SELECT min(line_id) FROM tax_lines WHERE split_part(line, ',', 3) <> '00000' GROUP BY file_name, line_no, line
+  ) GROUP BY ALL
+), summed AS (
+  SELECT *, sum(n) OVER (PARTITION BY state_code ORDER BY level) AS upto, sum(n) OVER (PARTITION BY state_code) AS total FROM counted
+)
+SELECT state_code AS state, state_name, total AS n_returns, CASE level WHEN 6 THEN 200000.0 ELSE
+  [1, 25000, 50000, 75000, 100000][level] + (total / 2 - (upto - n)) / n * [24999, 25000, 25000, 25000, 100000][level] END AS median_income
+FROM summed WHERE total > 0 AND upto >= total / 2
+QUALIFY row_number() OVER (PARTITION BY state_code ORDER BY level) = 1
+"""
+
 BY_QUERY = {
     "whitespace_tokens": WHITESPACE_TOKENS_SQL,
     "normalize_words": NORMALIZE_WORDS_SQL,
@@ -410,4 +439,7 @@ BY_QUERY = {
     "book_keywords": BOOK_KEYWORDS_SQL,
     "serial_pair_report": SERIAL_PAIR_REPORT_SQL,
     "district_turnout": DISTRICT_TURNOUT_SQL,
+    "district_report_by_area": DISTRICT_REPORT_BY_AREA_SQL,
+    "tax_statewide_check": TAX_STATEWIDE_CHECK_SQL,
+    "state_median_income": STATE_MEDIAN_INCOME_SQL,
 }

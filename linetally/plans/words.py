@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from linetally.operators import tokens as tok
 from linetally.operators import words as w
+from linetally.operators.dedup import first_delivery
 from linetally.sinks.text import tab_line, write_single_file, write_table
 from linetally.sources.tables import Reader, read_parquet, read_table
 from linetally.sources.text import read_lines
-from linetally.storage import fresh_path, materialize
+from linetally.storage import fresh_path, materialize, store
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,6 +117,12 @@ def book_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.characteristic_words(tok.whitespace_tokens(_lines(spark, tables_dir), keys=("doc_id",)), 10)
 
 
+def misprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, n, suggestion, suggestion_n``: likely misprints; lines delivered again count once."""
+    lines = first_delivery(_lines(spark, tables_dir), ["doc_id", "line_no", "line"])
+    return w.likely_misprints(store(w.corpus_word_counts(lines, "spec"), "word-counts"))
+
+
 def normalize_fixed_point(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``token, fixed, rounds, n``: repeated normalization of each distinct token."""
     t = tok.whitespace_tokens(_lines(spark, tables_dir), keys=())

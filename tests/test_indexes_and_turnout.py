@@ -1,4 +1,4 @@
-"""Word index, keywords, serial pairs and turnout on hand-worked lines."""
+"""Word index, keywords, misprints, serial pairs and turnout on hand-worked lines."""
 
 import math
 
@@ -81,3 +81,25 @@ def test_turnout_reads_quoted_names_whole(spark):
     for table in (lines, first_delivery(again, ["file_name", "line_no", "line"])):
         got = {x.district: tuple(x)[1:] for x in r.district_turnout(table).collect()}
         assert got == {"7": (2, 150, 100, 100 / 150), "0": (1, 0, 0, None)}
+
+
+def _slip(a, b):
+    """Whether one insertion, removal, replacement or swap of neighbours turns ``a`` into ``b``."""
+    cuts = [(b[:i], b[i:]) for i in range(len(b) + 1)]
+    letters = set(a)
+    forms = {x + y[1:] for x, y in cuts if y} | {x + y[1] + y[0] + y[2:] for x, y in cuts if len(y) > 1}
+    forms |= {x + c + y[k:] for x, y in cuts for c in letters for k in (0, 1)}
+    return a != b and a in forms
+
+
+def test_misprints_match_a_comparison_of_all_words(spark):
+    common = {"friend": 900, "friends": 500, "form": 800, "from": 800, "the": 5000, "élan": 300, "trial": 100}
+    rare = ["freind", "frend", "friendd", "frienb", "fiends", "frmo", "fromm", "teh", "thee", "elan", "élna", "trail", "dirfen", "x" * 500]
+    counts = {**common, **{word: i % 5 + 1 for i, word in enumerate(rare)}}
+    want = {}
+    for word, n in counts.items():
+        near = [(-m, other) for other, m in counts.items() if m >= 100 * n and _slip(word, other)]
+        if len(word) >= 4 and near:
+            want[word] = (n, min(near)[1], -min(near)[0])
+    got = w.likely_misprints(spark.createDataFrame(list(counts.items()), "word string, n bigint")).collect()
+    assert {tuple(x)[0]: tuple(x)[1:] for x in got} == want and {"freind", "frmo", "thee", "élna"} <= set(want)

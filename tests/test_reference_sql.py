@@ -58,6 +58,9 @@ QUERIES = {
     "book_keywords": words.book_keywords,
     "serial_pair_report": pairs.serial_pair_report,
     "district_turnout": records.district_turnout,
+    "district_report_by_area": records.district_report_by_area,
+    "tax_statewide_check": records.tax_statewide_check,
+    "state_median_income": records.state_median_income,
 }
 
 
