@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from linetally.operators import pairs as p
 from linetally.operators import tokens as tok
+from linetally.operators.graph import connected_components, weighted_pagerank
+from linetally.operators.ordering import add_position
+from linetally.operators.words import corpus_word_counts
 from linetally.sinks.text import tab_line, write_lines
 from linetally.sources.tables import BOOK_LINES, read_parquet, read_table, table_path
 from linetally.sources.text import read_lines
-from linetally.storage import fresh_path, materialize
+from linetally.storage import fresh_path, materialize, store
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,8 +100,6 @@ def next_word_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_association(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word1, word2, n, pmi`` for pairs of different words under the written rule."""
-    from linetally.operators.words import corpus_word_counts
-
     lines = _lines(spark, tables_dir)
     pairs = spec_pair_counts(lines).where(F.col("word1") != F.col("word2"))
     words = corpus_word_counts(lines, "spec")
@@ -203,26 +204,30 @@ def pair_report_from_files(spark: SparkSession, paths: list[str], out_path: str)
     return ranked.select("word1", "word2", "n", "pos")
 
 
+def _pair_graph(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored ``word, node`` and ``src, dst, w`` of the written-rule pair graph.
+
+    Nodes are the places of the words in order, so the steps of a graph algorithm
+    move numbers only, and the smallest node is the smallest word.
+    """
+    names = corpus_word_counts(lines, "spec").select("word")
+    nodes = store(add_position(names, [("word", True)], "node"), "graph-nodes")
+    first = nodes.select(F.col("word").alias("word1"), F.col("node").alias("src"))
+    second = nodes.select(F.col("word").alias("word2"), F.col("node").alias("dst"))
+    edges = spec_pair_counts(lines).join(first, "word1").join(second, "word2")
+    return nodes, store(edges.select("src", "dst", F.col("n").alias("w")), "graph-edges")
+
+
 def pair_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, component, size``: connected components of the written-rule pair graph."""
-    from linetally.operators.graph import connected_components
-    from linetally.operators.words import corpus_word_counts
-
-    lines = _lines(spark, tables_dir)
-    nodes = corpus_word_counts(lines, "spec").select(F.col("word").alias("node"))
-    edges = spec_pair_counts(lines).select(F.col("word1").alias("src"), F.col("word2").alias("dst"))
-    comps = connected_components(nodes, edges)
-    return comps.select(F.col("node").alias("word"), "component", "size")
+    nodes, edges = _pair_graph(_lines(spark, tables_dir))
+    found = connected_components(nodes, edges).join(nodes, "node")
+    names = nodes.select(F.col("node").alias("component"), F.col("word").alias("smallest"))
+    return found.join(names, "component").select("word", F.col("smallest").alias("component"), "size")
 
 
 def pair_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, rank``: weighted PageRank (damping 0.85) on the written-rule pair graph."""
-    from linetally.operators.graph import weighted_pagerank
-
-    counts = spec_pair_counts(_lines(spark, tables_dir))
-    forward = counts.select(F.col("word1").alias("src"), F.col("word2").alias("dst"), F.col("n").alias("w"))
-    backward = counts.where(F.col("word1") != F.col("word2")).select(
-        F.col("word2").alias("src"), F.col("word1").alias("dst"), F.col("n").alias("w")
-    )
-    ranks = weighted_pagerank(forward.unionByName(backward))
-    return ranks.select(F.col("node").alias("word"), "rank")
+    nodes, edges = _pair_graph(_lines(spark, tables_dir))
+    backward = edges.where("src <> dst").select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")
+    return weighted_pagerank(edges.unionByName(backward)).join(nodes, "node").select("word", "rank")
