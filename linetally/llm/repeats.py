@@ -37,6 +37,9 @@ WINDOW = 20
 ANCHOR_WORDS = 8
 #: Words that one index holds, give or take the passages of a single anchor.
 PIECE = 1 << 18
+#: Anchors in the sketch that looks for the commonest ones, and the most it reports.
+TRACKED = 1 << 16
+REPORTED = 1 << 12
 _LAST_ID = (1 << 63) - 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -299,8 +302,16 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shared_passages(docs: DataFrame) -> DataFrame:
     """``anchor, window, id, doc, start, body`` of the passages in ``doc_id, text, doc`` whose anchor occurs again."""
     runs = docs.select("doc", "text").mapInArrow(_anchors, "anchor long, doc long, start int, windows int")
-    seen = runs.withColumn("seen", F.expr("count(1) over (partition by anchor)")).where("seen > 1")
-    common = (F.col("seen") > PIECE // (2 * WINDOW - ANCHOR_WORDS)).alias("common")
+    # An anchor is common when its passages would fill a piece by themselves.
+    most = PIECE // (2 * WINDOW - ANCHOR_WORDS)
+    # A sketch proposes the commonest anchors. Theirs need no exact count, so their rows are spread by document
+    # instead of meeting in one task; all others are counted, and come out right whatever the sketch says.
+    top = runs.agg(F.expr(f"approx_top_k(anchor, {REPORTED}, {TRACKED})").alias("top")).select(F.inline("top"))
+    top = top.where(F.col("count") > most).select(F.col("item").alias("anchor"), F.lit(True).alias("known"))
+    spread = runs.join(F.broadcast(top), "anchor", "left").withColumn("spread", F.when(F.col("known"), F.col("doc"))).drop("known")
+    counted = spread.withColumn("seen", F.expr("count(1) over (partition by anchor, spread)"))
+    seen = counted.where("seen > 1 or spread is not null")
+    common = (F.col("spread").isNotNull() | (F.col("seen") > most)).alias("common")
     by_doc = seen.groupBy("doc").agg(F.collect_set(F.struct("anchor", "start", "windows", common)).alias("runs"))
     # Both joins use the same shuffle of the documents.
     return (
