@@ -40,6 +40,8 @@ PIECE = 1 << 18
 #: Anchors in the sketch that looks for the commonest ones, and the most it reports.
 TRACKED = 1 << 16
 REPORTED = 1 << 12
+#: Windows of common anchors that a task remembers before it hands them on.
+FIRSTS = 1 << 16
 _LAST_ID = (1 << 63) - 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -182,7 +184,15 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each run: ``anchor, window, id, doc, start, body`` from texts with their ``runs``.
 
     Runs of a common anchor become one row for each window, with its hash as ``window`` and no words.
+    Of equal windows a task hands on the first it has seen; the others are repeats whatever other
+    tasks hold, and come with neither ``window`` nor words, spread over all tasks.
     """
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string())
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["anchor", "window", "id", "doc", "start", "body"])
+
+    firsts: dict[tuple[int, int], tuple[int, int, int]] = {}
     for batch in batches:
         for part in slices(batch, "text"):
             rows = []
@@ -191,16 +201,22 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for r in runs:
                     if r["common"]:
                         for at in range(r["start"], r["start"] + r["windows"]):
-                            window = xxhash.xxh64_intdigest(b" ".join(words[at : at + WINDOW])) >> 1
-                            rows.append((r["anchor"], window, number, doc, at, None))
+                            key = r["anchor"], xxhash.xxh64_intdigest(b" ".join(words[at : at + WINDOW])) >> 1
+                            own = number, doc, at
+                            first = firsts.setdefault(key, own)
+                            if own != first:
+                                firsts[key], again = min(own, first), max(own, first)
+                                rows.append((again[1] ^ again[2], None, *again, None))
                         continue
                     body = b" ".join(words[r["start"] : r["start"] + r["windows"] + WINDOW - 1])
                     rows.append((r["anchor"], None, number, doc, r["start"], body.decode()))
             if rows:
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string())
-                yield pa.record_batch(
-                    [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["anchor", "window", "id", "doc", "start", "body"]
-                )
+                yield table(rows)
+            if len(firsts) > FIRSTS:
+                yield table([(*key, *own, None) for key, own in firsts.items()])
+                firsts.clear()
+    if firsts:
+        yield table([(*key, *own, None) for key, own in firsts.items()])
 
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,6 +274,11 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch({"doc": pa.array(again[0]), "low": pa.array(low), "high": pa.array(low + np.int32(WINDOW))})
 
     for batch in batches:
+        known = pa.compute.and_(batch.column("window").is_null(), batch.column("body").is_null())
+        if known.true_count:
+            low = batch.column("start").filter(known)
+            yield pa.record_batch({"doc": batch.column("doc").filter(known), "low": low, "high": pa.compute.add(low, pa.scalar(WINDOW, pa.int32()))})
+            batch = batch.filter(pa.compute.invert(known))
         single = batch.column("window").is_valid()
         if single.true_count:
             yield later(batch.filter(single))

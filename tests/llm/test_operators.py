@@ -79,6 +79,28 @@ def test_passages_around_a_common_line_do_not_gather(spark, monkeypatch):
     assert len(sizes) > 60 and max(sizes) <= 500 // 32
 
 
+@pytest.mark.parametrize("remembered", [1 << 16, 3])
+def test_copies_of_a_common_passage_do_not_gather(spark, monkeypatch, remembered):
+    monkeypatch.setattr(repeats, "PIECE", 500)
+    monkeypatch.setattr(repeats, "FIRSTS", remembered)
+    rng = random.Random(6)
+    passage = words(rng, 25)
+    rows = [(i, " ".join(passage * (1 + i % 3) + words(rng, 5))) for i in range(300)]
+    docs = spark.createDataFrame(rows + rows[:9], "doc_id long, text string").repartition(4)
+    passages = repeats.shared_passages(docs.selectExpr("*", "doc_id as doc")).where("window is not null")
+    # Each task hands on a window once, or once for each time that its memory was full.
+    assert remembered == 3 or passages.groupBy("anchor", "window").count().agg({"count": "max"}).first()[0] <= 8
+    seen, want = set(), {}
+    for i, text in rows:
+        own, gone = text.split(), set()
+        for at in range(len(own) - 19):
+            window = tuple(own[at : at + 20])
+            gone |= set(range(at, at + 20)) if window in seen else set()
+            seen.add(window)
+        want[i] = len(gone)
+    assert {r.doc_id: r.n_removed for r in repeats.without_repeats(docs).collect()} == want
+
+
 def test_near_copies(docs):
     def fingerprint(text):
         own = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
