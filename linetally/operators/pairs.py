@@ -126,27 +126,31 @@ def canonical_pairs(kept: DataFrame) -> DataFrame:
 
 
 def count_line_rule_pairs(
-    lines: DataFrame, doc_cols: Sequence[str] = ("doc_id",), order_cols: Sequence[str] = LINE_ORDER
+    lines: DataFrame,
+    doc_cols: Sequence[str] = ("doc_id",),
+    order_cols: Sequence[str] = LINE_ORDER,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """``word1, word2, n`` under the line rule, normalizing distinct raw pairs only.
+    """``*by, word1, word2, n`` under the line rule, normalizing distinct raw pairs only; ``by`` is among ``doc_cols``.
 
     Raw token pairs are counted first (map-side partial aggregation), so the
     normalization runs once per distinct raw pair, and the counts are summed
     again after the words are canonicalized.
     """
     sequence = in_sequence(lines, space_split("line"), doc_cols, order_cols)
-    inline = sequence.select(F.lit(True).alias("inline"), F.inline(_neighbours(F.col("words"))))
-    cross = _across_lines(sequence, doc_cols).select(F.lit(False).alias("inline"), "prev", "word")
-    raw = inline.unionByName(cross).groupBy("inline", "prev", "word").agg(
+    inline = sequence.select(F.lit(True).alias("inline"), *by, F.inline(_neighbours(F.col("words"))))
+    cross = _across_lines(sequence, doc_cols, by).select(F.lit(False).alias("inline"), *by, "prev", "word")
+    raw = inline.unionByName(cross).groupBy("inline", *by, "prev", "word").agg(
         F.count(F.lit(1)).alias("n")
     )
     normal = raw.select(
         "inline",
+        *by,
         normalize_word("prev", "pair").alias("a"),
         normalize_word("word", "pair").alias("b"),
         "n",
     ).where((F.col("a") != "") & (F.col("inline") | (F.col("b") != "")))
-    return normal.select(*canonical(F.col("a"), F.col("b")), "n").groupBy("word1", "word2").agg(
+    return normal.select(*by, *canonical(F.col("a"), F.col("b")), "n").groupBy(*by, "word1", "word2").agg(
         F.sum("n").cast("bigint").alias("n")
     )
 

@@ -7,7 +7,9 @@ map-side partial sums, so each task ships one row per key it has seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.fields import (
@@ -129,6 +131,70 @@ def district_turnout(poll_lines: DataFrame) -> DataFrame:
     return totals.withColumn("turnout", F.when(F.col("voters") != 0, F.col("ballots_cast") / F.col("voters")))
 
 
+#: Counts below this have uneven last digits by nature.
+LEAST_COUNT = 100
+
+
+def digit_test(poll_lines: DataFrame) -> DataFrame:
+    """``district, lines, chi2, p_value``: how far the last digits of the voter counts are from evenly spread.
+
+    ``p_value`` is the chance that honest counts are as uneven, to 6 decimals. All
+    spellings of a district code are one district.
+    """
+    f = F.col("f")
+    counts = poll_lines.select(split_quoted_fields("line").alias("f")).select(
+        canonical_district(field(f, 0)).alias("district"), parse_count(field(f, 3)).alias("voters")
+    )
+    seen = [F.count_if(F.col("voters") % 10 == digit).alias(f"d{digit}") for digit in range(10)]
+    per_district = counts.where(F.col("voters") >= LEAST_COUNT).groupBy("district").agg(F.count(F.lit(1)).alias("lines"), *seen)
+    even = F.col("lines") / 10
+    chi2 = sum(((F.col(f"d{digit}") - even) ** 2 / even for digit in range(10)), F.lit(0.0))
+    return per_district.select("district", "lines", chi2.alias("chi2")).withColumn("p_value", chi2_tail(F.col("chi2")))
+
+
+def chi2_tail(chi2: F.Column) -> F.Column:
+    """Chance that a chi-square variable with 9 degrees of freedom reaches ``chi2``, to 6 decimals."""
+    x = chi2 / 2
+    # The series of the incomplete gamma function at 9/2: each term is the one before times x / (9/2 + k).
+    first = F.exp(-x) * F.pow(x, F.lit(4.5)) / math.gamma(5.5)
+    start = F.struct(first.alias("term"), first.alias("total"))
+
+    def add(state: F.Column, k: F.Column) -> F.Column:
+        term = state["term"] * x / (k + 4.5)
+        return F.struct(term.alias("term"), (state["total"] + term).alias("total"))
+
+    below = F.aggregate(F.sequence(F.lit(1), F.lit(200)), start, add, lambda state: state["total"])
+    # From 100 on the chance is below 1e-16.
+    return F.when(chi2 >= 100, 0.0).otherwise(F.round(F.greatest(1 - below, F.lit(0.0)), 6))
+
+
+def station_reports(poll_lines: DataFrame) -> DataFrame:
+    """``district, station, reported_at, line_id, voters`` of the lines that report a count of voters."""
+    f = F.col("f")
+    reports = poll_lines.select("reported_at", "line_id", split_quoted_fields("line").alias("f")).select(
+        canonical_district(field(f, 0)).alias("district"),
+        F.trim(field(f, 2)).alias("station"),
+        "reported_at",
+        "line_id",
+        parse_count(field(f, 3)).alias("voters"),
+    )
+    return reports.where("voters is not null")
+
+
+def station_periods(reports: DataFrame) -> DataFrame:
+    """``district, station, voters, valid_from, valid_to``: the times through which a station's count stayed the same.
+
+    Of reports at one moment the one with the highest ``line_id`` counts. A station reports a
+    few times a day at most, so its history is small however many stations there are.
+    """
+    moments = reports.groupBy("district", "station", "reported_at").agg(F.max_by("voters", "line_id").alias("voters"))
+    in_time = Window.partitionBy("district", "station").orderBy("reported_at")
+    opening = moments.withColumn("before", F.lag("voters").over(in_time)).where("not voters <=> before")
+    return opening.select(
+        "district", "station", "voters", F.col("reported_at").alias("valid_from"), F.lead("reported_at").over(in_time).alias("valid_to")
+    )
+
+
 def district_code_variants(totals: DataFrame) -> DataFrame:
     """Districts whose canonical code is written in more than one way, with totals per spelling."""
     keyed = totals.withColumn("canonical", canonical_district(F.col("district")))

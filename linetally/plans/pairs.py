@@ -56,6 +56,11 @@ def pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.count_line_rule_pairs(_lines(spark, tables_dir))
 
 
+def pair_counts_by_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, word1, word2, n``: the pair counts of each book by itself."""
+    return p.count_line_rule_pairs(_lines(spark, tables_dir), by=("doc_id",))
+
+
 def pairs_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``n, word1, word2, pos`` ranked by n descending, then the words."""
     return p.rank_pairs(pair_count(spark, tables_dir))

@@ -191,6 +191,11 @@ def district_turnout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.district_turnout(poll_lines_dedup(spark, tables_dir))
 
 
+def district_digit_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district, whether the last digits of its voter counts are evenly spread; lines delivered again count once."""
+    return r.digit_test(poll_lines_dedup(spark, tables_dir))
+
+
 def district_report_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Voters per area of the district list; unlisted spellings form one group."""
     return r.totals_by_area(district_totals_of(spark, tables_dir), read_table(spark, tables_dir, "districts"))

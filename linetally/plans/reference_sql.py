@@ -387,6 +387,37 @@ FROM summed WHERE total > 0 AND upto >= total / 2
 QUALIFY row_number() OVER (PARTITION BY state_code ORDER BY level) = 1
 """
 
+_COUNTED_REPORTS = f"""
+SELECT CASE WHEN regexp_full_match({_DISTRICT_CODE}, '0+') THEN '0' ELSE ltrim({_DISTRICT_CODE}, '0') END AS district,
+       trim(f[3], ' ') AS station, reported_at, line_id,
+       CASE WHEN regexp_full_match(trim(f[4], ' '), '[0-9]+') THEN try_cast(trim(f[4], ' ') AS BIGINT) END AS voters
+FROM (SELECT *, {_QUOTED_FIELDS} AS f FROM ({POLL_LINES_DEDUP_SQL}))
+"""
+
+# The chance of a higher chi-square with 9 degrees of freedom, term by term; it is 0 to 6 decimals from 100 on.
+DISTRICT_DIGIT_TEST_SQL = f"""
+WITH digits AS (SELECT district, voters % 10 AS digit, count(*) AS seen FROM ({_COUNTED_REPORTS}) WHERE voters >= 100 GROUP BY ALL),
+tested AS (SELECT district, CAST(sum(seen) AS BIGINT) AS lines, 10 * sum(seen * seen) / sum(seen) - sum(seen) AS chi2 FROM digits GROUP BY district)
+SELECT *, CASE WHEN chi2 >= 100 THEN 0 WHEN chi2 < 1e-9 THEN 1 ELSE round(1 - list_sum(list_transform(range(0, 300),
+  lambda k: exp((4.5 + k) * ln(chi2 / 2) - chi2 / 2 - lgamma(5.5 + k)))), 6) END AS p_value
+FROM tested
+"""
+
+STATION_HISTORY_SQL = f"""
+WITH moments AS (
+  SELECT district, station, reported_at, voters FROM ({_COUNTED_REPORTS}) WHERE voters IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY district, station, reported_at ORDER BY line_id DESC) = 1
+), opening AS (
+  SELECT * FROM moments
+  QUALIFY voters IS DISTINCT FROM lag(voters) OVER (PARTITION BY district, station ORDER BY reported_at)
+)
+SELECT district, station, voters, reported_at AS valid_from,
+       lead(reported_at) OVER (PARTITION BY district, station ORDER BY reported_at) AS valid_to
+FROM opening
+"""
+
+PAIR_COUNTS_BY_BOOK_SQL = f"SELECT doc_id, word1, word2, count(*) AS n FROM ({CANONICAL_PAIRS_SQL}) GROUP BY ALL"
+
 BY_QUERY = {
     "whitespace_tokens": WHITESPACE_TOKENS_SQL,
     "normalize_words": NORMALIZE_WORDS_SQL,
@@ -442,4 +473,7 @@ BY_QUERY = {
     "district_report_by_area": DISTRICT_REPORT_BY_AREA_SQL,
     "tax_statewide_check": TAX_STATEWIDE_CHECK_SQL,
     "state_median_income": STATE_MEDIAN_INCOME_SQL,
+    "district_digit_test": DISTRICT_DIGIT_TEST_SQL,
+    "station_history": STATION_HISTORY_SQL,
+    "pair_counts_by_book": PAIR_COUNTS_BY_BOOK_SQL,
 }

@@ -52,9 +52,12 @@ def read_bag_of_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
 
 
 def read_as_table(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Raw files in the layout of a table of lines: ``line`` and ``file_name`` are filled, all else is null."""
+    """Raw files in the layout of a table of lines: ``line`` and ``file_name`` are filled, all else is null.
+
+    Every path is a file or a folder with all that lies below it, whatever the folders are called.
+    """
     known = {"line": F.col("value"), "file_name": F.col("_metadata.file_path")}
-    return spark.read.text(list(paths)).select(
+    return spark.read.option("recursiveFileLookup", True).text(list(paths)).select(
         *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
     )
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from linetally.plans import pairs, records, words
+from linetally.plans import history, pairs, records, words
 from linetally.plans.reference_sql import BY_QUERY
 from tests.compare import compare, duckdb_on
 
@@ -58,6 +58,9 @@ QUERIES = {
     "book_keywords": words.book_keywords,
     "serial_pair_report": pairs.serial_pair_report,
     "district_turnout": records.district_turnout,
+    "district_digit_test": records.district_digit_test,
+    "station_history": history.station_history,
+    "pair_counts_by_book": pairs.pair_counts_by_book,
     "district_report_by_area": records.district_report_by_area,
     "tax_statewide_check": records.tax_statewide_check,
     "state_median_income": records.state_median_income,
