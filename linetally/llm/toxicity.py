@@ -13,6 +13,11 @@ for the kernel: a word is described by its similarity to each of them. As each
 similarity is a sum over subsequences, so is the learned score, and scoring a
 text looks up one weight for each of its subsequences.
 
+Other toxic documents hold no word of their own, but use some words far more
+than clean ones do. A second machine therefore compares whole documents: two are
+close if their words share subsequences on average, with labelled documents as
+landmarks. A document's score is the higher of both probabilities.
+
 A null or empty text scores like one without any telling word. Without labels of
 both kinds every document scores 0.
 """
@@ -40,7 +45,14 @@ ROUNDS = 3
 USUAL = 0.98
 THRESHOLD = 0.7
 
+#: Labelled documents of each kind that stand for the kernel of documents, and the weight of an error against a plain model.
+DOCUMENT_LANDMARKS = 400
+DOCUMENT_COST = 100.0
+
 _BITS = 20
+#: Binary logarithm of the places in a document's profile, which subsequences share, and the profiles held at once.
+_PLACES_BITS = 14
+_TEXTS_AT_ONCE = 128
 #: Places of the four letters of a subsequence, and its weight by the span it covers.
 _PATTERNS = [(0, a, b, span) for span in (3, 4, 5) for a, b in combinations(range(1, span), 2)]
 _WEIGHT = {3: 1.0, 4: 0.8, 5: 0.64}
@@ -67,13 +79,26 @@ class Letters:
     def subsequences(self) -> Iterator[tuple[int, np.ndarray]]:
         """Span and numbers of the subsequences from each place; those that leave the word have the number 0."""
         codes = [c[self.stream] for c in _CODES]
-        ends = np.append(self.begin[1:], len(self.stream) - 1)
+        ends = np.append(self.begin[1:], len(self.stream) - 1)[: len(self.begin)]
         left = np.repeat(ends, np.diff(np.append(self.begin, len(self.stream) - 1))) - np.arange(len(self.stream) - 1)
         for _, a, b, span in _PATTERNS:
             n = max(0, len(self.stream) - span)
             name = codes[0][:n] + codes[1][a : a + n] + codes[2][b : b + n] + codes[3][span : span + n]
             yield span, np.where(left[:n] >= span, (name >> np.uint32(32 - _BITS)) | np.uint32(1), np.uint32(0))
 
+    def profiles(self) -> np.ndarray:
+        """One row for each text: the mean of its words' subsequence counts, every word having length one."""
+        places, lengths = 1 << _PLACES_BITS, np.diff(np.append(self.begin, len(self.stream) - 1))
+        found = np.zeros((len(self.first) - 1, places), np.float32)
+        words = np.diff(self.first)
+        row = np.repeat(np.repeat(np.arange(len(words)) * places, words), lengths)
+        share = np.repeat((1 / (self.norm * np.repeat(words, words))).astype(np.float32), lengths)
+        for span, names in self.subsequences():
+            n = len(names)
+            amount = share[:n] * np.float32(_WEIGHT[span])
+            amount[names == 0] = 0
+            np.add.at(found.reshape(-1), row[:n] + (names >> np.uint32(_BITS - _PLACES_BITS)), amount)
+        return found
 
     def word(self, i: int) -> str:
         """Word ``i``, spelled out."""
@@ -96,30 +121,58 @@ def letters_of(texts: pa.Array) -> Letters:
     return Letters(stream, begin[:-1], np.sqrt(np.maximum(square, 1)).astype(np.float32), words.first)
 
 
+@dataclass
+class Manner:
+    """How toxic documents choose their words: a direction among document profiles, and its curve to a probability."""
+
+    mean: np.ndarray
+    spread: np.ndarray
+    direction: np.ndarray
+    slope: float
+    middle: float
+
+    def probability(self, profiles: np.ndarray) -> np.ndarray:
+        """Probability that each profile is that of a toxic document; 0 for one without words."""
+        found = _logistic(self.slope, self.middle, _standard(profiles, self.mean, self.spread) @ self.direction)
+        return np.where(profiles.any(axis=1), found, 0.0)
+
+
+def _logistic(slope: float, middle: float, x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(slope * (x - middle), -50, 50)))
+
+
+def _standard(profiles: np.ndarray, mean: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Profiles as differences from the mean, rare subsequences raised, each of length one."""
+    moved = (profiles - mean) / spread
+    return moved / (np.linalg.norm(moved, axis=1, keepdims=True) + np.float32(1e-9))
+
+
 @dataclass
 class ToxicityModel:
-    """Weights of subsequences, and the curve from a document's highest word to a probability."""
+    """Weights of subsequences, the curve from a document's highest word to a probability, and the manner of whole documents."""
 
     weights: np.ndarray
     slope: float
     middle: float
+    manner: Manner | None = None
 
     def __getstate__(self) -> dict:
         used = np.flatnonzero(self.weights)
-        return {"used": used, "values": self.weights[used], "slope": self.slope, "middle": self.middle}
+        return {"used": used, "values": self.weights[used], "slope": self.slope, "middle": self.middle, "manner": self.manner}
 
     def __setstate__(self, state: dict) -> None:
         self.weights = np.zeros(1 << _BITS, np.float32)
         self.weights[state["used"]] = state["values"]
-        self.slope, self.middle = state["slope"], state["middle"]
+        self.slope, self.middle, self.manner = state["slope"], state["middle"], state["manner"]
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability that each text is toxic."""
-        letters = letters_of(texts)
-        return self.probability(_highest(letters.sums(self.weights), letters.first))
-
-    def probability(self, highest: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * (highest - self.middle), -50, 50)))
+        found = [np.zeros(0)]
+        for low in range(0, len(texts), _TEXTS_AT_ONCE):
+            letters = letters_of(texts.slice(low, _TEXTS_AT_ONCE))
+            score = _logistic(self.slope, self.middle, _highest(letters.sums(self.weights), letters.first))
+            found.append(np.maximum(score, self.manner.probability(letters.profiles())) if self.manner else score)
+        return np.concatenate(found)
 
 
 def _highest(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -233,9 +286,49 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
 
     highest = _highest(score, np.searchsorted(text_of, np.arange(len(texts) + 1)))
     model.slope, model.middle = _curve(highest, toxic)
+    model.manner = _manner(texts, toxic)
     return model
 
 
+def _manner(texts: list[str], toxic: np.ndarray) -> Manner | None:
+    """Learn from whole documents; None where a label has fewer than two."""
+    kinds = [np.flatnonzero(toxic == label) for label in (1, 0)]
+    if min(map(len, kinds)) < 2:
+        return None
+
+    def profiles(rows: np.ndarray) -> Iterator[np.ndarray]:
+        for low in range(0, len(rows), _TEXTS_AT_ONCE):
+            yield letters_of(pa.array([texts[i] for i in rows[low : low + _TEXTS_AT_ONCE]], pa.string())).profiles()
+
+    everything, total, squares = np.arange(len(texts)), 0.0, 0.0
+    for part in profiles(everything):
+        total, squares = total + part.sum(0, dtype=float), squares + np.square(part).sum(0, dtype=float)
+    mean = total / len(texts)
+    deviation = np.sqrt(np.maximum(squares / len(texts) - mean**2, 0))
+    mean, spread = mean.astype(np.float32), np.sqrt(deviation + 1e-5).astype(np.float32)
+
+    rng = np.random.default_rng(5)
+    marks = np.concatenate([rng.permutation(kind)[:DOCUMENT_LANDMARKS] for kind in kinds])
+    landmarks = np.concatenate([_standard(part, mean, spread) for part in profiles(marks)])
+    kernel = np.concatenate([_standard(part, mean, spread) @ landmarks.T for part in profiles(everything)]).astype(float)
+    values, vectors = np.linalg.eigh(kernel[marks])
+    live = values > 1e-6 * max(values[-1], 1e-6)
+    root = vectors[:, live] / np.sqrt(values[live])
+    x, y = kernel @ root, np.where(toxic == 1, 1.0, -1.0)
+    cost = np.where(toxic == 1, len(kinds[1]) / len(kinds[0]), 1.0) * DOCUMENT_COST
+
+    # The curve is fitted to scores of documents that the machine had not seen.
+    unseen, fold = np.zeros(len(texts)), np.zeros(len(texts), int)
+    for kind in kinds:
+        fold[kind] = np.arange(len(kind)) % 5
+    for f in range(5):
+        learned = _svm(x[fold != f], y[fold != f], cost[fold != f])
+        unseen[fold == f] = x[fold == f] @ learned[:-1] + learned[-1]
+    slope, middle = _curve(unseen, toxic)
+    learned = _svm(x, y, cost)
+    return Manner(mean, spread, ((root @ learned[:-1]) @ landmarks).astype(np.float32), slope, middle - learned[-1])
+
+
 def _curve(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and middle of the logistic curve that fits the labels, which count as slightly uncertain."""
     good, bad = (toxic == 0).sum(), (toxic == 1).sum()

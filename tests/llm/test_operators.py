@@ -379,6 +379,20 @@ def test_toxicity_learns_a_telling_word():
     assert (toxicity.train(["a"], np.array([0])).scores(pa.array(["a"])) < 0.7).all()
 
 
+def test_toxicity_learns_a_manner_without_telling_words():
+    """Every word is in both kinds of documents; the toxic ones only use some of them far more often."""
+    rng = random.Random(8)
+
+    def text(toxic):
+        return " ".join([rng.choice(["murk", "gloam", "drudge"]) if rng.random() < (0.3 if toxic else 0.03) else w for w in words(rng, 150)])
+
+    model = toxicity.train([text(i % 4 == 0) for i in range(400)], np.array([int(i % 4 == 0) for i in range(400)]))
+    unseen = [i % 2 == 0 for i in range(60)]
+    found = model.scores(pa.array([text(toxic) for toxic in unseen])) >= 0.7
+    assert sum(f == t for f, t in zip(found, unseen)) >= 57
+    assert model.scores(pa.array(["", None, " \n"])).max() < 0.7
+
+
 def test_string_kernel_bridges_an_inserted_letter():
     weights = np.zeros(1 << 20, np.float32)
     for _, names in toxicity.letters_of(pa.array(["grumbolt"])).subsequences():
