@@ -51,7 +51,7 @@ DOCUMENT_COST = 100.0
 
 _BITS = 20
 #: Binary logarithm of the places in a document's profile, which subsequences share, and the profiles held at once.
-_PLACES_BITS = 14
+_PLACES_BITS = 13
 _TEXTS_AT_ONCE = 128
 #: Places of the four letters of a subsequence, and its weight by the span it covers.
 _PATTERNS = [(0, a, b, span) for span in (3, 4, 5) for a, b in combinations(range(1, span), 2)]
@@ -69,10 +69,10 @@ class Letters:
     norm: np.ndarray
     first: np.ndarray
 
-    def sums(self, weights: np.ndarray) -> np.ndarray:
+    def sums(self, weights: np.ndarray, found: list[tuple[int, np.ndarray]] | None = None) -> np.ndarray:
         """For every word, the weighted sum of ``weights`` over its subsequences, for a word of length one."""
         total = np.zeros(len(self.stream) - 1, np.float32)
-        for span, places in self.subsequences():
+        for span, places in found or self.subsequences():
             total[: len(places)] += weights[places] * np.float32(_WEIGHT[span])
         return np.add.reduceat(total, self.begin) / self.norm if len(self.begin) else total[:0]
 
@@ -86,17 +86,16 @@ class Letters:
             name = codes[0][:n] + codes[1][a : a + n] + codes[2][b : b + n] + codes[3][span : span + n]
             yield span, np.where(left[:n] >= span, (name >> np.uint32(32 - _BITS)) | np.uint32(1), np.uint32(0))
 
-    def profiles(self) -> np.ndarray:
+    def profiles(self, subsequences: list[tuple[int, np.ndarray]] | None = None) -> np.ndarray:
         """One row for each text: the mean of its words' subsequence counts, every word having length one."""
         places, lengths = 1 << _PLACES_BITS, np.diff(np.append(self.begin, len(self.stream) - 1))
         found = np.zeros((len(self.first) - 1, places), np.float32)
         words = np.diff(self.first)
         row = np.repeat(np.repeat(np.arange(len(words)) * places, words), lengths)
         share = np.repeat((1 / (self.norm * np.repeat(words, words))).astype(np.float32), lengths)
-        for span, names in self.subsequences():
+        for span, names in subsequences or self.subsequences():
             n = len(names)
-            amount = share[:n] * np.float32(_WEIGHT[span])
-            amount[names == 0] = 0
+            amount = share[:n] * (names > 0) * np.float32(_WEIGHT[span])
             np.add.at(found.reshape(-1), row[:n] + (names >> np.uint32(_BITS - _PLACES_BITS)), amount)
         return found
 
@@ -133,8 +132,11 @@ class Manner:
 
     def probability(self, profiles: np.ndarray) -> np.ndarray:
         """Probability that each profile is that of a toxic document; 0 for one without words."""
-        found = _logistic(self.slope, self.middle, _standard(profiles, self.mean, self.spread) @ self.direction)
-        return np.where(profiles.any(axis=1), found, 0.0)
+        # The same as the standard profile times the direction, without writing the standard profile out.
+        along, shared = (profiles @ np.stack([self.direction / self.spread, self.mean / self.spread**2], 1)).T
+        square = np.square(profiles) @ self.spread**-2 - 2 * shared + np.square(self.mean / self.spread).sum()
+        x = (along - (self.mean / self.spread) @ self.direction) / np.sqrt(np.maximum(square, 1e-12))
+        return np.where(profiles.any(axis=1), _logistic(self.slope, self.middle, x), 0.0)
 
 
 def _logistic(slope: float, middle: float, x: np.ndarray) -> np.ndarray:
@@ -170,8 +172,9 @@ class ToxicityModel:
         found = [np.zeros(0)]
         for low in range(0, len(texts), _TEXTS_AT_ONCE):
             letters = letters_of(texts.slice(low, _TEXTS_AT_ONCE))
-            score = _logistic(self.slope, self.middle, _highest(letters.sums(self.weights), letters.first))
-            found.append(np.maximum(score, self.manner.probability(letters.profiles())) if self.manner else score)
+            parts = list(letters.subsequences())
+            score = _logistic(self.slope, self.middle, _highest(letters.sums(self.weights, parts), letters.first))
+            found.append(np.maximum(score, self.manner.probability(letters.profiles(parts))) if self.manner else score)
         return np.concatenate(found)
 
 
