@@ -48,6 +48,8 @@ THRESHOLD = 0.7
 #: Labelled documents of each kind that stand for the kernel of documents, and the weight of an error against a plain model.
 DOCUMENT_LANDMARKS = 400
 DOCUMENT_COST = 100.0
+#: Share of the clean documents that this second machine must leave below the threshold.
+CLEAN_BELOW_THRESHOLD = 0.999
 
 _BITS = 20
 #: Binary logarithm of the places in a document's profile, which subsequences share, and the profiles held at once.
@@ -328,6 +330,9 @@ def _manner(texts: list[str], toxic: np.ndarray) -> Manner | None:
         learned = _svm(x[fold != f], y[fold != f], cost[fold != f])
         unseen[fold == f] = x[fold == f] @ learned[:-1] + learned[-1]
     slope, middle = _curve(unseen, toxic)
+    # The sample holds more toxic documents than a corpus does, so clean ones set the threshold.
+    highest = np.quantile(unseen[kinds[1]], CLEAN_BELOW_THRESHOLD)
+    middle = max(middle, highest - np.log(THRESHOLD / (1 - THRESHOLD)) / slope)
     learned = _svm(x, y, cost)
     return Manner(mean, spread, ((root @ learned[:-1]) @ landmarks).astype(np.float32), slope, middle - learned[-1])
 
