@@ -13,9 +13,9 @@ written normalization, empty words are dropped, and every two consecutive words
 of a book form a pair, whatever lines or files lie between them.
 
 A pair is unordered: the smaller word by UTF-8 bytes comes first. The pair
-across a line end needs the previous line of the same book. So lines are put in
-order first, and split into words and normalized only then, once; what is stored
-gives the pairs inside lines, and its line ends alone give the others.
+across a line end needs the previous line of the same book. Where all pairs are
+listed, lines are put in order first, and split into words and normalized only then,
+once. Where the line rule only counts them, the line ends alone are put in order.
 """
 
 from __future__ import annotations
@@ -25,21 +25,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.text import normalize_word, space_split, whitespace_split
+from linetally.functions.text import normalize_word, space_split, space_split_ends, whitespace_split
 from linetally.operators.ordering import add_position, in_order, previous_in_order, with_previous
 
 LINE_ORDER = ("line_no", "line_id")
 
 
-def _neighbours(arr: Column, with_pos: bool = False) -> Column:
-    """Array of (prev, word) structs of neighbouring elements, optionally with the later index."""
-    k = F.greatest(F.size(arr) - 1, F.lit(0))
-    prev = F.slice(arr, 1, k).alias("prev")
-    word = F.slice(arr, 2, k).alias("word")
-    if not with_pos:
-        return F.arrays_zip(prev, word)
-    pos = F.when(k > 0, F.sequence(F.lit(1), k)).otherwise(F.array().cast("array<int>")).alias("pos")
-    return F.arrays_zip(pos, prev, word)
+def neighbours(rows: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """``keep, pos, prev, word``: neighbouring elements of the array ``words``, ``pos`` being the later one's index.
+
+    Each element is looked up in its array, so no array of pairs is built. The outer
+    generator keeps Spark from testing the array's size first, which would split a line twice.
+    """
+    found = rows.select(*keep, "words", F.posexplode_outer("words").alias("pos", "word")).where("pos > 0")
+    kept = [name for name in found.columns if name not in ("words", "pos", "word")]
+    return found.select(*kept, "pos", F.get(F.col("words"), F.col("pos") - 1).alias("prev"), "word")
 
 
 def canonical(a: Column, b: Column) -> list[Column]:
@@ -77,10 +77,7 @@ def line_words(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def line_pairs(lines: DataFrame) -> DataFrame:
     """Every neighbouring word pair inside each line: ``line_id, pos, prev, word``, unfiltered."""
-    words = line_words(lines, ["line_id"])
-    return words.select("line_id", F.inline(_neighbours(F.col("words"), with_pos=True))).select(
-        "line_id", F.col("pos").cast("int"), "prev", "word"
-    )
+    return neighbours(line_words(lines, ["line_id"]), ["line_id"])
 
 
 def _across_lines(sequence: DataFrame, doc_cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -111,9 +108,7 @@ def kept_pairs(lines: DataFrame) -> DataFrame:
     """
     keep = ["doc_id", "line_no"]
     sequence = in_sequence(lines, _normalize_all(space_split("line"), "pair"), ["doc_id"], LINE_ORDER, keep)
-    inline = sequence.select(F.lit("line").alias("kind"), *keep, F.inline(_neighbours(F.col("words")))).where(
-        F.col("prev") != ""
-    )
+    inline = neighbours(sequence, [F.lit("line").alias("kind"), *keep]).drop("pos").where(F.col("prev") != "")
     cross = _across_lines(sequence, ["doc_id"], keep).where((F.col("prev") != "") & (F.col("word") != ""))
     return inline.unionByName(
         cross.select(F.lit("cross").alias("kind"), "doc_id", "line_no", "prev", "word")
@@ -125,34 +120,41 @@ def canonical_pairs(kept: DataFrame) -> DataFrame:
     return kept.select("doc_id", "line_no", *canonical(F.col("prev"), F.col("word")))
 
 
+def count_raw_pairs(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, word1, word2, n`` under the line rule from raw token pairs ``inline, *by, prev, word``.
+
+    Raw pairs are counted first (map-side partial aggregation), so the normalization
+    runs once per distinct raw pair, and the counts are summed again after the words
+    are canonicalized.
+    """
+    found = raw.groupBy("inline", *by, "prev", "word").agg(F.count(F.lit(1)).alias("n"))
+    normal = found.select("inline", *by, normalize_word("prev", "pair").alias("a"), normalize_word("word", "pair").alias("b"), "n")
+    counted = (F.col("a") != "") & (F.col("inline") | (F.col("b") != ""))
+    # A filter on the words alone would move below the first count and normalize every occurrence.
+    rows = normal.select(*by, *canonical(F.col("a"), F.col("b")), F.when(counted, F.col("n")).alias("n"))
+    return rows.groupBy(*by, "word1", "word2").agg(F.sum("n").cast("bigint").alias("n")).where("n is not null")
+
+
+def raw_inline_pairs(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``inline, *by, prev, word``: the raw token pairs inside each line, for :func:`count_raw_pairs`."""
+    words = lines.select(*by, space_split("line").alias("words"))
+    return neighbours(words, [F.lit(True).alias("inline"), *by]).drop("pos")
+
+
 def count_line_rule_pairs(
     lines: DataFrame,
     doc_cols: Sequence[str] = ("doc_id",),
     order_cols: Sequence[str] = LINE_ORDER,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """``*by, word1, word2, n`` under the line rule, normalizing distinct raw pairs only; ``by`` is among ``doc_cols``.
+    """``*by, word1, word2, n`` under the line rule; ``by`` is among ``doc_cols``.
 
-    Raw token pairs are counted first (map-side partial aggregation), so the
-    normalization runs once per distinct raw pair, and the counts are summed
-    again after the words are canonicalized.
+    Pairs inside lines need no order, so only the first and last token of each line are sorted.
     """
-    sequence = in_sequence(lines, space_split("line"), doc_cols, order_cols)
-    inline = sequence.select(F.lit(True).alias("inline"), *by, F.inline(_neighbours(F.col("words"))))
-    cross = _across_lines(sequence, doc_cols, by).select(F.lit(False).alias("inline"), *by, "prev", "word")
-    raw = inline.unionByName(cross).groupBy("inline", *by, "prev", "word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    normal = raw.select(
-        "inline",
-        *by,
-        normalize_word("prev", "pair").alias("a"),
-        normalize_word("word", "pair").alias("b"),
-        "n",
-    ).where((F.col("a") != "") & (F.col("inline") | (F.col("b") != "")))
-    return normal.select(*by, *canonical(F.col("a"), F.col("b")), "n").groupBy(*by, "word1", "word2").agg(
-        F.sum("n").cast("bigint").alias("n")
-    )
+    keys = list(dict.fromkeys([*doc_cols, *order_cols]))
+    ends = in_order(lines.select(*keys, *space_split_ends("line")), [(name, True) for name in keys], "line-ends")
+    cross = _across_lines(ends, doc_cols, by).select(F.lit(False).alias("inline"), *by, "prev", "word")
+    return count_raw_pairs(raw_inline_pairs(lines, by).unionByName(cross), by)
 
 
 # ---------------------------------------------------------------- written rule
@@ -179,7 +181,7 @@ def spec_ordered_pairs(
     """
     words = F.filter(_normalize_all(whitespace_split("line"), "spec"), lambda w: w != "")
     sequence = in_sequence(lines, words, doc_cols, order_cols, [piece] if piece else []).where("last is not null")
-    inline = sequence.select(F.inline(_neighbours(F.col("words"))), F.lit(False).alias("across"))
+    inline = neighbours(sequence).select("prev", "word", F.lit(False).alias("across"))
     own = F.col(piece) if piece else F.lit(None)
     ends = sequence.select(*dict.fromkeys([*doc_cols, *([piece] if piece else [])]), "_part", "_row", "first", "last")
     chained = with_previous(ends, doc_cols, F.struct("last", own.alias("piece")), "before").where("before is not null")

@@ -160,7 +160,7 @@ def _cross_pairs_of_ends(ends: DataFrame) -> DataFrame:
 
 def _inline_pairs(lines: DataFrame) -> DataFrame:
     words = p.line_words(lines, [])
-    inline = words.select(F.inline(p._neighbours(F.col("words")))).where(F.col("prev") != "")
+    inline = p.neighbours(words).where(F.col("prev") != "")
     return inline.select(*p.canonical(F.col("prev"), F.col("word"))).groupBy("word1", "word2").agg(
         F.count(F.lit(1)).alias("n")
     )

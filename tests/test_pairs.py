@@ -22,6 +22,8 @@ CASES = [
     ("cat\ned dog", {}, {("cat", "dog"): 1}),
     ("a\tb c", {("a\tb", "c"): 1}, {("a", "b"): 1, ("b", "c"): 1}),
     ("go go go", {("go", "go"): 2}, None),
+    ("a  cat \r\n rat", {("a", "cat"): 1}, {("a", "cat"): 1, ("cat", "rat"): 1}),
+    (" a b\nc   d e", {("a", "b"): 1, ("b", "c"): 1, ("c", "d"): 1, ("d", "e"): 1}, None),
     ("solo", {}, None),
     ("", {}, None),
 ]
@@ -41,6 +43,12 @@ def test_pair_rules(spark, text, line_rule, spec_rule):
     assert _counts(spec_pair_counts(lines)) == (line_rule if spec_rule is None else spec_rule)
 
 
+def test_only_distinct_pairs_are_normalized(spark, capsys):
+    p.count_line_rule_pairs(book_lines(spark, {1: "a cat\na rat"})).explain()
+    before_the_first_count = capsys.readouterr().out.split("partial_count(1)", 1)[1]
+    assert "(?:ness)?" not in before_the_first_count  # the pattern of the endings
+
+
 def test_linked_chunks(spark):
     lines = book_lines(spark, {1: "a cat", 2: "", 3: "a rat"})
     assert _counts(linked_pair_counts(lines)) == {("a", "cat"): 2, ("a", "rat"): 1}
