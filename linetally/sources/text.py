@@ -3,8 +3,9 @@
 ``spark.read.text`` ends a line at LF, CR or CR LF and splits large files
 across tasks, but it has no line number. The scan records each row's file,
 the start of the file split that produced it and a per-task increasing id;
-ordering by (split start, id) restores file order, and counts of rows per
-split give each split's first line number. No file has to fit in one task.
+the first id of each split and the counts of rows in the splits before it turn
+that id into a line number, so lines are neither moved nor sorted for it. Only
+the list of splits is sent to all tasks. No file has to fit in one task.
 """
 
 from __future__ import annotations
@@ -34,13 +35,12 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    sizes = scanned.groupBy("path", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    # A task reads each split in one go, so the rows of a split have successive ids from its first one on.
+    sizes = scanned.groupBy("path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("path", "_split", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("path", "_split").orderBy("_row")
-    numbered = scanned.join(offsets, ["path", "_split"]).withColumn(
-        "line_no", (F.col("_off") + F.row_number().over(within)).cast("bigint")
-    )
+    base = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")
+    offsets = sizes.select("path", "_split", base.alias("_base"))
+    numbered = scanned.join(F.broadcast(offsets), ["path", "_split"]).withColumn("line_no", F.col("_base") + F.col("_row") + 1)
     return numbered.select(*extra, "path", "line_no", "line")
 
 
