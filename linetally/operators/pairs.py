@@ -80,7 +80,7 @@ def line_pairs(lines: DataFrame) -> DataFrame:
     return neighbours(line_words(lines, ["line_id"]), ["line_id"])
 
 
-def _across_lines(sequence: DataFrame, doc_cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def across_lines(sequence: DataFrame, doc_cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep, prev, word``: the last word of each line with the first of the next, when both lines have words."""
     ends = sequence.select(*dict.fromkeys([*doc_cols, *keep]), "_part", "_row", "first", "last")
     chained = with_previous(ends, doc_cols, F.col("last"), "prev")
@@ -97,7 +97,7 @@ def cross_line_pairs(
     """
     keep = [*doc_cols, *order_cols]
     words = _normalize_all(space_split("line"), "pair")
-    return _across_lines(in_sequence(lines, words, doc_cols, order_cols, keep), doc_cols, keep)
+    return across_lines(in_sequence(lines, words, doc_cols, order_cols, keep), doc_cols, keep)
 
 
 def kept_pairs(lines: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def kept_pairs(lines: DataFrame) -> DataFrame:
     keep = ["doc_id", "line_no"]
     sequence = in_sequence(lines, _normalize_all(space_split("line"), "pair"), ["doc_id"], LINE_ORDER, keep)
     inline = neighbours(sequence, [F.lit("line").alias("kind"), *keep]).drop("pos").where(F.col("prev") != "")
-    cross = _across_lines(sequence, ["doc_id"], keep).where((F.col("prev") != "") & (F.col("word") != ""))
+    cross = across_lines(sequence, ["doc_id"], keep).where((F.col("prev") != "") & (F.col("word") != ""))
     return inline.unionByName(
         cross.select(F.lit("cross").alias("kind"), "doc_id", "line_no", "prev", "word")
     )
@@ -120,14 +120,16 @@ def canonical_pairs(kept: DataFrame) -> DataFrame:
     return kept.select("doc_id", "line_no", *canonical(F.col("prev"), F.col("word")))
 
 
-def count_raw_pairs(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def count_raw_pairs(raw: DataFrame, by: Sequence[str] = (), n: Column | None = None) -> DataFrame:
     """``*by, word1, word2, n`` under the line rule from raw token pairs ``inline, *by, prev, word``.
 
+    ``n`` is what a group of equal raw pairs counts, by default its rows.
+
     Raw pairs are counted first (map-side partial aggregation), so the normalization
     runs once per distinct raw pair, and the counts are summed again after the words
     are canonicalized.
     """
-    found = raw.groupBy("inline", *by, "prev", "word").agg(F.count(F.lit(1)).alias("n"))
+    found = raw.groupBy("inline", *by, "prev", "word").agg((F.count(F.lit(1)) if n is None else n).alias("n"))
     normal = found.select("inline", *by, normalize_word("prev", "pair").alias("a"), normalize_word("word", "pair").alias("b"), "n")
     counted = (F.col("a") != "") & (F.col("inline") | (F.col("b") != ""))
     # A filter on the words alone would move below the first count and normalize every occurrence.
@@ -153,7 +155,7 @@ def count_line_rule_pairs(
     """
     keys = list(dict.fromkeys([*doc_cols, *order_cols]))
     ends = in_order(lines.select(*keys, *space_split_ends("line")), [(name, True) for name in keys], "line-ends")
-    cross = _across_lines(ends, doc_cols, by).select(F.lit(False).alias("inline"), *by, "prev", "word")
+    cross = across_lines(ends, doc_cols, by).select(F.lit(False).alias("inline"), *by, "prev", "word")
     return count_raw_pairs(raw_inline_pairs(lines, by).unionByName(cross), by)
 
 

@@ -14,11 +14,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linetally.functions.text import space_split_ends
 from linetally.operators import pairs as p
 from linetally.operators import records as r
+from linetally.operators.ordering import in_order
 from linetally.operators.words import corpus_word_counts
 from linetally.sinks.stored import AppendLog, TotalsTable
 from linetally.sources.tables import read_table
@@ -131,57 +133,50 @@ def tax_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- pair counts
 
 
+#: Lines of a book whose numbers, divided by this, are equal form a block.
+BLOCK = 64
+
+
 def line_ends(lines: DataFrame) -> DataFrame:
-    """Per line row: ``doc_id, line_no, line_id, has, first, last`` of its pair-normalized words."""
-    words = p.line_words(lines, ["doc_id", "line_no", "line_id"])
-    return words.select(
-        "doc_id",
-        "line_no",
-        "line_id",
-        (F.size("words") > 0).alias("has"),
-        F.get(F.col("words"), 0).alias("first"),
-        F.try_element_at(F.col("words"), F.lit(-1)).alias("last"),
-    )
+    """``doc_id, line_no, line_id, block, outer, first, last`` of each line with the ends of its raw tokens.
 
+    ``outer`` marks the lines with the smallest and largest number of their block, among ``lines``.
+    """
+    block = F.coalesce(F.floor(F.col("line_no") / BLOCK), F.lit(-1)).alias("block")
+    ends = lines.select("doc_id", "line_no", "line_id", block, *space_split_ends("line"))
+    same = Window.partitionBy("doc_id", "block")
+    outer = (F.col("line_no") == F.min("line_no").over(same)) | (F.col("line_no") == F.max("line_no").over(same))
+    return ends.withColumn("outer", F.coalesce(outer, F.lit(True)))
 
-def _cross_pairs_of_ends(ends: DataFrame) -> DataFrame:
-    """Counted pairs across line ends, ``word1, word2, n``, from a table of line ends."""
-    from linetally.operators.ordering import previous_in_order
 
-    value = F.struct(F.col("has").alias("has"), F.col("last").alias("last"))
-    chained = previous_in_order(ends, ["doc_id"], ["line_no", "line_id"], value, "before")
-    kept = chained.where(
-        F.col("has") & F.col("before.has") & (F.col("before.last") != "") & (F.col("first") != "")
-    )
-    return kept.select(*p.canonical(F.col("before.last"), F.col("first"))).groupBy("word1", "word2").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+def _raw_cross_pairs(sequence: DataFrame) -> DataFrame:
+    return p.across_lines(sequence, ["doc_id"]).select(F.lit(False).alias("inline"), "prev", "word")
 
 
-def _inline_pairs(lines: DataFrame) -> DataFrame:
-    words = p.line_words(lines, [])
-    inline = p.neighbours(words).where(F.col("prev") != "")
-    return inline.select(*p.canonical(F.col("prev"), F.col("word"))).groupBy("word1", "word2").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+def _in_line_order(ends: DataFrame) -> DataFrame:
+    return in_order(ends, [(name, True) for name in ("doc_id", *p.LINE_ORDER)], "line-ends")
 
 
-def pair_changes(ends: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """``word1, word2, n``: how the lines of ``batch`` change the pair counts, given the line ends before them.
+def pair_changes(ends: DataFrame | None, new_ends: DataFrame, batch: DataFrame) -> DataFrame:
+    """``word1, word2, n``: how the lines of ``batch``, with ``new_ends``, change the pair counts, given the ends before them.
 
-    In-line pairs only add. Pairs across line ends are recomputed for the books
-    the batch touches: the old cross pairs of those books are subtracted and the
-    new ones added, so a line landing between two counted lines removes the
-    pair it breaks.
+    In-line pairs only add. Pairs across line ends are recounted with and without
+    the new lines, so a line landing between two counted lines removes the pair it
+    breaks. Of a block without new lines only the outer lines take part: what lies
+    between them is the same both times.
     """
-    new_ends = line_ends(batch)
-    changes = _inline_pairs(batch)
+    inline = p.raw_inline_pairs(batch)
     if ends is None:
-        return changes.unionByName(_cross_pairs_of_ends(new_ends))
+        return p.count_raw_pairs(inline.unionByName(_raw_cross_pairs(_in_line_order(new_ends))))
+    touched = new_ends.select("doc_id", "block").distinct().withColumn("touched", F.lit(True))
     old = ends.join(new_ends.select("doc_id").distinct(), "doc_id", "left_semi")
-    removed = _cross_pairs_of_ends(old).withColumn("n", -F.col("n"))
-    changes = changes.unionByName(_cross_pairs_of_ends(old.unionByName(new_ends))).unionByName(removed)
-    return changes.groupBy("word1", "word2").agg(F.sum("n").alias("n")).where("n <> 0")
+    old = old.join(touched, ["doc_id", "block"], "left").where("outer or touched")
+    columns = ["doc_id", *p.LINE_ORDER, "first", "last"]
+    both = old.select(*columns, F.lit(False).alias("new")).unionByName(new_ends.select(*columns, F.lit(True).alias("new")))
+    sequence = _in_line_order(both)
+    added = inline.unionByName(_raw_cross_pairs(sequence)).withColumn("sign", F.lit(1))
+    removed = _raw_cross_pairs(sequence.where("not new")).withColumn("sign", F.lit(-1))
+    return p.count_raw_pairs(added.unionByName(removed), n=F.sum("sign")).where("n <> 0")
 
 
 class PairCounts:
@@ -199,7 +194,7 @@ class PairCounts:
         """
         if not self.counts.committed(batch):
             self.ends.append(batch, line_ends(lines))
-            self.counts.add(batch, pair_changes(self.ends.before(batch), lines))
+            self.counts.add(batch, pair_changes(self.ends.before(batch), self.ends.part(batch), lines))
 
 
 def pair_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

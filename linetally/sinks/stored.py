@@ -95,6 +95,10 @@ class AppendLog(_Committed):
         earlier = marks[: next((i for i, (b, _) in enumerate(marks) if b == batch), len(marks))]
         return self._read([f for _, f in earlier]) if earlier else None
 
+    def part(self, batch: str) -> DataFrame:
+        """What ``batch``, which must be committed, has added."""
+        return self._read([folder for name, folder in self.markers() if name == batch])
+
     def append(self, batch: str, df: DataFrame) -> bool:
         """Commit ``df`` as the part of ``batch``; False if already committed."""
         if self.committed(batch):
@@ -138,7 +142,7 @@ class TotalsTable(_Committed):
         self._write(batch, totals.select(*self.keys, *self.sums))
         parts = self._parts()
         if len(parts) > 1:
-            first, *later = [self._read([folder]).count() for _, folder in parts]
-            if sum(later) >= first:
+            first, *later = [folder for _, folder in parts]
+            if self._read(later).count() >= self._read([first]).count():
                 self._write(self.FOLD, self.current())
         return True

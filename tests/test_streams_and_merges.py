@@ -16,6 +16,7 @@ from linetally.plans import merges
 from linetally.sinks.stored import AppendLog, StoredTable, TotalsTable
 from linetally.sources.tables import BOOK_LINES, POLL_LINES, read_table
 from linetally.streaming import jobs
+from tests.helpers import T0
 
 
 def _bag(df, cols):
@@ -165,6 +166,25 @@ def test_pair_merge_with_line_between_counted_lines(spark, scratch):
     assert got == {("a", "b"): 1, ("b", "c"): 1, ("c", "d"): 1, ("d", "e"): 1, ("e", "f"): 1}
 
 
+def test_late_lines_reorder_only_the_lines_near_them(spark, scratch, monkeypatch):
+    rows = [(i, 1, "f", i, "" if i % 7 == 0 else f"w{i % 5} x v{i % 3}", T0) for i in range(1, 1001)]
+    late = {1, 63, 64, 500, 501, 1000}
+    pairs = merges.PairCounts(spark, scratch)
+    pairs.merge("most", spark.createDataFrame([x for x in rows if x[0] not in late], BOOK_LINES))
+    ordered, in_line_order = [], merges._in_line_order
+
+    def watched(ends):
+        ordered.append(ends.count())
+        return in_line_order(ends)
+
+    monkeypatch.setattr(merges, "_in_line_order", watched)
+    for i in sorted(late):
+        pairs.merge(f"late {i}", spark.createDataFrame([x for x in rows if x[0] == i], BOOK_LINES))
+    assert len(ordered) == len(late) and max(ordered) < 150
+    full = p.count_line_rule_pairs(spark.createDataFrame(rows, BOOK_LINES))
+    assert _bag(pairs.counts.current(), ["word1", "word2", "n"]) == _bag(full, ["word1", "word2", "n"])
+
+
 def test_daily_merges_equal_full_totals(spark, sf001):
     from linetally.plans.records import district_totals_of
 
