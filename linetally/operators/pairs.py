@@ -22,11 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.text import normalize_word, space_split, space_split_ends, whitespace_split
 from linetally.operators.ordering import add_position, in_order, previous_in_order, with_previous
+from linetally.storage import store
 
 LINE_ORDER = ("line_no", "line_id")
 
@@ -120,6 +121,35 @@ def canonical_pairs(kept: DataFrame) -> DataFrame:
     return kept.select("doc_id", "line_no", *canonical(F.col("prev"), F.col("word")))
 
 
+def _as_text() -> Column:
+    """``pair``: a raw pair as one text, with one space inside a line and two across a line end, as tokens hold none."""
+    return F.concat("prev", F.when(F.col("inline"), " ").otherwise("  "), "word").alias("pair")
+
+
+def _possible(raw: DataFrame) -> DataFrame:
+    """The raw pairs whose tokens do not rule them out: an empty token stays an empty word."""
+    return raw.where((F.col("prev") != "") & (F.col("inline") | (F.col("word") != "")))
+
+
+def _normalized(found: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``*keep, word1, word2, n`` of counted raw pairs ``pair``; ``n`` is null where the pair does not count."""
+    tokens = found.select(
+        *keep,
+        F.contains("pair", F.lit("  ")).alias("across"),
+        F.substring_index("pair", " ", 1).alias("prev"),
+        F.substring_index("pair", " ", -1).alias("word"),
+        "n",
+    )
+    normal = tokens.select(*keep, "across", normalize_word("prev", "pair").alias("a"), normalize_word("word", "pair").alias("b"), "n")
+    dropped = (F.col("a") == "") | (F.col("across") & (F.col("b") == ""))
+    # A filter on the words alone would move below the first count and normalize every occurrence.
+    return normal.select(*keep, *canonical(F.col("a"), F.col("b")), F.when(dropped, None).otherwise(F.col("n")).alias("n"))
+
+
+def _summed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by, "word1", "word2").agg(F.sum("n").cast("bigint").alias("n")).where("n is not null")
+
+
 def count_raw_pairs(raw: DataFrame, by: Sequence[str] = (), n: Column | None = None) -> DataFrame:
     """``*by, word1, word2, n`` under the line rule from raw token pairs ``inline, *by, prev, word``.
 
@@ -129,12 +159,43 @@ def count_raw_pairs(raw: DataFrame, by: Sequence[str] = (), n: Column | None = N
     runs once per distinct raw pair, and the counts are summed again after the words
     are canonicalized.
     """
-    found = raw.groupBy("inline", *by, "prev", "word").agg((F.count(F.lit(1)) if n is None else n).alias("n"))
-    normal = found.select("inline", *by, normalize_word("prev", "pair").alias("a"), normalize_word("word", "pair").alias("b"), "n")
-    counted = (F.col("a") != "") & (F.col("inline") | (F.col("b") != ""))
-    # A filter on the words alone would move below the first count and normalize every occurrence.
-    rows = normal.select(*by, *canonical(F.col("a"), F.col("b")), F.when(counted, F.col("n")).alias("n"))
-    return rows.groupBy(*by, "word1", "word2").agg(F.sum("n").cast("bigint").alias("n")).where("n is not null")
+    found = _possible(raw).groupBy(*by, _as_text()).agg((F.count(F.lit(1)) if n is None else n).alias("n"))
+    return _summed(_normalized(found, by), by)
+
+
+#: At most so many tokens get a number; with the numbers of their words they take some 20 MB in each executor.
+NUMBERED_TOKENS = 200_000
+
+
+def number_tokens(ends: DataFrame) -> DataFrame:
+    """Stored ``token, word, code`` of the commonest tokens in ``first`` and ``last``; codes follow the order of the words.
+
+    Tokens with an empty word are left out.
+    """
+    tokens = ends.select(F.explode(F.array("first", "last")).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    common = tokens.where("token is not null").orderBy(F.desc("n"), "token").limit(NUMBERED_TOKENS)
+    words = common.select("token", normalize_word("token", "pair").alias("word")).where(F.col("word") != "")
+    return store(words.withColumn("code", F.dense_rank().over(Window.orderBy("word"))), "numbered-tokens")
+
+
+def count_numbered_pairs(raw: DataFrame, numbered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same counts as :func:`count_raw_pairs`, faster for pairs of tokens in ``numbered``.
+
+    Such a pair is counted as two numbers, which already stand for its canonical words;
+    any other one as a raw text.
+    """
+    codes = [F.broadcast(numbered.select(F.col("token").alias(side), F.col("code").alias(code))) for side, code in (("prev", "a"), ("word", "b"))]
+    coded = _possible(raw).join(codes[0], "prev", "left").join(codes[1], "word", "left")
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    keys = [F.when(both, F.least("a", "b")).alias("code1"), F.when(both, F.greatest("a", "b")).alias("code2"), F.when(~both, _as_text()).alias("pair")]
+    found = coded.groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("n"))
+    rows = _normalized(found, [*by, "code1", "code2"])
+    words = numbered.select("code", "word").distinct()
+    for side in ("1", "2"):
+        own = words.select(F.col("code").alias(f"code{side}"), F.col("word").alias(f"known{side}"))
+        rows = rows.join(F.broadcast(own), f"code{side}", "left")
+    named = [F.coalesce(f"known{side}", f"word{side}").alias(f"word{side}") for side in ("1", "2")]
+    return _summed(rows.select(*by, *named, "n"), by)
 
 
 def raw_inline_pairs(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -156,7 +217,7 @@ def count_line_rule_pairs(
     keys = list(dict.fromkeys([*doc_cols, *order_cols]))
     ends = in_order(lines.select(*keys, *space_split_ends("line")), [(name, True) for name in keys], "line-ends")
     cross = across_lines(ends, doc_cols, by).select(F.lit(False).alias("inline"), *by, "prev", "word")
-    return count_raw_pairs(raw_inline_pairs(lines, by).unionByName(cross), by)
+    return count_numbered_pairs(raw_inline_pairs(lines, by).unionByName(cross), number_tokens(ends), by)
 
 
 # ---------------------------------------------------------------- written rule

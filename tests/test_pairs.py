@@ -49,6 +49,20 @@ def test_only_distinct_pairs_are_normalized(spark, capsys):
     assert "(?:ness)?" not in before_the_first_count  # the pattern of the endings
 
 
+@pytest.mark.parametrize("most", [1, 2, 100])
+def test_pairs_with_and_without_numbered_tokens_add_up(spark, monkeypatch, most):
+    monkeypatch.setattr(p, "NUMBERED_TOKENS", most)
+    # "cat," and "Cat" are the word "cat", whichever of the tokens have numbers
+    lines = book_lines(spark, {1: "cat a cat\ncat, a Cat\nCat ed cat\ned a, cat,"})
+    assert _counts(p.count_line_rule_pairs(lines)) == {("a", "cat"): 5, ("cat", "cat"): 2, ("", "cat"): 1}
+
+
+def test_common_pairs_are_counted_as_numbers(spark, capsys):
+    p.count_line_rule_pairs(book_lines(spark, {1: "a cat\na rat"})).explain()
+    before_the_first_count = capsys.readouterr().out.split("partial_count(1)", 1)[1]
+    assert "least(a#" in before_the_first_count  # the smaller of the two numbers
+
+
 def test_linked_chunks(spark):
     lines = book_lines(spark, {1: "a cat", 2: "", 3: "a rat"})
     assert _counts(linked_pair_counts(lines)) == {("a", "cat"): 2, ("a", "rat"): 1}
