@@ -57,6 +57,12 @@ def test_pairs_with_and_without_numbered_tokens_add_up(spark, monkeypatch, most)
     assert _counts(p.count_line_rule_pairs(lines)) == {("a", "cat"): 5, ("cat", "cat"): 2, ("", "cat"): 1}
 
 
+def test_top_pair_sums_numbered_and_other_tokens(spark, monkeypatch):
+    monkeypatch.setattr(p, "NUMBERED_TOKENS", 1)  # "b" alone, not "b,"
+    lines = book_lines(spark, {1: "b a b\nb, a"})
+    assert [tuple(r) for r in p.top_pairs(p.count_line_rule_pairs(lines), 1).collect()] == [("a", "b", 3, 1)]
+
+
 def test_common_pairs_are_counted_as_numbers(spark, capsys):
     p.count_line_rule_pairs(book_lines(spark, {1: "a cat\na rat"})).explain()
     before_the_first_count = capsys.readouterr().out.split("partial_count(1)", 1)[1]
