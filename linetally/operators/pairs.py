@@ -20,8 +20,10 @@ once. Where the line rule only counts them, the line ends alone are put in order
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,14 +123,14 @@ def canonical_pairs(kept: DataFrame) -> DataFrame:
     return kept.select("doc_id", "line_no", *canonical(F.col("prev"), F.col("word")))
 
 
-def _as_text() -> Column:
-    """``pair``: a raw pair as one text, with one space inside a line and two across a line end, as tokens hold none."""
-    return F.concat("prev", F.when(F.col("inline"), " ").otherwise("  "), "word").alias("pair")
+def _as_text(prev: Column, word: Column) -> Column:
+    """A raw pair as one text, with one space inside a line and two across a line end, as tokens hold none."""
+    return F.concat(prev, F.when(F.col("inline"), " ").otherwise("  "), word)
 
 
-def _possible(raw: DataFrame) -> DataFrame:
-    """The raw pairs whose tokens do not rule them out: an empty token stays an empty word."""
-    return raw.where((F.col("prev") != "") & (F.col("inline") | (F.col("word") != "")))
+def _is_possible(prev: Column, word: Column) -> Column:
+    """Whether the tokens of a raw pair do not rule it out: an empty token stays an empty word."""
+    return (prev != "") & (F.col("inline") | (word != ""))
 
 
 def _normalized(found: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -159,43 +161,82 @@ def count_raw_pairs(raw: DataFrame, by: Sequence[str] = (), n: Column | None = N
     runs once per distinct raw pair, and the counts are summed again after the words
     are canonicalized.
     """
-    found = _possible(raw).groupBy(*by, _as_text()).agg((F.count(F.lit(1)) if n is None else n).alias("n"))
+    prev, word = F.col("prev"), F.col("word")
+    found = raw.where(_is_possible(prev, word)).groupBy(*by, _as_text(prev, word).alias("pair")).agg((F.count(F.lit(1)) if n is None else n).alias("n"))
     return _summed(_normalized(found, by), by)
 
 
-#: At most so many tokens get a number; with the numbers of their words they take some 20 MB in each executor.
+#: At most so many tokens get a number; they are held by the driver, each executor and each of its Python workers.
 NUMBERED_TOKENS = 200_000
 
 
 def number_tokens(ends: DataFrame) -> DataFrame:
-    """Stored ``token, word, code`` of the commonest tokens in ``first`` and ``last``; codes follow the order of the words.
+    """Stored ``token, word, code, named`` of the commonest tokens in ``first`` and ``last``; codes follow the order of the words.
 
-    Tokens with an empty word are left out.
+    ``named`` holds for one token of each word. Tokens with an empty word are left out.
     """
     tokens = ends.select(F.explode(F.array("first", "last")).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     common = tokens.where("token is not null").orderBy(F.desc("n"), "token").limit(NUMBERED_TOKENS)
     words = common.select("token", normalize_word("token", "pair").alias("word")).where(F.col("word") != "")
-    return store(words.withColumn("code", F.dense_rank().over(Window.orderBy("word"))), "numbered-tokens")
+    in_word_order = Window.orderBy("word")
+    named = ~F.lag("word").over(in_word_order).eqNullSafe(F.col("word"))
+    return store(words.select("*", F.dense_rank().over(in_word_order).alias("code"), named.alias("named")), "numbered-tokens")
 
 
-def count_numbered_pairs(raw: DataFrame, numbered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The same counts as :func:`count_raw_pairs`, faster for pairs of tokens in ``numbered``.
+def token_codes(numbered: DataFrame) -> Callable[[str], Column]:
+    """A function of a column of token arrays that gives the code of each token, null for those not in ``numbered``."""
+    known = numbered.select("token", "code").toArrow()
+    shared = numbered.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in known.columns])
 
-    Such a pair is counted as two numbers, which already stand for its canonical words;
-    any other one as a raw text.
+    def look_up(tokens: pa.Array) -> pa.Array:
+        names, codes = shared.value
+        places = pc.index_in(tokens.values, value_set=names)
+        return pa.ListArray.from_arrays(tokens.offsets, codes.take(places))
+
+    return F.arrow_udf(look_up, "array<int>")
+
+
+def count_numbered_pairs(runs: DataFrame, numbered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, word1, word2, n`` under the line rule from ``inline, *by, words``, arrays of raw tokens that follow one another.
+
+    The same counts as :func:`count_raw_pairs` gives, faster for tokens in ``numbered``:
+    each array is looked up once, and a pair of such tokens is counted as two numbers,
+    which already stand for its canonical words. Any other pair is counted as a raw text.
     """
-    codes = [F.broadcast(numbered.select(F.col("token").alias(side), F.col("code").alias(code))) for side, code in (("prev", "a"), ("word", "b"))]
-    coded = _possible(raw).join(codes[0], "prev", "left").join(codes[1], "word", "left")
+    coded = runs.select("inline", *by, "words", token_codes(numbered)("words").alias("known"))
+    spread = coded.select("*", F.posexplode_outer("known").alias("pos", "a")).where("pos < size(known) - 1")
+    pairs = spread.withColumn("b", F.get("known", F.col("pos") + 1))
     both = F.col("a").isNotNull() & F.col("b").isNotNull()
-    keys = [F.when(both, F.least("a", "b")).alias("code1"), F.when(both, F.greatest("a", "b")).alias("code2"), F.when(~both, _as_text()).alias("pair")]
-    found = coded.groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("n"))
-    rows = _normalized(found, [*by, "code1", "code2"])
-    words = numbered.select("code", "word").distinct()
+    prev, word = F.get("words", F.col("pos")), F.get("words", F.col("pos") + 1)
+    possible = pairs.where(both | _is_possible(prev, word))
+    keys = [F.when(both, _as_number(F.least("a", "b"), F.greatest("a", "b"))).alias("codes"), F.when(~both, _as_text(prev, word)).alias("pair")]
+    found = possible.groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("n"))
+    return _sum_numbered(_normalized(found, [*by, "codes"]), numbered, by)
+
+
+def _as_number(code1: Column, code2: Column) -> Column:
+    """Two codes as one number, the first in its upper half."""
+    return F.shiftleft(code1.cast("bigint"), 32).bitwiseOR(code2.cast("bigint"))
+
+
+def _sum_numbered(rows: DataFrame, numbered: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``*by, word1, word2, n`` summed from rows that name their words by the number ``codes`` or by ``word1, word2``.
+
+    Two words that have codes are turned into their number first, so that few texts are moved.
+    """
+    words = numbered.where("named").select("code", "word")
+    for side in ("1", "2"):
+        own = words.select(F.col("word").alias(f"word{side}"), F.col("code").alias(f"code{side}"))
+        rows = rows.join(F.broadcast(own), f"word{side}", "left")
+    codes = F.coalesce("codes", _as_number(F.col("code1"), F.col("code2")))
+    texts = [F.when(codes.isNull(), F.col(name)).alias(name) for name in ("word1", "word2")]
+    sums = _summed(rows.select(*by, codes.alias("codes"), *texts, "n"), [*by, "codes"])
+    halves = {"code1": F.shiftright("codes", 32), "code2": F.col("codes").bitwiseAND(F.lit((1 << 32) - 1))}
+    sums = sums.withColumns({name: half.cast("int") for name, half in halves.items()})
     for side in ("1", "2"):
         own = words.select(F.col("code").alias(f"code{side}"), F.col("word").alias(f"known{side}"))
-        rows = rows.join(F.broadcast(own), f"code{side}", "left")
-    named = [F.coalesce(f"known{side}", f"word{side}").alias(f"word{side}") for side in ("1", "2")]
-    return _summed(rows.select(*by, *named, "n"), by)
+        sums = sums.join(F.broadcast(own), f"code{side}", "left")
+    return sums.select(*by, *(F.coalesce(f"known{side}", f"word{side}").alias(f"word{side}") for side in ("1", "2")), "n")
 
 
 def raw_inline_pairs(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -216,8 +257,9 @@ def count_line_rule_pairs(
     """
     keys = list(dict.fromkeys([*doc_cols, *order_cols]))
     ends = in_order(lines.select(*keys, *space_split_ends("line")), [(name, True) for name in keys], "line-ends")
-    cross = across_lines(ends, doc_cols, by).select(F.lit(False).alias("inline"), *by, "prev", "word")
-    return count_numbered_pairs(raw_inline_pairs(lines, by).unionByName(cross), number_tokens(ends), by)
+    inline = lines.select(F.lit(True).alias("inline"), *by, space_split("line").alias("words"))
+    cross = across_lines(ends, doc_cols, by).select(F.lit(False).alias("inline"), *by, F.array("prev", "word").alias("words"))
+    return count_numbered_pairs(inline.unionByName(cross), number_tokens(ends), by)
 
 
 # ---------------------------------------------------------------- written rule

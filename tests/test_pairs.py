@@ -69,6 +69,19 @@ def test_common_pairs_are_counted_as_numbers(spark, capsys):
     assert "least(a#" in before_the_first_count  # the smaller of the two numbers
 
 
+def test_token_codes_keep_the_place_of_every_token(spark):
+    numbered = spark.createDataFrame([("a", 1), ("cat", 2), ("Cat", 2)], "token string, code int")
+    rows = spark.createDataFrame([(0, ["Cat", "x", "", "a", "cat"]), (1, []), (2, ["a"])], "id int, words array<string>")
+    found = rows.select("id", p.token_codes(numbered)("words").alias("codes")).orderBy("id")
+    assert [r.codes for r in found.collect()] == [[2, None, None, 1, 2], [], [1]]
+
+
+def test_tokens_are_looked_up_by_line_not_by_pair(spark, capsys):
+    p.count_line_rule_pairs(book_lines(spark, {1: "a cat\na rat"})).explain()
+    before_the_first_count = capsys.readouterr().out.split("partial_count(1)", 1)[1]
+    assert "LeftOuter" not in before_the_first_count  # a join that adds the number of each pair's tokens
+
+
 def test_linked_chunks(spark):
     lines = book_lines(spark, {1: "a cat", 2: "", 3: "a rat"})
     assert _counts(linked_pair_counts(lines)) == {("a", "cat"): 2, ("a", "rat"): 1}
