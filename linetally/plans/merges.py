Read each late line and each stored part once in pair_counts_merge

Symptom: every daily batch of pair_counts_merge scanned all of book_lines twice, all stored line ends twice and the size of every part of the stored counts.
Evidence: over 996,000 lines with 13 daily batches, 29 scans of book_lines read 28 million rows and counting stored parts another 54 million, of 120.9 million in all.
Fix: late lines are stored once by date of arrival, so a batch reads its own files; a stored part is counted once; the line ends near a batch are stored before they are ordered, as ordering reads its input twice.
Effect: at 1 GB of input CPU 1874 -> 1729 s, shuffle 6.74 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 20.27 -> 5.44 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 8022 -> 6684 s, shuffle 31.35 -> 31.03 GB, spill 3.34 -> 3.34 GB, read 115.57 -> 28.58 GB, longest task 62 -> 50 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 2310 -> 2117 s, shuffle 9.24 -> 9.24 GB, spill 0.00 -> 0.00 GB, read 21.45 -> 6.48 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -24,7 +24,7 @@ from linetally.operators.ordering import in_order
 from linetally.operators.words import corpus_word_counts
 from linetally.sinks.stored import AppendLog, TotalsTable
 from linetally.sources.tables import read_table
-from linetally.storage import fresh_path
+from linetally.storage import fresh_path, store
 
 CUTOFF = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 
@@ -50,6 +50,20 @@ def received_on(day: str, cutoff: dt.datetime) -> F.Column:
     return (F.col("received_at") >= F.lit(max(begin, cutoff))) & (F.col("received_at") < F.lit(end))
 
 
+def stored_by_day(lines: DataFrame, label: str) -> DataFrame:
+    """``lines`` stored once with ``day``, the UTC date of ``received_at``, for :func:`day_of`.
+
+    Nothing is moved for it: each task writes a file for every date that it has rows of.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int"))
+    return store(lines.withColumn("day", day), label, ["day"])
+
+
+def day_of(by_day: DataFrame, day: str, cutoff: dt.datetime) -> DataFrame:
+    """Rows of one UTC date from ``cutoff`` on; of lines :func:`stored_by_day`, only that date's files are read."""
+    return by_day.where((F.col("day") == F.lit(dt.date.fromisoformat(day))) & received_on(day, cutoff))
+
+
 def merge_daily(
     spark: SparkSession,
     lines: DataFrame,
@@ -173,7 +187,8 @@ def pair_changes(ends: DataFrame | None, new_ends: DataFrame, batch: DataFrame)
     old = old.join(touched, ["doc_id", "block"], "left").where("outer or touched")
     columns = ["doc_id", *p.LINE_ORDER, "first", "last"]
     both = old.select(*columns, F.lit(False).alias("new")).unionByName(new_ends.select(*columns, F.lit(True).alias("new")))
-    sequence = _in_line_order(both)
+    # Ordering reads its input twice, the first time for a sample; all stored ends are read once for both.
+    sequence = _in_line_order(store(both, "near-ends"))
     added = inline.unionByName(_raw_cross_pairs(sequence)).withColumn("sign", F.lit(1))
     removed = _raw_cross_pairs(sequence.where("not new")).withColumn("sign", F.lit(-1))
     return p.count_raw_pairs(added.unionByName(removed), n=F.sum("sign")).where("n <> 0")
@@ -202,6 +217,7 @@ def pair_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = PairCounts(spark, fresh_path(spark, "pair-counts-store"))
     lines = read_table(spark, tables_dir, "book_lines")
     pairs.merge("initial", lines.where(F.col("received_at") < F.lit(CUTOFF)))
-    for d in daily_batches(spark, lines, CUTOFF):
-        pairs.merge(d, lines.where(received_on(d, CUTOFF)))
+    late = stored_by_day(lines.where(F.col("received_at") >= F.lit(CUTOFF)), "late-lines")
+    for d in daily_batches(spark, late, CUTOFF):
+        pairs.merge(d, day_of(late, d, CUTOFF))
     return pairs.counts.current()

@@ -121,12 +121,21 @@ class TotalsTable(_Committed):
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], sums: Sequence[str]) -> None:
         super().__init__(spark, root)
         self.keys, self.sums = list(keys), list(sums)
+        self._counted: dict[str, tuple[int, int]] = {}
 
     def _parts(self) -> list[tuple[str, str]]:
         marks = self.markers()
         folds = [i for i, (batch, _) in enumerate(marks) if batch == self.FOLD]
         return marks[folds[-1] :] if folds else marks
 
+    def _rows(self, folders: list[str]) -> int:
+        """Rows of successive parts. Parts never change, so only those added since the last call are counted."""
+        parts, rows = self._counted.get(folders[0], (0, 0))
+        if parts < len(folders):
+            rows += self._read(folders[parts:]).count()
+            self._counted[folders[0]] = len(folders), rows
+        return rows
+
     def current(self) -> DataFrame | None:
         """The table as of the last committed batch, or None before the first."""
         parts = self._parts()
@@ -143,6 +152,6 @@ class TotalsTable(_Committed):
         parts = self._parts()
         if len(parts) > 1:
             first, *later = [folder for _, folder in parts]
-            if self._read(later).count() >= self._read([first]).count():
+            if self._rows(later) >= self._rows([first]):
                 self._write(self.FOLD, self.current())
         return True

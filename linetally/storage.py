@@ -8,6 +8,7 @@ uniquely named folder is taken for every run; nothing here deletes files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,12 +51,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def store(df: DataFrame, label: str) -> DataFrame:
+def store(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as a table under the shared checkpoint folder and read it back.
 
     Unlike a checkpoint, the plan above runs once, and the copy stays columnar,
-    so later steps read only the columns they need.
+    so later steps read only the columns they need. Each value of the columns ``by``,
+    which must be the last ones, has files of its own; a filter on them skips the other files.
     """
     path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
+    (df.write.partitionBy(*by) if by else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

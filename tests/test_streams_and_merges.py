@@ -57,6 +57,41 @@ def test_totals_are_added_up_and_rewritten_only_when_doubled(spark, scratch):
     assert table.current().where("word = 'w0'").count() == 0
 
 
+def test_each_part_is_counted_once(spark, scratch, monkeypatch):
+    table = TotalsTable(spark, scratch, ["word"], ["n"])
+    read, counted = table._read, Counter()
+    monkeypatch.setattr(table, "_read", lambda folders: counted.update(folders) or read(folders))
+    for day, size in enumerate([50, 1, 0, 2, 3]):
+        table.add(f"d{day}", spark.range(size).selectExpr("cast(id as string) as word", "id + 1 as n"))
+    assert counted == Counter(folder for _, folder in table.markers())
+    assert table._rows([folder for _, folder in table.markers()]) == 56
+
+
+def test_a_batch_reads_only_the_lines_of_its_day(spark, scratch, monkeypatch):
+    # Made-up lines: some without a book, text or time of arrival, an id that comes twice, and a day's last moment.
+    at = [dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in (14, 15, 16, 17)]
+    texts = [("a b", at[0]), ("c", at[2]), (None, at[2]), ("d a", at[1]), ("b", None), ("", at[3]), ("a b", at[3] - dt.timedelta(microseconds=1))]
+    rows = [(min(i, 5), i % 2 or None, "f", i, text, arrived) for i, (text, arrived) in enumerate(texts * 3)]
+    spark.createDataFrame(rows, BOOK_LINES).write.parquet(f"{scratch}/book_lines.parquet")
+    merge, batches = merges.PairCounts.merge, {}
+
+    def watched(self, batch, lines):
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        batches[batch] = "PartitionFilters: [isnotnull(day" in plan, sorted(x.line_no for x in lines.collect())
+        merge(self, batch, lines)
+
+    monkeypatch.setattr(merges.PairCounts, "merge", watched)
+    got = merges.pair_counts_merge(spark, scratch)
+    want = {"initial": 14, "2026-03-15": 15, "2026-03-16": 16, "2026-03-17": 17}
+    assert batches == {
+        b: (b != "initial", [i for i, x in enumerate(rows) if x[5] and x[5].day == day]) for b, day in want.items()
+    }
+    by_hand = merges.PairCounts(spark, f"{scratch}/by-hand")
+    for batch, (_, found) in batches.items():
+        merge(by_hand, batch, spark.createDataFrame([rows[i] for i in found], BOOK_LINES))
+    assert _bag(got, ["word1", "word2", "n"]) == _bag(by_hand.counts.current(), ["word1", "word2", "n"])
+
+
 def test_stream_word_counts_with_restart(spark, sf001, scratch):
     lines = read_table(spark, sf001, "book_lines")
     src = f"{scratch}/src"
