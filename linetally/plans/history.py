@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators import records as r
-from linetally.plans.merges import daily_batches, received_on
+from linetally.plans.merges import daily_batches, day_of, stored_by_day
 from linetally.plans.records import poll_lines_dedup
 from linetally.sinks.stored import AppendLog
-from linetally.storage import fresh_path, store
+from linetally.storage import fresh_path
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 STATION = ["district", "station"]
@@ -34,9 +34,8 @@ class StationHistory:
         """Merge a batch of poll-station lines, once per batch id; a batch stopped halfway is completed."""
         if self.changes.committed(batch):
             return
-        own = r.station_reports(lines)
-        self.reports.append(batch, own)
-        touched = own.select(*STATION).distinct()
+        self.reports.append(batch, r.station_reports(lines))
+        touched = self.reports.part(batch).select(*STATION).distinct()
         new = r.station_periods(self.reports.current().join(touched, STATION, "left_semi"))
         new = new.select(*PERIOD, F.struct("voters", "valid_to").alias("new"))
         old = self.current()
@@ -60,11 +59,11 @@ class StationHistory:
 
 def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history after daily batches of ``poll_lines``; lines delivered again count once."""
-    lines = store(poll_lines_dedup(spark, tables_dir), "poll-lines-once")
+    lines = stored_by_day(poll_lines_dedup(spark, tables_dir), "poll-lines-once")
     history = StationHistory(spark, fresh_path(spark, "station-history"))
     days = daily_batches(spark, lines, EPOCH)
     for day in days:
-        history.merge(day, lines.where(received_on(day, EPOCH)))
+        history.merge(day, day_of(lines, day, EPOCH))
     if not days:
         history.merge("none", lines)
     return history.current()

@@ -59,6 +59,21 @@ def test_a_batch_stopped_halfway_is_completed(spark, scratch):
     assert sorted((x.voters, x.valid_to is None) for x in history.current().collect()) == [(10, False), (20, True)]
 
 
+def test_lines_are_split_into_fields_once(spark, scratch, monkeypatch):
+    history = StationHistory(spark, f"{scratch}/history")
+    append, read = history.changes.append, []
+    monkeypatch.setattr(history.changes, "append", lambda batch, df: read.extend(df.inputFiles()) or append(batch, df))
+    # Made-up lines: one without a station, one without text and one whose count is no number.
+    texts = ["1,x,s,5", "1,x,,6", None, "1,x,s,n/a"]
+    for batch in range(2):
+        at = _at(batch)
+        rows = [(i, "f", i, text, at, at) for i, text in enumerate(texts)]
+        spark.createDataFrame(rows, POLL_LINES).write.parquet(f"{scratch}/lines{batch}")
+        history.merge(f"b{batch}", spark.read.parquet(f"{scratch}/lines{batch}"))
+    assert read and all("/history/" in file for file in read)
+    assert sorted((x.station, x.voters, x.valid_to) for x in history.current().collect()) == [("", 6, None), ("s", 5, None)]
+
+
 def _tail(chi2):
     """The closed form for 9 degrees of freedom."""
     x = chi2 / 2
